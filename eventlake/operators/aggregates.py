@@ -23,9 +23,10 @@ def with_strict_revenue(events: DataFrame, name: str = "revenue") -> DataFrame:
     return events.withColumn(name, strict_revenue(F.col("revenue_usd")))
 
 
-def revenue_sum(revenue: Column = F.col("revenue")) -> Column:
-    """Exact sum with NULL counted as 0 (still a decimal)."""
-    return F.sum(F.coalesce(revenue, F.lit(0).cast("decimal(12,2)")))
+def revenue_sum(revenue: Column | None = None) -> Column:
+    """Exact sum of ``revenue`` (default: the ``revenue`` column), NULL counted as 0."""
+    value = F.col("revenue") if revenue is None else revenue
+    return F.sum(F.coalesce(value, F.lit(0).cast("decimal(12,2)")))
 
 
 def daily_app_revenue(events: DataFrame) -> DataFrame:

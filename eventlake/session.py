@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,11 +27,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            spark.sparkContext.setCheckpointDir(configured)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder "
-            "(for example an HDFS or object-store path) before running jobs that write"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a shared folder "
+                "(for example an HDFS or object-store path) before running jobs that write"
+            )
+        # A single-process local session has no other machine to share with.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventlake-local-"))
+        configured = spark.sparkContext.getCheckpointDir()
     return configured.rstrip("/")
 
 
