@@ -24,7 +24,7 @@ def add_trend_columns(
     before it; the change compares with the previous row and is NULL when that
     row is missing or zero. Sums stay exact; ratios are computed in double.
     """
-    w = Window.partitionBy(partition_col).orderBy(order_col)
+    w = Window.partitionBy(partition_col).orderBy(F.col(order_col).asc_nulls_last())
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     trailing = w.rowsBetween(-(avg_rows - 1), Window.currentRow)
     value = F.col(value_col)

@@ -9,7 +9,7 @@ from eventlake.functions.text import normalize_country
 from eventlake.functions.time import utc_day
 from eventlake.operators import aggregates as agg
 from eventlake.operators.joins import broadcast_if_small
-from eventlake.plans.events import strict_events
+from eventlake.plans.events import strict_events, strict_events_sql
 from eventlake.plans.reports import daily_campaign_revenue
 from eventlake.session import ensure_utc
 from eventlake.sources.tables import read_table
@@ -178,3 +178,110 @@ def approx_purchase_amount_quantiles(spark: SparkSession, tables_dir: str, accur
         F.col("_q")[1].alias("p90_revenue"),
         F.col("_q")[2].alias("p99_revenue"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the reports above.
+# ---------------------------------------------------------------------------
+
+_REAL_USER_SQL = "CASE WHEN user_id <> '' THEN user_id END"
+
+DAILY_ACTIVE_USERS_SQL = (
+    strict_events_sql()
+    + f"""
+SELECT app_id, event_date, count(*) AS events, count(DISTINCT {_REAL_USER_SQL}) AS active_users
+FROM events GROUP BY ALL"""
+)
+
+APP_DAILY_KPIS_SQL = (
+    strict_events_sql()
+    + f"""
+SELECT app_id, event_date, count(*) AS events,
+       count(DISTINCT {_REAL_USER_SQL}) AS users,
+       count(*) FILTER (WHERE event_name = 'install') AS installs,
+       count(*) FILTER (WHERE event_name = 'purchase') AS purchases,
+       count(DISTINCT CASE WHEN event_name = 'purchase' AND revenue > 0 THEN {_REAL_USER_SQL} END) AS paying_users,
+       CAST(sum(coalesce(revenue, 0)) AS DOUBLE) AS revenue
+FROM events GROUP BY ALL"""
+)
+
+USER_LIFETIME_REVENUE_SQL = (
+    strict_events_sql()
+    + """
+SELECT user_id, min(event_time) AS first_event_time, max(event_time) AS last_event_time,
+       count(*) AS events, count(*) FILTER (WHERE event_name = 'purchase') AS purchases,
+       count(DISTINCT app_id) AS apps, CAST(sum(coalesce(revenue, 0)) AS DOUBLE) AS revenue
+FROM events WHERE user_id IS NOT NULL AND user_id <> '' GROUP BY user_id"""
+)
+
+INSTALL_COHORT_REVENUE_SQL = (
+    strict_events_sql()
+    + """,
+e AS (SELECT * FROM events WHERE user_id IS NOT NULL AND user_id <> '' AND app_id IS NOT NULL AND app_id <> ''),
+cohorts AS (
+    SELECT app_id, user_id, CAST(min(event_time) AT TIME ZONE 'UTC' AS DATE) AS cohort_date
+    FROM e WHERE event_name = 'install' GROUP BY app_id, user_id
+),
+sizes AS (SELECT app_id, cohort_date, count(*) AS cohort_size FROM cohorts GROUP BY ALL)
+SELECT e.app_id, c.cohort_date, CAST(e.event_date - c.cohort_date AS INTEGER) AS day_n, s.cohort_size,
+       count(DISTINCT e.user_id) AS active_users, CAST(sum(coalesce(e.revenue, 0)) AS DOUBLE) AS revenue
+FROM e JOIN cohorts c ON e.app_id = c.app_id AND e.user_id = c.user_id
+JOIN sizes s ON s.app_id = c.app_id AND s.cohort_date = c.cohort_date
+WHERE e.event_date >= c.cohort_date
+GROUP BY e.app_id, c.cohort_date, day_n, s.cohort_size"""
+)
+
+TOP_CAMPAIGNS_BY_REVENUE_SQL = (
+    strict_events_sql()
+    + """,
+per AS (
+    SELECT app_id, campaign, sum(coalesce(revenue, 0)) AS revenue
+    FROM events WHERE campaign IS NOT NULL AND campaign <> '' GROUP BY ALL
+),
+ranked AS (
+    SELECT *, CAST(rank() OVER (PARTITION BY app_id ORDER BY revenue DESC) AS INTEGER) AS revenue_rank FROM per
+)
+SELECT app_id, campaign, CAST(revenue AS DOUBLE) AS revenue, revenue_rank FROM ranked WHERE revenue_rank <= 5"""
+)
+
+SPEND_WITHOUT_REVENUE_SQL = (
+    strict_events_sql()
+    + """,
+spend AS (
+    SELECT app_id, media_source, campaign, sum(cost_usd) AS cost,
+           min(date) FILTER (WHERE cost_usd > 0) AS first_spend_date,
+           max(date) FILTER (WHERE cost_usd > 0) AS last_spend_date,
+           count(DISTINCT date) FILTER (WHERE cost_usd > 0) AS spend_days
+    FROM campaign_costs GROUP BY ALL
+)
+SELECT s.app_id, s.media_source, s.campaign, CAST(s.cost AS DOUBLE) AS cost,
+       s.first_spend_date, s.last_spend_date, s.spend_days
+FROM spend s
+WHERE s.cost > 0 AND NOT EXISTS (
+    SELECT 1 FROM events e WHERE e.revenue > 0 AND e.app_id = s.app_id
+      AND e.media_source = s.media_source AND e.campaign = s.campaign)"""
+)
+
+UNMATCHED_REVENUE_DAYS_SQL = (
+    strict_events_sql()
+    + """,
+rev AS (
+    SELECT event_date AS date, app_id, media_source, campaign, sum(coalesce(revenue, 0)) AS revenue
+    FROM events GROUP BY ALL
+)
+SELECT r.date, r.app_id, r.media_source, r.campaign, CAST(r.revenue AS DOUBLE) AS revenue
+FROM rev r
+WHERE r.revenue > 0 AND r.media_source IS DISTINCT FROM 'organic' AND NOT EXISTS (
+    SELECT 1 FROM campaign_costs c WHERE c.date = r.date AND c.app_id = r.app_id
+      AND c.media_source = r.media_source AND c.campaign = r.campaign)"""
+)
+
+COUNTRY_DAILY_REVENUE_SQL = (
+    strict_events_sql()
+    + """
+SELECT event_date,
+       CASE WHEN regexp_full_match(upper(trim(country, ' ' || chr(9) || chr(10) || chr(13))), '[A-Z]{2}')
+            THEN upper(trim(country, ' ' || chr(9) || chr(10) || chr(13))) ELSE 'XX' END AS country_code,
+       count(*) AS events, CAST(sum(coalesce(revenue, 0)) AS DOUBLE) AS revenue
+FROM events GROUP BY ALL"""
+)

@@ -19,7 +19,7 @@ from eventlake.functions.time import utc_day
 from eventlake.operators import aggregates as agg
 from eventlake.operators import upsert
 from eventlake.operators.dedup import dedup_latest_strict
-from eventlake.plans.events import strict_events
+from eventlake.plans.events import strict_events, strict_events_sql
 from eventlake.schemas import DELIVERY_COLUMNS, STRICT_DELIVERY_SCHEMA
 from eventlake.session import ensure_utc, run_folder
 from eventlake.sources.tables import read_table
@@ -298,3 +298,94 @@ def restatement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_audit(audit: DataFrame, audit_path: str) -> None:
     """Append audit rows to a lasting table; earlier entries are never rewritten."""
     audit.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(audit_path)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for one load over the same tables.
+# ---------------------------------------------------------------------------
+
+_COLS_SQL = (
+    "event_id, user_id, app_id, event_name, event_time, ingested_at, country, media_source, "
+    "campaign, revenue_usd, is_test"
+)
+
+
+def _pick_sql(prefix: str) -> str:
+    return ", ".join(f"{prefix}.{c}" for c in _COLS_SQL.split(", "))
+
+
+_MARK_SQL = """,
+mark AS (SELECT max(ingested_at) AS last_loaded_at, max(ingested_at) - INTERVAL 90 MINUTE AS replay_from FROM events)"""
+
+_STRICT_TEST_SQL = "is_test IS NOT NULL AND lower(trim(is_test)) NOT IN ('true', 't', '1', 'yes')"
+
+_WINDOW_SQL = f""",
+win AS (
+    SELECT s.* FROM staged_deliveries s, mark
+    WHERE s.ingested_at IS NOT NULL AND (mark.replay_from IS NULL OR s.ingested_at >= mark.replay_from)
+      AND {_STRICT_TEST_SQL}
+),
+"""
+
+_LOAD_SQL = (
+    strict_events_sql()
+    + _MARK_SQL
+    + _WINDOW_SQL
+    + strict_events_sql(source="win", name="batch")[len("WITH "):]
+    + f""",
+merged AS (
+    SELECT t.present AS t_present,
+           b.present IS NOT NULL AND (t.present IS NULL OR b.ingested_at > t.ingested_at) AS take_batch,
+           b.present IS NOT NULL AS staged,
+           t.ingested_at AS old_ingested_at, b.ingested_at AS new_ingested_at,
+           {", ".join(f"t.{c} AS t_{c}" for c in _COLS_SQL.split(", "))},
+           {", ".join(f"b.{c} AS b_{c}" for c in _COLS_SQL.split(", "))}
+    FROM (SELECT *, 1 AS present FROM events) t
+    FULL OUTER JOIN (SELECT *, 1 AS present FROM batch) b ON t.event_id IS NOT DISTINCT FROM b.event_id
+)"""
+)
+
+INCREMENTAL_UPSERT_LOAD_SQL = (
+    _LOAD_SQL
+    + "\nSELECT "
+    + ", ".join(f"CASE WHEN take_batch THEN b_{c} ELSE t_{c} END AS {c}" for c in _COLS_SQL.split(", "))
+    + "\nFROM merged"
+)
+
+INCREMENTAL_LOAD_CHANGES_SQL = (
+    _LOAD_SQL
+    + """
+SELECT b_event_id AS event_id,
+       CASE WHEN t_present IS NULL THEN 'insert'
+            WHEN take_batch THEN 'update' ELSE 'unchanged' END AS action,
+       old_ingested_at, new_ingested_at
+FROM merged WHERE staged"""
+)
+
+LOAD_HIGH_WATER_MARK_SQL = strict_events_sql() + _MARK_SQL + "\nSELECT last_loaded_at, replay_from FROM mark"
+
+REPLAY_WINDOW_ROWS_SQL = (
+    strict_events_sql() + _MARK_SQL + _WINDOW_SQL.rstrip().rstrip(",") + "\nSELECT * FROM win"
+)
+
+REPLAY_SKIPPED_ROWS_SQL = (
+    strict_events_sql()
+    + _MARK_SQL
+    + f"""
+SELECT s.*, CASE WHEN s.ingested_at IS NULL THEN 'null_ingested_at' ELSE 'before_replay_window' END AS skip_reason
+FROM staged_deliveries s, mark
+WHERE {_STRICT_TEST_SQL}
+  AND (s.ingested_at IS NULL OR (mark.replay_from IS NOT NULL AND s.ingested_at < mark.replay_from))"""
+)
+
+FULL_RELOAD_STRICT_SQL = (
+    "WITH everything AS (SELECT "
+    + _COLS_SQL
+    + " FROM event_deliveries UNION ALL SELECT "
+    + _COLS_SQL
+    + " FROM staged_deliveries),\n"
+    + strict_events_sql(source="everything")[len("WITH "):]
+    + "\nSELECT "
+    + _COLS_SQL
+    + " FROM events"
+)

@@ -13,7 +13,7 @@ from eventlake.operators import aggregates as agg
 from eventlake.operators.dedup import rank_deliveries_strict, strict_order, drop_test_strict
 from eventlake.operators.joins import broadcast_if_small
 from eventlake.operators.quantiles import exact_quantiles
-from eventlake.plans.events import deliveries, strict_events
+from eventlake.plans.events import deliveries, strict_events, strict_events_sql
 from eventlake.schemas import DELIVERY_COLUMNS
 from eventlake.session import ensure_utc
 from eventlake.sources.tables import read_table
@@ -212,3 +212,91 @@ def outage_blast_radius(
 
 def broadcast_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return broadcast_if_small(read_table(spark, tables_dir, "apps"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the reports above.
+# ---------------------------------------------------------------------------
+
+_ALL_DELIVERIES_SQL = """(
+    SELECT event_id, user_id, app_id, event_name, event_time, ingested_at, country, media_source,
+           campaign, revenue_usd, is_test FROM event_deliveries
+    UNION ALL
+    SELECT event_id, user_id, app_id, event_name, event_time, ingested_at, country, media_source,
+           campaign, revenue_usd, is_test FROM staged_deliveries
+)"""
+
+_LAG_SQL = "(epoch_us(ingested_at) - epoch_us(event_time)) / 1e6"
+
+INGEST_LAG_PROFILE_SQL = f"""
+SELECT media_source, count(*) AS deliveries,
+       quantile_cont({_LAG_SQL}, 0.5) AS p50_lag_seconds,
+       quantile_cont({_LAG_SQL}, 0.9) AS p90_lag_seconds,
+       quantile_cont({_LAG_SQL}, 0.99) AS p99_lag_seconds,
+       max({_LAG_SQL}) AS max_lag_seconds
+FROM {_ALL_DELIVERIES_SQL} WHERE ingested_at IS NOT NULL AND event_time IS NOT NULL
+GROUP BY media_source"""
+
+RECENTLY_INGESTED_EVENTS_SQL = (
+    strict_events_sql()
+    + """
+SELECT event_id, user_id, app_id, event_name, event_time, ingested_at, country, media_source,
+       campaign, revenue_usd, is_test, event_date
+FROM events
+WHERE ingested_at BETWEEN TIMESTAMPTZ '2026-04-24 20:59:59+00' AND TIMESTAMPTZ '2026-04-24 23:59:59+00'"""
+)
+
+LATE_DELIVERY_SHARE_SQL = """
+SELECT app_id, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date, count(*) AS deliveries,
+       count(*) FILTER (WHERE ingested_at > event_time + INTERVAL 24 HOUR) AS late_deliveries,
+       count(*) FILTER (WHERE ingested_at > event_time + INTERVAL 24 HOUR) / count(*) AS late_share
+FROM event_deliveries WHERE ingested_at IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL"""
+
+ARRIVAL_VOLUME_BY_HOUR_SQL = f"""
+SELECT date_trunc('hour', ingested_at) AS ingest_hour, media_source, count(*) AS deliveries,
+       count(DISTINCT event_id) AS distinct_events
+FROM {_ALL_DELIVERIES_SQL} WHERE ingested_at IS NOT NULL GROUP BY ALL"""
+
+RECONCILE_REVENUE_STAGES_SQL = (
+    strict_events_sql()
+    + """,
+cal AS (
+    SELECT app_id, CAST(unnest(generate_series(DATE '2026-03-01', DATE '2026-04-29', INTERVAL 1 DAY)) AS DATE) AS event_date
+    FROM apps
+),
+raw AS (
+    SELECT app_id, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date, count(*) AS raw_rows
+    FROM event_deliveries GROUP BY ALL
+),
+clean AS (
+    SELECT app_id, event_date, count(*) AS clean_rows, sum(coalesce(revenue, 0)) AS daily_revenue
+    FROM events GROUP BY ALL
+)
+SELECT c.app_id, c.event_date, coalesce(r.raw_rows, 0) AS raw_rows, coalesce(k.clean_rows, 0) AS clean_rows,
+       CAST(coalesce(k.daily_revenue, 0) AS DOUBLE) AS daily_revenue,
+       CASE WHEN coalesce(r.raw_rows, 0) = 0 THEN 'raw' WHEN coalesce(k.clean_rows, 0) = 0 THEN 'clean'
+            WHEN coalesce(k.daily_revenue, 0) = 0 THEN 'aggregate' END AS lost_at
+FROM cal c
+LEFT JOIN raw r ON r.app_id = c.app_id AND r.event_date = c.event_date
+LEFT JOIN clean k ON k.app_id = c.app_id AND k.event_date = c.event_date"""
+)
+
+OUTAGE_BLAST_RADIUS_SQL = (
+    strict_events_sql()
+    + """,
+cal AS (
+    SELECT app_id, launched_on,
+           CAST(unnest(generate_series(DATE '2026-03-01', DATE '2026-04-29', INTERVAL 1 DAY)) AS DATE) AS event_date
+    FROM apps
+),
+daily AS (SELECT app_id, event_date, sum(coalesce(revenue, 0)) AS daily_revenue FROM events GROUP BY ALL),
+per_day AS (
+    SELECT c.event_date, count(*) AS apps_live,
+           count(*) FILTER (WHERE coalesce(d.daily_revenue, 0) = 0) AS apps_at_zero
+    FROM cal c LEFT JOIN daily d ON d.app_id = c.app_id AND d.event_date = c.event_date
+    WHERE c.event_date >= c.launched_on GROUP BY c.event_date
+)
+SELECT event_date, apps_live, apps_at_zero,
+       CASE WHEN apps_at_zero = 0 THEN 'none' WHEN apps_at_zero = 1 THEN 'single_app' ELSE 'multiple_apps' END AS scope
+FROM per_day"""
+)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.text import is_test_flagged
 from eventlake.functions.time import utc_day
 from eventlake.operators.joins import broadcast_if_small
-from eventlake.plans.events import deliveries, strict_events
+from eventlake.plans.events import deliveries, strict_events, strict_events_sql
 from eventlake.session import ensure_utc
 from eventlake.sources.tables import read_table
 
@@ -159,3 +159,58 @@ def test_traffic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .where((F.col("flagged_rows") + F.col("null_flag_rows")) > 0)
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the checks above.
+# ---------------------------------------------------------------------------
+
+_FLAGGED_SQL = "lower(trim(is_test)) IN ('true', 't', '1', 'yes')"
+
+DQ_DUPLICATE_EVENT_IDS_SQL = """
+SELECT event_id, count(*) AS row_count FROM event_deliveries GROUP BY event_id HAVING count(*) > 1"""
+
+DQ_TEST_ROWS_LEAKED_SQL = f"""
+SELECT event_id, user_id, app_id, is_test FROM event_deliveries WHERE {_FLAGGED_SQL}"""
+
+DQ_ORPHAN_APP_EVENTS_SQL = """
+SELECT e.event_id, e.app_id FROM event_deliveries e
+WHERE e.app_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM apps a WHERE a.app_id = e.app_id)"""
+
+DQ_GATE_SUMMARY_SQL = f"""
+SELECT 'duplicate_event_ids' AS check_name, 'fail' AS severity, count(*) AS violations, count(*) = 0 AS passed
+FROM ({DQ_DUPLICATE_EVENT_IDS_SQL})
+UNION ALL
+SELECT 'test_rows_leaked', 'fail', count(*), count(*) = 0 FROM ({DQ_TEST_ROWS_LEAKED_SQL})
+UNION ALL
+SELECT 'orphan_app_events', 'warn', count(*), count(*) = 0 FROM ({DQ_ORPHAN_APP_EVENTS_SQL})"""
+
+DQ_FUTURE_DATED_EVENTS_SQL = """
+SELECT event_id, app_id, event_time, ingested_at, problem FROM (
+    SELECT *, CASE
+        WHEN ingested_at IS NOT NULL AND event_time > ingested_at + INTERVAL 24 HOUR THEN 'after_arrival'
+        WHEN event_time < TIMESTAMPTZ '2000-01-01 00:00:00+00' THEN 'before_2000'
+    END AS problem
+    FROM event_deliveries
+) WHERE problem IS NOT NULL"""
+
+DQ_EVENTS_BEFORE_LAUNCH_SQL = (
+    strict_events_sql()
+    + """
+SELECT e.event_id, e.app_id, e.event_date, a.launched_on
+FROM events e JOIN apps a ON e.app_id = a.app_id
+WHERE e.event_date < a.launched_on"""
+)
+
+DUPLICATE_COST_ROWS_SQL = """
+SELECT date, app_id, media_source, campaign, count(*) AS cost_rows,
+       count(DISTINCT (date, app_id, media_source, campaign, cost_usd, impressions, clicks)) AS distinct_rows,
+       CAST(sum(cost_usd) AS DOUBLE) AS cost
+FROM campaign_costs GROUP BY ALL HAVING count(*) > 1"""
+
+TEST_TRAFFIC_SUMMARY_SQL = f"""
+SELECT app_id, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date,
+       count(*) FILTER (WHERE {_FLAGGED_SQL}) AS flagged_rows,
+       count(*) FILTER (WHERE is_test IS NULL) AS null_flag_rows
+FROM event_deliveries GROUP BY ALL
+HAVING count(*) FILTER (WHERE {_FLAGGED_SQL} OR is_test IS NULL) > 0"""

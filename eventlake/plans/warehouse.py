@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.keys import sha256_hex
 from eventlake.functions.time import utc_day
 from eventlake.operators.joins import as_of_lookup, broadcast_if_small
-from eventlake.plans.events import strict_events
+from eventlake.plans.events import strict_events, strict_events_sql
 from eventlake.plans.reports import campaign_roas_frame
 from eventlake.schemas import CAMPAIGN_TIE_COLUMNS
 from eventlake.session import ensure_utc
@@ -250,3 +250,66 @@ def campaign_lifetime_roas(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(cost != 0, revenue / cost).alias("roas"),
         "days_with_cost",
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the dimensions and lookups above.
+# ---------------------------------------------------------------------------
+
+DIM_MEDIA_SOURCE_SQL = (
+    strict_events_sql()
+    + """
+SELECT sha256(media_source) AS media_source_sk, media_source FROM (
+    SELECT media_source FROM events UNION SELECT media_source FROM campaign_costs
+) WHERE media_source IS NOT NULL"""
+)
+
+DIM_APP_SQL = (
+    strict_events_sql()
+    + """,
+ids AS (
+    SELECT app_id FROM apps UNION SELECT app_id FROM events UNION SELECT app_id FROM campaign_costs
+)
+SELECT sha256(i.app_id) AS app_sk, i.app_id, a.app_name, a.platform, a.launched_on,
+       a.app_id IS NOT NULL AS in_app_list
+FROM ids i LEFT JOIN apps a ON a.app_id = i.app_id WHERE i.app_id IS NOT NULL"""
+)
+
+DIM_DATE_SQL = (
+    strict_events_sql()
+    + """,
+days AS (SELECT event_date AS d FROM events UNION ALL SELECT date FROM campaign_costs),
+cal AS (
+    SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS date FROM days
+)
+SELECT CAST(year(date) * 10000 + month(date) * 100 + day(date) AS INTEGER) AS date_key, date,
+       CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       CAST(day(date) AS INTEGER) AS day_of_month, CAST(weekofyear(date) AS INTEGER) AS iso_week,
+       CAST(isodow(date) AS INTEGER) AS day_of_week, isodow(date) >= 6 AS is_weekend
+FROM cal"""
+)
+
+CAMPAIGN_NAME_HISTORY_SQL = """
+WITH c AS (SELECT DISTINCT campaign, name, changed_on FROM campaign_changes),
+real AS (
+    SELECT * FROM (
+        SELECT *, lag(name) OVER (PARTITION BY campaign ORDER BY changed_on) AS prev FROM c
+    ) WHERE prev IS NULL OR prev <> name
+),
+v AS (
+    SELECT campaign, name,
+           CAST(row_number() OVER (PARTITION BY campaign ORDER BY changed_on) AS INTEGER) AS version_no,
+           changed_on AS valid_from,
+           lead(changed_on) OVER (PARTITION BY campaign ORDER BY changed_on) AS valid_to
+    FROM real
+)
+SELECT sha256(campaign || chr(31) || strftime(valid_from, '%Y-%m-%d')) AS campaign_sk,
+       campaign, name, version_no, valid_from, valid_to, valid_to IS NULL AS is_current
+FROM v"""
+
+EVENT_FUNNEL_COUNTS_SQL = (
+    strict_events_sql()
+    + """
+SELECT app_id, campaign, event_name, count(*) AS events, count(DISTINCT user_id) AS users
+FROM events GROUP BY ALL"""
+)
