@@ -24,8 +24,12 @@ def _delivery(event_id, ingested, revenue="5.00", event_time=dt.datetime(2026, 1
     return (event_id, "u", "a", "purchase", event_time, ingested, "US", "search", "c", revenue, "false")
 
 
+def _at(h, m, s=0):
+    return dt.datetime(2026, 1, 1, h, m, s)
+
+
 def test_newer_wins_golden_case(spark):
-    t = lambda h, m, s=0: dt.datetime(2026, 1, 1, h, m, s)
+    t = _at
     target = spark.createDataFrame(
         [_delivery("k1", t(12, 0)), _delivery("k2", t(11, 0)), _delivery("k3", t(11, 30))], STRICT_DELIVERY_SCHEMA
     )
