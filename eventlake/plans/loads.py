@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlake.functions.time import utc_day
 from eventlake.operators import aggregates as agg
@@ -23,6 +24,7 @@ from eventlake.plans.events import strict_events, strict_events_sql
 from eventlake.schemas import DELIVERY_COLUMNS, STRICT_DELIVERY_SCHEMA
 from eventlake.session import ensure_utc, run_folder
 from eventlake.sources.tables import read_table
+from eventlake.sources.writers import partition_values
 
 
 def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,57 +116,186 @@ def full_reload_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-class BatchStore:
-    """Versions of the target table, one folder per applied drop, plus progress.
+DAY = "event_day"
+STORED_SCHEMA = T.StructType(STRICT_DELIVERY_SCHEMA.fields + [T.StructField(DAY, T.DateType())])
+CHANGED_SCHEMA = T.StructType(
+    [T.StructField("before", STRICT_DELIVERY_SCHEMA), T.StructField("after", STRICT_DELIVERY_SCHEMA)]
+)
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-    ``<root>/target/batch=<n>`` holds the table after drop ``n``;
-    ``<root>/progress.json`` names the last drop whose version has committed.
-    A rerun reads the progress and resumes after it.
+
+class BatchStore:
+    """The clean table of a batch-by-batch load, partitioned by UTC event day.
+
+    Each drop rewrites only the days it touches, so the cost of a drop grows with
+    the drop and the days it corrects, not with the table. Layout under ``root``:
+
+    * ``tables/<version>/event_day=<day>/``: the table. A drop rewrites its
+      touched days in place with a dynamic partition overwrite. A drop that
+      empties a day (every event of the day moved to another day) writes a new
+      full version instead, since an overwrite cannot drop a partition.
+    * ``drops/batch=<n>/``: the drop's deduplicated rows, its changed events and
+      the new content of its touched days, all written before the table is
+      touched. A rerun after a failure finds the finished day content and only
+      repeats the overwrite, which is idempotent.
+    * ``progress.json``: the last committed drop, the arrival high-water mark
+      after it and the current table version.
+
+    Updates only ever raise ``ingested_at`` and nothing is deleted, so the mark
+    after a drop is the larger of the mark before and the latest applied arrival;
+    it is kept in the progress record instead of rescanning the table.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def version_path(self, batch: int) -> str:
-        return f"{self.root}/target/batch={batch}"
-
-    def _fs(self):
+    def _path(self, name: str):
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/progress.json")
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
         return jvm, path, path.getFileSystem(conf)
 
-    def last_batch(self) -> int | None:
-        jvm, path, fs = self._fs()
+    def exists(self, name: str) -> bool:
+        _, path, fs = self._path(name)
+        return fs.exists(path)
+
+    def progress(self) -> dict | None:
+        jvm, path, fs = self._path("progress.json")
         if not fs.exists(path):
             return None
         stream = fs.open(path)
         try:
             reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return json.loads(reader.readLine())["last_batch"]
+            return json.loads(reader.readLine())
         finally:
             stream.close()
 
-    def record(self, batch: int) -> None:
-        jvm, path, fs = self._fs()
+    def record(self, progress: dict) -> None:
+        _, path, fs = self._path("progress.json")
         out = fs.create(path, True)
         try:
-            out.write(bytearray(json.dumps({"last_batch": batch}).encode("utf-8")))
+            out.write(bytearray(json.dumps(progress).encode("utf-8")))
         finally:
             out.close()
 
+    def last_batch(self) -> int | None:
+        progress = self.progress()
+        return None if progress is None else progress["last_batch"]
+
+    def table_path(self, version: str) -> str:
+        return f"{self.root}/tables/{version}"
+
+    def drop_path(self, batch: int, part: str) -> str:
+        return f"{self.root}/drops/batch={batch}/{part}"
+
+    def read(self, path: str, schema=STRICT_DELIVERY_SCHEMA) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path)
+
+    def table(self, version: str) -> DataFrame:
+        """The stored table with its ``event_day`` partition column."""
+        return self.read(self.table_path(version), STORED_SCHEMA)
+
     def current(self, initial: DataFrame) -> DataFrame:
-        last = self.last_batch()
-        if last is None:
+        progress = self.progress()
+        if progress is None:
             return initial
-        return self.spark.read.schema(STRICT_DELIVERY_SCHEMA).parquet(self.version_path(last))
+        return self.table(progress["table"]).select(*DELIVERY_COLUMNS)
+
+    def start(self, initial: DataFrame) -> dict:
+        """Store the table before the first drop (once) and record its high-water mark."""
+        progress = self.progress()
+        if progress is not None:
+            return progress
+        version = "initial"
+        with_day(initial).write.mode("overwrite").partitionBy(DAY).parquet(self.table_path(version))
+        stored = self.table(version)
+        progress = {"last_batch": None, "mark_micros": upsert.replay_window(stored).last_loaded_micros, "table": version}
+        self.record(progress)
+        return progress
+
 
-    def commit(self, batch: int, target: DataFrame) -> DataFrame:
-        path = self.version_path(batch)
-        target.write.mode("overwrite").parquet(path)
-        self.record(batch)
-        return self.spark.read.schema(STRICT_DELIVERY_SCHEMA).parquet(path)
+def with_day(rows: DataFrame) -> DataFrame:
+    return rows.select(*DELIVERY_COLUMNS, utc_day(F.col("event_time")).alias(DAY))
+
+
+def _day_filter(days: list) -> F.Column:
+    """Rows whose event day is one of ``days`` (``None`` stands for rows without a day)."""
+    named = [d for d in days if d is not None]
+    cond = F.col(DAY).isin(named) if named else F.lit(False)
+    if None in days:
+        cond = cond | F.col(DAY).isNull()
+    return cond
+
+
+def _touched_days(changed: DataFrame) -> tuple[list, int | None]:
+    """Event days of the before and after rows of changed events, and their latest arrival.
+
+    One small aggregate: a row per touched calendar day. The latest arrival (epoch
+    microseconds) comes from the after rows only, as before rows are being replaced.
+    """
+    after = changed.select(
+        utc_day(F.col("after.event_time")).alias("d"), F.unix_micros(F.col("after.ingested_at")).alias("t")
+    )
+    before = changed.where(F.col("before").isNotNull()).select(
+        utc_day(F.col("before.event_time")).alias("d"), F.lit(None).cast("long").alias("t")
+    )
+    per_day = after.unionByName(before).groupBy("d").agg(F.max("t").alias("t")).collect()
+    latest = [r["t"] for r in per_day if r["t"] is not None]
+    return [r["d"] for r in per_day], (max(latest) if latest else None)
+
+
+def apply_drop(store: BatchStore, batch: int, drop: DataFrame, progress: dict, after_days=None) -> dict:
+    """Apply one drop to the store and commit it; returns the new progress record.
+
+    ``after_days(batch, days, changed, previous_batch)`` runs once the new content
+    of the touched days (``days``, with the ``event_day`` column) and the changed
+    events are fixed, before the table is touched; it must be safe to repeat.
+    """
+    spark = store.spark
+    target = store.table(progress["table"])
+    days_path, changed_path = store.drop_path(batch, "days"), store.drop_path(batch, "changed")
+    # Until the day content is finished the table is untouched, so the changed
+    # events of an earlier, interrupted attempt are still valid.
+    if not store.exists(f"drops/batch={batch}/changed/_SUCCESS"):
+        rows_path = store.drop_path(batch, "rows")
+        window = upsert.ReplayWindow(progress["mark_micros"])
+        upsert.load_batch_rows(drop, window).write.mode("overwrite").parquet(rows_path)
+        rows = store.read(rows_path)
+        # Only stored versions of the drop's events take part in the merge. The
+        # drop's rows are a written file of known size, so Spark broadcasts their
+        # ids when they fit the broadcast threshold and shuffles them otherwise.
+        ids = rows.select(F.col("event_id").alias("_id"))
+        stored = target.join(ids, target["event_id"].eqNullSafe(ids["_id"]), "left_semi")
+        merged = upsert.merge_newer_wins(stored.select(*DELIVERY_COLUMNS), rows)
+        upsert.changed_event_rows(merged).write.mode("overwrite").parquet(changed_path)
+    changed = spark.read.schema(CHANGED_SCHEMA).parquet(changed_path)
+    touched, latest = _touched_days(changed)
+    if not store.exists(f"drops/batch={batch}/days/_SUCCESS"):
+        replaced = changed.where(F.col("before").isNotNull()).select(F.col("before.event_id").alias("_id"))
+        kept = target.where(_day_filter(touched))
+        kept = kept.join(replaced, kept["event_id"].eqNullSafe(replaced["_id"]), "left_anti")
+        new_rows = with_day(changed.select("after.*"))
+        kept.unionByName(new_rows).write.mode("overwrite").partitionBy(DAY).parquet(days_path)
+    days = store.read(days_path, STORED_SCHEMA)
+    if after_days is not None:
+        after_days(batch, days, changed, progress["last_batch"])
+    produced = set(partition_values(spark, days_path, DAY))
+    emptied = [d for d in touched if (NULL_PARTITION if d is None else d.isoformat()) not in produced]
+    version = progress["table"]
+    if emptied:
+        version = f"batch={batch}"
+        target.where(~F.coalesce(_day_filter(touched), F.lit(False))).unionByName(days).write.mode(
+            "overwrite"
+        ).partitionBy(DAY).parquet(store.table_path(version))
+    elif produced:
+        days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(
+            store.table_path(version)
+        )
+    marks = [m for m in (progress["mark_micros"], latest) if m is not None]
+    new_progress = {"last_batch": batch, "mark_micros": max(marks) if marks else None, "table": version}
+    store.record(new_progress)
+    return new_progress
 
 
 def batch_numbers(staging: DataFrame) -> list[int]:
@@ -172,25 +303,19 @@ def batch_numbers(staging: DataFrame) -> list[int]:
     return [r[0] for r in staging.select("load_batch").distinct().orderBy("load_batch").collect()]
 
 
-def apply_batches(store: BatchStore, initial: DataFrame, staging: DataFrame, before_commit=None) -> DataFrame:
-    """Apply each drop of ``staging`` in ascending order, committing a version after each.
+def apply_batches(store: BatchStore, initial: DataFrame, staging: DataFrame, after_days=None) -> DataFrame:
+    """Apply each drop of ``staging`` in ascending order, committing after each.
 
     Drops at or before the store's recorded progress are skipped, so an
-    interrupted run resumes where it stopped. ``before_commit(batch, result,
-    previous_batch)`` runs before each commit, to write outputs derived from
-    the drop; it must be safe to repeat.
+    interrupted run resumes where it stopped.
     """
-    target = store.current(initial)
-    done = store.last_batch()
+    progress = store.start(initial)
     for batch in batch_numbers(staging):
+        done = progress["last_batch"]
         if done is not None and batch <= done:
             continue
-        result = apply_load(target, staging.where(F.col("load_batch") == F.lit(batch)))
-        if before_commit is not None:
-            before_commit(batch, result, done)
-        target = store.commit(batch, result.target)
-        done = batch
-    return target
+        progress = apply_drop(store, batch, staging.where(F.col("load_batch") == F.lit(batch)), progress, after_days)
+    return store.current(initial)
 
 
 def sequential_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:

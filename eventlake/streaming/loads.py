@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators import aggregates as agg
-from eventlake.operators import cleaning, upsert
+from eventlake.operators import cleaning
 from eventlake.plans.events import strict_events
 from eventlake.plans.loads import BatchStore, apply_batches, replace_touched_days, restate_days
 from eventlake.schemas import CLEAN_EVENT_SCHEMA, QUARANTINE_SCHEMA
@@ -66,10 +66,9 @@ def run_stream_incremental_load(
     if daily and store.last_batch() is None:
         agg.daily_app_revenue(initial_target).write.mode("overwrite").parquet(daily_path(None))
 
-    def maintain_daily(batch: int, result, previous_batch: int | None) -> None:
+    def maintain_daily(batch: int, days: DataFrame, changed: DataFrame, previous_batch: int | None) -> None:
         stored = spark.read.schema(DAILY_SCHEMA).parquet(daily_path(previous_batch))
-        changed = upsert.changed_event_rows(result.merged)
-        restated = restate_days(result.target, changed).select(
+        restated = restate_days(days, changed).select(
             "app_id", "event_date", F.col("daily_revenue").cast("decimal(22,2)").alias("daily_revenue")
         )
         replace_touched_days(stored, restated, changed).write.mode("overwrite").parquet(daily_path(batch))
@@ -77,8 +76,7 @@ def run_stream_incremental_load(
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         batch_df.persist()
         try:
-            before = maintain_daily if daily else None
-            apply_batches(store, initial_target, batch_df, before_commit=before)
+            apply_batches(store, initial_target, batch_df, after_days=maintain_daily if daily else None)
         finally:
             batch_df.unpersist()
 
