@@ -184,6 +184,85 @@ def approx_purchase_amount_quantiles(spark: SparkSession, tables_dir: str, accur
 # Reference SQL (DuckDB dialect) for the reports above.
 # ---------------------------------------------------------------------------
 
+def event_name_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each event name in an app's daily events.
+
+    A tracking break shows as a name whose share falls to nothing from one day
+    to the next. Events are counted per (app, day, name) in one aggregation
+    with map-side combine; the day totals are a window over that aggregate,
+    which has one row per event name of the day, so no event row is shuffled
+    twice and a hot app-day is only a handful of rows.
+    """
+    per = _events(spark, tables_dir).groupBy("app_id", "event_date", "event_name").agg(
+        F.count(F.lit(1)).alias("events")
+    )
+    day = Window.partitionBy("app_id", "event_date")
+    return per.select(
+        "app_id", "event_date", "event_name", "events", F.sum("events").over(day).alias("day_events")
+    ).withColumn("share", F.col("events") / F.col("day_events"))
+
+
+# Days after install on which retention is reported.
+RETENTION_DAYS = (1, 7, 30)
+
+
+def install_retention_curve(spark: SparkSession, tables_dir: str, days=RETENTION_DAYS) -> DataFrame:
+    """Share of each install cohort active again ``days`` days after install.
+
+    A cohort is the (app, media source, UTC install day) of each user's first
+    install event in an app; its media source is that install's (ties on time
+    go to the smallest source, NULL first). A user counts as active on day N
+    when any kept event of the user in that app falls on the install day + N.
+    Retention for day N is NULL while install day + N is later than the UTC day
+    of the latest arrival: that day has not been fully delivered yet. (Event
+    days are no bound, since future-dated events would mark every day observed.)
+
+    Kept events are reduced once to one row per (app, user, day) carrying that
+    day's earliest install, with map-side combine, so a user with a huge share
+    of events contributes at most one row per day. The cohort of each user is a
+    window over those rows, and the day flags an aggregation on the same
+    (app, user) partitioning, so only the small per-day table is shuffled again.
+    """
+    e = _events(spark, tables_dir)
+    last_day = e.agg(F.max(utc_day(F.col("ingested_at")))).first()[0]
+    named = e.where(
+        F.col("user_id").isNotNull()
+        & (F.col("user_id") != "")
+        & F.col("app_id").isNotNull()
+        & (F.col("app_id") != "")
+        & F.col("event_date").isNotNull()
+    )
+    install = F.struct("event_time", F.col("media_source").isNotNull().alias("_has"), "media_source")
+    per_day = named.groupBy("app_id", "user_id", "event_date").agg(
+        F.min(F.when(F.col("event_name") == "install", install)).alias("_install")
+    )
+    first = per_day.withColumn("_first", F.min("_install").over(Window.partitionBy("app_id", "user_id")))
+    day_n = F.datediff("event_date", utc_day(F.col("_first.event_time")))
+    per_user = (
+        first.where(F.col("_first").isNotNull())
+        .groupBy("app_id", "user_id", "_first")
+        .agg(*[F.max((day_n == d).cast("int")).alias(f"_d{d}") for d in days])
+    )
+    per = per_user.groupBy(
+        "app_id",
+        F.col("_first.media_source").alias("media_source"),
+        utc_day(F.col("_first.event_time")).alias("cohort_date"),
+    ).agg(
+        F.count(F.lit(1)).alias("cohort_size"),
+        *[F.sum(f"_d{d}").cast("long").alias(f"day{d}_users") for d in days],
+    )
+    observed = F.lit(last_day).cast("date")
+    return per.select(
+        "*",
+        *[
+            F.when(F.date_add("cohort_date", d) <= observed, F.col(f"day{d}_users") / F.col("cohort_size")).alias(
+                f"day{d}_retention"
+            )
+            for d in days
+        ],
+    )
+
+
 _REAL_USER_SQL = "CASE WHEN user_id <> '' THEN user_id END"
 
 DAILY_ACTIVE_USERS_SQL = (
@@ -285,3 +364,47 @@ SELECT event_date,
        count(*) AS events, CAST(sum(coalesce(revenue, 0)) AS DOUBLE) AS revenue
 FROM events GROUP BY ALL"""
 )
+
+EVENT_NAME_MIX_SQL = (
+    strict_events_sql()
+    + """,
+per AS (SELECT app_id, event_date, event_name, count(*) AS events FROM events GROUP BY ALL)
+SELECT app_id, event_date, event_name, events,
+       CAST(sum(events) OVER (PARTITION BY app_id, event_date) AS BIGINT) AS day_events,
+       events / sum(events) OVER (PARTITION BY app_id, event_date) AS share
+FROM per"""
+)
+
+INSTALL_RETENTION_CURVE_SQL = (
+    strict_events_sql()
+    + """,
+named AS (SELECT * FROM events WHERE user_id IS NOT NULL AND user_id <> '' AND app_id IS NOT NULL AND app_id <> ''),
+first_install AS (
+    SELECT app_id, user_id, media_source, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS cohort_date,
+           row_number() OVER (PARTITION BY app_id, user_id ORDER BY event_time, media_source NULLS FIRST) AS rn
+    FROM named WHERE event_name = 'install' AND event_time IS NOT NULL
+),
+cohorts AS (SELECT app_id, user_id, media_source, cohort_date FROM first_install WHERE rn = 1),
+flags AS (
+    SELECT c.app_id, c.user_id, c.media_source, c.cohort_date,
+           EXISTS (SELECT 1 FROM named n WHERE n.app_id = c.app_id AND n.user_id = c.user_id
+                   AND n.event_date = c.cohort_date + 1) AS d1,
+           EXISTS (SELECT 1 FROM named n WHERE n.app_id = c.app_id AND n.user_id = c.user_id
+                   AND n.event_date = c.cohort_date + 7) AS d7,
+           EXISTS (SELECT 1 FROM named n WHERE n.app_id = c.app_id AND n.user_id = c.user_id
+                   AND n.event_date = c.cohort_date + 30) AS d30
+    FROM cohorts c
+),
+per AS (
+    SELECT app_id, media_source, cohort_date, count(*) AS cohort_size,
+           count(*) FILTER (WHERE d1) AS day1_users, count(*) FILTER (WHERE d7) AS day7_users,
+           count(*) FILTER (WHERE d30) AS day30_users
+    FROM flags GROUP BY ALL
+),
+last AS (SELECT CAST(max(ingested_at) AT TIME ZONE 'UTC' AS DATE) AS last_day FROM events)
+SELECT app_id, media_source, cohort_date, cohort_size, day1_users, day7_users, day30_users,
+       CASE WHEN cohort_date + 1 <= last_day THEN day1_users / cohort_size END AS day1_retention,
+       CASE WHEN cohort_date + 7 <= last_day THEN day7_users / cohort_size END AS day7_retention,
+       CASE WHEN cohort_date + 30 <= last_day THEN day30_users / cohort_size END AS day30_retention
+FROM per, last"""
+)
