@@ -107,6 +107,64 @@ def arrival_volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _array_median(sorted_values: F.Column) -> F.Column:
+    """Median of a sorted numeric array (mean of the middle two for even sizes); NULL when empty."""
+    n = F.size(sorted_values)
+    lower = F.element_at(sorted_values, F.floor((n + 1) / 2).cast("int"))
+    upper = F.element_at(sorted_values, F.floor(n / 2).cast("int") + 1)
+    return F.when(n > 0, (lower + upper) / 2)
+
+
+def hourly_revenue_anomalies(
+    spark: SparkSession, tables_dir: str, drop_ratio: float = 0.5, min_baseline_days: int = 7, weeks: int = 4
+) -> DataFrame:
+    """App-hours whose revenue falls below ``drop_ratio`` of the same hour's trailing median.
+
+    The baseline of an hour is the median revenue of the same UTC hour of day
+    over the ``weeks * 7`` preceding days. Every app gets every hour from its
+    first to its last event hour, so an hour without any event counts as zero
+    revenue, both as a candidate (a silent feed is the case to alert on) and
+    in later baselines. Hours are reported when at least ``min_baseline_days``
+    baseline days exist and the baseline median is positive.
+
+    Revenue is summed per (app, hour) with map-side combine; the grid and the
+    medians work on that table, whose window partitions (app, hour of day) hold
+    one row per day.
+    """
+    events = agg.with_strict_revenue(strict_events(spark, tables_dir)).where(F.col("event_time").isNotNull())
+    hourly = events.groupBy("app_id", F.date_trunc("hour", "event_time").alias("hour_start")).agg(
+        agg.revenue_sum().cast("double").alias("revenue")
+    )
+    bounds = hourly.groupBy("app_id").agg(F.min("hour_start").alias("_lo"), F.max("hour_start").alias("_hi"))
+    grid = bounds.select(
+        "app_id", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
+    )
+    dense = grid.join(hourly, ["app_id", "hour_start"], "left").select(
+        "app_id",
+        "hour_start",
+        F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+        F.hour("hour_start").alias("_hod"),
+        F.datediff(utc_day(F.col("hour_start")), F.lit("1970-01-01").cast("date")).alias("_day_no"),
+    )
+    history = (
+        Window.partitionBy("app_id", "_hod").orderBy("_day_no").rangeBetween(-weeks * 7, -1)
+    )
+    # The frame holds at most ``weeks * 7`` values; its median is read off the sorted array.
+    past = F.array_sort(F.collect_list("revenue").over(history))
+    framed = dense.select("app_id", "hour_start", "revenue", past.alias("_past")).select(
+        "app_id",
+        "hour_start",
+        "revenue",
+        _array_median(F.col("_past")).alias("trailing_median"),
+        F.size("_past").alias("baseline_days"),
+    )
+    return framed.where(
+        (F.col("baseline_days") >= min_baseline_days)
+        & (F.col("trailing_median") > 0)
+        & (F.col("revenue") < F.lit(drop_ratio) * F.col("trailing_median"))
+    ).withColumn("revenue_ratio", F.col("revenue") / F.col("trailing_median"))
+
+
 def delivery_ranking_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every non-test delivery with its rank in its event's dedup order."""
     ensure_utc(spark)
@@ -300,3 +358,28 @@ SELECT event_date, apps_live, apps_at_zero,
        CASE WHEN apps_at_zero = 0 THEN 'none' WHEN apps_at_zero = 1 THEN 'single_app' ELSE 'multiple_apps' END AS scope
 FROM per_day"""
 )
+
+HOURLY_REVENUE_ANOMALIES_SQL = (
+    strict_events_sql()
+    + """,
+hourly AS (
+    SELECT app_id, date_trunc('hour', event_time) AS hour_start, CAST(sum(coalesce(revenue, 0)) AS DOUBLE) AS revenue
+    FROM events WHERE event_time IS NOT NULL GROUP BY ALL
+),
+bounds AS (SELECT app_id, min(hour_start) AS lo, max(hour_start) AS hi FROM hourly GROUP BY app_id),
+grid AS (SELECT app_id, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS hour_start FROM bounds),
+dense AS (
+    SELECT g.app_id, g.hour_start, coalesce(h.revenue, 0.0) AS revenue, hour(g.hour_start) AS hod,
+           CAST(g.hour_start AT TIME ZONE 'UTC' AS DATE) - DATE '1970-01-01' AS day_no
+    FROM grid g LEFT JOIN hourly h ON g.app_id IS NOT DISTINCT FROM h.app_id AND g.hour_start = h.hour_start
+),
+framed AS (
+    SELECT app_id, hour_start, revenue,
+           median(revenue) OVER w AS trailing_median,
+           CAST(count(*) OVER w AS INTEGER) AS baseline_days
+    FROM dense
+    WINDOW w AS (PARTITION BY app_id, hod ORDER BY day_no RANGE BETWEEN 28 PRECEDING AND 1 PRECEDING)
+)
+SELECT app_id, hour_start, revenue, trailing_median, baseline_days, revenue / trailing_median AS revenue_ratio
+FROM framed WHERE baseline_days >= 7 AND trailing_median > 0 AND revenue < 0.5 * trailing_median"""
+)
