@@ -89,7 +89,17 @@ def merge_newer_wins(target: DataFrame, batch: DataFrame) -> DataFrame:
     """
     t = target.select(F.col("event_id").alias("_t_id"), F.struct(*DELIVERY_COLUMNS).alias("_t"))
     s = batch.select(F.col("event_id").alias("_s_id"), F.struct(*DELIVERY_COLUMNS).alias("_s"))
-    joined = t.join(s, t["_t_id"].eqNullSafe(s["_s_id"]), "full")
+    # Present ids join on plain equality, which keeps the event_id hash
+    # partitioning a deduplicated side already has, so it is not shuffled again;
+    # a null-safe key would hash on (coalesce(id, ''), isnull(id)) and move the
+    # whole table. NULL ids are one event of their own, at most a row per side
+    # after dedup, and meet in a separate null-safe join.
+    known = t.where(F.col("_t_id").isNotNull()).join(
+        s.where(F.col("_s_id").isNotNull()), F.col("_t_id") == F.col("_s_id"), "full"
+    )
+    t_null, s_null = t.where(F.col("_t_id").isNull()), s.where(F.col("_s_id").isNull())
+    unknown = t_null.join(s_null, t_null["_t_id"].eqNullSafe(s_null["_s_id"]), "full")
+    joined = known.select("_t", "_s").unionByName(unknown.select("_t", "_s"))
     stored, incoming = F.col("_t"), F.col("_s")
     newer = F.coalesce(incoming["ingested_at"] > stored["ingested_at"], F.lit(False))
     action = (

@@ -58,6 +58,20 @@ def test_newer_wins_golden_case(spark):
     assert first == {"k1", "k2", "k3", "k4", "k5"}
 
 
+def test_null_event_id_is_one_event(spark):
+    t = _at
+    target = spark.createDataFrame([_delivery(None, t(11, 0)), _delivery("k1", t(11, 0))], STRICT_DELIVERY_SCHEMA)
+    newer = spark.createDataFrame([_delivery(None, t(12, 0), "7.00")], STRICT_DELIVERY_SCHEMA)
+    after = loads.apply_load(target, newer)
+    assert sorted((r.event_id or "", r.revenue_usd) for r in after.target.collect()) == [("", "7.00"), ("k1", "5.00")]
+    assert [r.action for r in after.changes.collect() if r.event_id is None] == ["update"]
+    older = spark.createDataFrame([_delivery(None, t(10, 59))], STRICT_DELIVERY_SCHEMA)
+    unchanged = loads.apply_load(target, older).target
+    assert rows(unchanged) == rows(target)
+    only_staged = loads.apply_load(target.where(F.col("event_id").isNotNull()), newer).target
+    assert only_staged.where(F.col("event_id").isNull()).count() == 1
+
+
 def test_inserts_balance_target_rows(spark, sf_medium):
     before = strict_events(spark, sf_medium).count()
     changes = loads.incremental_load_changes(spark, sf_medium)
