@@ -127,22 +127,26 @@ def hourly_revenue_anomalies(
     in later baselines. Hours are reported when at least ``min_baseline_days``
     baseline days exist and the baseline median is positive.
 
-    Revenue is summed per (app, hour) with map-side combine; the grid and the
-    medians work on that table, whose window partitions (app, hour of day) hold
-    one row per day.
+    Revenue is summed per (app, hour) with map-side combine; the silent hours
+    are filled in from that table by a window over each app's hours, and the
+    medians run on the same app partitioning, in partitions (app, hour of day)
+    that hold one row per day.
     """
     events = agg.with_strict_revenue(strict_events(spark, tables_dir)).where(F.col("event_time").isNotNull())
     hourly = events.groupBy("app_id", F.date_trunc("hour", "event_time").alias("hour_start")).agg(
         agg.revenue_sum().cast("double").alias("revenue")
     )
-    bounds = hourly.groupBy("app_id").agg(F.min("hour_start").alias("_lo"), F.max("hour_start").alias("_hi"))
-    grid = bounds.select(
-        "app_id", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
+    # Each present hour emits itself and the silent hours up to the app's next present hour.
+    one_hour = F.expr("INTERVAL 1 HOUR")
+    following = F.lead("hour_start").over(Window.partitionBy("app_id").orderBy("hour_start"))
+    gap_end = F.coalesce(following - one_hour, F.col("hour_start"))
+    filled = hourly.select("app_id", "revenue", "hour_start", gap_end.alias("_gap_end")).select(
+        "app_id", "revenue", F.posexplode(F.sequence("hour_start", "_gap_end", one_hour)).alias("_pos", "hour_start")
     )
-    dense = grid.join(hourly, ["app_id", "hour_start"], "left").select(
+    dense = filled.select(
         "app_id",
         "hour_start",
-        F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+        F.when(F.col("_pos") == 0, F.col("revenue")).otherwise(F.lit(0.0)).alias("revenue"),
         F.hour("hour_start").alias("_hod"),
         F.datediff(utc_day(F.col("hour_start")), F.lit("1970-01-01").cast("date")).alias("_day_no"),
     )
