@@ -35,7 +35,7 @@ DISGUISES = {
 }
 #: Costs of the channel, as negative logarithms: a stand-in, a letter written three times or more, a character that
 #: means nothing, and one that could have stood for a letter but does not.
-SUBSTITUTED, REPEATED, DROPPED, IGNORED = 1.0, 0.7, 0.5, 6.0
+SUBSTITUTED, REPEATED, DROPPED, IGNORED = 1.0, 0.7, 0.5, 9.0
 
 _SYMBOLS = 28  # boundary, a-z, any other letter
 _SYMBOL_OF_BYTE = np.array(
