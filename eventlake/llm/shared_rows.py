@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.session import run_folder
+
 #: Bins for ids: the broadcast set of bins has at most this many rows, whatever the table's size.
 BINS = 1 << 20
 
@@ -24,3 +26,12 @@ def split_by_ids(rows: DataFrame, ids: DataFrame, id_column: str) -> tuple[DataF
     key = F.when(rows[id_column].isNotNull(), bin_of(rows[id_column]))
     marked = rows.withColumn("_bin", key)
     return marked.join(filled, "_bin", "left_semi").drop("_bin"), marked.join(filled, "_bin", "left_anti").drop("_bin")
+
+
+def without_ids(rows: DataFrame, ids: DataFrame, id_column: str, job: str) -> DataFrame:
+    """``rows`` whose id is not among ``ids``; only rows that share a bin with one of these are moved."""
+    spark, path = rows.sparkSession, run_folder(rows.sparkSession, job)
+    ids.toDF("_id").where("_id is not null").distinct().write.parquet(path)
+    ids = spark.read.parquet(path)
+    near, far = split_by_ids(rows, ids, id_column)
+    return near.join(ids, near[id_column] == ids["_id"], "left_anti").union(far)

@@ -297,3 +297,14 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out("doc_id", 4, 2))))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return found.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text", toxic_from: float = TOXIC_FROM) -> DataFrame:
+    """The rows of ``docs`` that score below ``toxic_from``, with all their columns."""
+    shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_column)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scorer(shared).scores(batch.column(at).cast(pa.string())) < toxic_from))
+
+    return docs.mapInArrow(keep, docs.schema)
