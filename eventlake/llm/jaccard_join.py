@@ -76,7 +76,7 @@ def _frequent(texts: DataFrame, words: int, percent: int) -> tuple[np.ndarray, n
             for own, name in shingle_sets(batch.column(0), words):
                 if len(own) and name not in seen:
                     seen.add(name)
-                    out.append(own[: 2 * prefix_size(len(own), percent)])
+                    out.append(own[: prefix_size(len(own), percent) * 6 // 5])
             values, counts = np.unique(np.concatenate(out), return_counts=True)
             yield pa.record_batch([pa.array(values.view(np.int64)), pa.array(counts)], ["shingle", "n"])
 
@@ -145,7 +145,7 @@ def join_near_duplicates(
     texts.mapInArrow(classify, schema).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
     classes = rows.where("prefix is not null").groupBy("set").agg(
-        *[F.first(c).alias(c) for c in ("n", "grp", "last", "prefix", "home", "home_n")], F.min("id").alias("id")
+        *[F.first(c).alias(c) for c in ("n", "grp", "last", "home", "home_n")], F.min("id").alias("id")
     )
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
@@ -154,7 +154,8 @@ def join_near_duplicates(
     links.write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     known = connected_components(links, "jaccard_join")
-    pairs = _candidates(classes, known, percent)
+    _shared_shingles(rows.where("prefix is not null")).write.parquet(f"{folder}/shared")
+    pairs = _candidates(classes, spark.read.parquet(f"{folder}/shared"), known, percent)
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     linked = _compare(texts, pairs, shingle_words, percent)
@@ -227,24 +228,32 @@ def _with_text(texts: DataFrame, classes: DataFrame, words: int) -> DataFrame:
     return joined.select(names).mapInArrow(own, joined.schema).dropDuplicates(["set"])
 
 
-def _candidates(classes: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes ``(a, b)`` in different components that may be alike enough."""
-    placed = classes.join(known.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
-    groups = placed.groupBy("grp").agg(
-        *[F.first(c).alias(c) for c in ("n", "last", "prefix")],
-        # a group within one component takes part under that component's name, any other under its own
-        F.when(F.min("root") == F.max("root"), F.min("root")).otherwise(F.col("grp").cast("string").cast("binary")).alias("root"),
-        (F.min("root") != F.max("root")).alias("mixed"),
-    )
+def _shared_shingles(rows: DataFrame) -> DataFrame:
+    """``(shingle, grp)`` for the prefix shingles that more than one group has."""
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = [np.frombuffer(p, np.int64) for p in batch.column("prefix").to_pylist()]
             row = pa.array(np.repeat(np.arange(len(own)), [len(o) for o in own]), pa.int64())
             found = pa.array(np.concatenate([*own, np.zeros(0, np.int64)]))
-            yield pa.RecordBatch.from_arrays([found, *[batch.column(c).take(row) for c in ("grp", "n", "last", "root")]], ["shingle", "grp", "n", "last", "root"])
+            yield pa.record_batch([found, batch.column("grp").take(row)], ["shingle", "grp"])
+
+    entries = rows.select("prefix", "grp").mapInArrow(shingles, "shingle long, grp long")
+    # most shingles occur once, and only their hashes are moved to find that out
+    repeated = entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
+    return entries.join(repeated, "shingle", "left_semi").distinct()
 
-    entries = groups.select("prefix", "grp", "n", "last", "root").mapInArrow(shingles, "shingle long, grp long, n long, last long, root binary")
+
+def _candidates(classes: DataFrame, shared: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes ``(a, b)`` in different components that may be alike enough."""
+    placed = classes.join(known.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
+    groups = placed.groupBy("grp").agg(
+        *[F.first(c).alias(c) for c in ("n", "last")],
+        # a group within one component takes part under that component's name, any other under its own
+        F.when(F.min("root") == F.max("root"), F.min("root")).otherwise(F.col("grp").cast("string").cast("binary")).alias("root"),
+        (F.min("root") != F.max("root")).alias("mixed"),
+    )
+    entries = shared.join(groups.drop("mixed"), "grp")
     # of the components that share a shingle, the largest is only compared with the others
     sizes = entries.groupBy("shingle", "root").agg(F.count("*").alias("size"))
     main = sizes.groupBy("shingle").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("roots"))
