@@ -7,8 +7,9 @@ equal sets are one *class*, and classes with equal prefix and size one *group*:
 groups are joined, pairs that cannot be alike enough by size and shared prefix are
 dropped, and the rest is expanded to classes and compared shingle by shingle.
 
-Large groups of near copies share their prefixes too. They are first linked in bounded
-blocks, so that the join that follows only has to look at classes not yet connected.
+Large groups of near copies share frequent shingles in their prefixes. Classes with one
+of their first frequent shingles in common are cut into blocks and compared block by
+block, each text being sent once per pair of blocks; the join leaves these pairs out.
 """
 
 from __future__ import annotations
@@ -30,9 +31,8 @@ from eventlake.sources.tables import read_table
 #: Occurrences from which a shingle counts as frequent, and how many frequent ones the order knows.
 #: Both only change how fast the join is: any common order gives the same result.
 FREQUENT, KNOWN_FREQUENT = 10, 1 << 20
-#: Classes compared with each other in one task while large groups are linked.
-BLOCK = 200
-BLOCK_ROUNDS = 3
+#: Frequent shingles by which a class finds its near copies, and the classes in a block.
+HOMES, BLOCK = 3, 400
 _TOP = np.uint64(1 << 63)
 
 
@@ -127,25 +127,26 @@ def join_near_duplicates(
                 order = order[: prefix_size(n, percent)]
                 prefix = own[order]
                 group = mixed(prefix + np.uint64(n)).sum(dtype=np.uint64).view(np.int64)
-                home = order[often[order]][:1]
+                home = order[often[order]][:HOMES]
                 last = int(own[order[-1]] >> np.uint64(1)) - (0 if often[order[-1]] else 1 << 63)
-                known = (int(own[home[0]].view(np.int64)), int(counts[at[home[0]]])) if len(home) else (None, None)
-                rows.append((name, n, int(group), last, prefix.tobytes(), *known))
+                homes = own[home].view(np.int64).tolist(), counts[at[home]].tolist()
+                rows.append((name, n, int(group), last, prefix.tobytes(), *homes))
             columns = list(zip(*rows, strict=True)) or [[]] * 7
-            kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
+            kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *[pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]],
-                ["id", "set", "n", "grp", "last", "prefix", "home", "home_n"],
+                ["id", "set", "n", "grp", "last", "prefix", "homes", "homes_n"],
             )
 
-    longs = [T.StructField(c, T.LongType()) for c in ("n", "grp", "last", "home", "home_n")]
+    longs = [T.StructField(c, T.LongType()) for c in ("n", "grp", "last")]
+    lists = [T.StructField(c, T.ArrayType(T.LongType())) for c in ("homes", "homes_n")]
     schema = T.StructType(
-        [T.StructField("id", kind), T.StructField("set", T.BinaryType()), *longs[:3], T.StructField("prefix", T.BinaryType()), *longs[3:]]
+        [T.StructField("id", kind), T.StructField("set", T.BinaryType()), *longs, T.StructField("prefix", T.BinaryType()), *lists]
     )
     texts.mapInArrow(classify, schema).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
     classes = rows.where("prefix is not null").groupBy("set").agg(
-        *[F.first(c).alias(c) for c in ("n", "grp", "last", "home", "home_n")], F.min("id").alias("id")
+        *[F.first(c).alias(c) for c in ("n", "grp", "last", "homes", "homes_n")], F.min("id").alias("id")
     )
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
@@ -170,18 +171,22 @@ def join_near_duplicates(
 
 
 def _link_in_blocks(texts: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` within random blocks of the classes whose prefix has the same frequent shingle."""
-    crowded = classes.where("home is not null").select("set", "id", "home", "home_n")
-    sets = _with_text(texts, crowded, words)
-    blocks = F.explode(F.array(*[F.struct(F.lit(i).alias("turn"), F.xxhash64("set", F.lit(i)).alias("mix")) for i in range(BLOCK_ROUNDS)]))
-    dealt = sets.withColumn("_", blocks).select("set", "text", "home", "_.turn", (F.pmod("_.mix", F.ceil(F.col("home_n") / BLOCK))).alias("part"))
+    """Links ``(a, b)`` that connect all linked classes with one of ``homes`` in common."""
+    crowded = classes.where(F.size("homes") > 0).select("set", "id", F.explode(F.arrays_zip("homes", "homes_n")).alias("home"))
+    parts = F.ceil(F.col("home.homes_n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("set"), parts).cast("int")
+    other = F.explode(F.sequence(F.lit(0), parts - 1))
+    dealt = crowded.select("set", "id", "home.homes", own.alias("part"), other.alias("other"))
+    dealt = dealt.select("set", "homes", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"))
+    sets = _with_text(texts, classes.where(F.size("homes") > 0).select("set", "id"), words).select("set", "text")
+    dealt = dealt.join(sets, "set")
 
     def link(table: pa.Table) -> pa.Table:
         names = table.column("set").to_pylist()
         own = [values for values, _ in shingle_sets(table.column("text"), words)]
         return _pairs_table(_spanning_links(names, own, percent))
 
-    return dealt.groupBy("home", "turn", "part").applyInArrow(link, "a binary, b binary").distinct()
+    return dealt.groupBy("homes", "x", "y").applyInArrow(link, "a binary, b binary").distinct()
 
 
 def _pairs_table(pairs: list[tuple[bytes, bytes]]) -> pa.Table:
@@ -192,25 +197,28 @@ def _spanning_links(names: list[bytes], sets: list[np.ndarray], percent: int) ->
     """Links that connect all of ``sets`` that are linked in some way, found from one to the next."""
     if not sets:
         return []
-    sizes = np.array([len(s) for s in sets])
     values, member = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
-    waiting, out = np.ones(len(sets), bool), []
-    marked = np.zeros(len(values), np.int64)
-    for first in range(len(sets)):
-        if not waiting[first]:
-            continue
-        waiting[first], front = False, [first]
-        while front and waiting.any():
+    sizes = np.array([len(s) for s in sets])
+    own = np.split(member, np.cumsum(sizes)[:-1])
+    marked, out, front = np.zeros(len(values), np.int32), [], []
+    waiting = np.arange(len(sets))  # not reached yet; ``flat`` has their members one after the other
+    flat, kept = member, len(sets)
+    while len(waiting) or front:
+        if front:
             i = front.pop()
-            mine = member[starts[i] : starts[i] + sizes[i]]
-            marked[mine] = 1
-            common = np.add.reduceat(marked[member], starts)
-            marked[mine] = 0
-            found = np.flatnonzero(waiting & alike(common, sizes, sizes[i], percent)).tolist()
-            waiting[found] = False
-            out += [(names[i], names[j]) for j in found]
-            front += found
+        else:
+            i, waiting = int(waiting[0]), waiting[1:]
+        if not len(waiting):
+            break
+        if len(waiting) != kept:
+            flat, kept = np.concatenate([own[j] for j in waiting]), len(waiting)
+        marked[own[i]] = 1
+        common = np.add.reduceat(marked[flat], np.cumsum(sizes[waiting]) - sizes[waiting])
+        marked[own[i]] = 0
+        near = alike(common, sizes[waiting], sizes[i], percent)
+        out += [(names[i], names[j]) for j in waiting[near].tolist()]
+        front += waiting[near].tolist()
+        waiting = waiting[~near]
     return out
 
 
@@ -248,20 +256,20 @@ def _candidates(classes: DataFrame, shared: DataFrame, known: DataFrame, percent
     """Pairs of classes ``(a, b)`` in different components that may be alike enough."""
     placed = classes.join(known.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     groups = placed.groupBy("grp").agg(
-        *[F.first(c).alias(c) for c in ("n", "last")],
+        *[F.first(c).alias(c) for c in ("n", "last", "homes")],
         # a group within one component takes part under that component's name, any other under its own
         F.when(F.min("root") == F.max("root"), F.min("root")).otherwise(F.col("grp").cast("string").cast("binary")).alias("root"),
-        (F.min("root") != F.max("root")).alias("mixed"),
+        (F.min("root") != F.max("root")).alias("mixed"),  # else its classes need no comparison
     )
     entries = shared.join(groups.drop("mixed"), "grp")
     # of the components that share a shingle, the largest is only compared with the others
     sizes = entries.groupBy("shingle", "root").agg(F.count("*").alias("size"))
     main = sizes.groupBy("shingle").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("roots"))
     shared = entries.join(main.where("roots > 1"), "shingle")
-    left = shared.where("root <> main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("grp", "n", "last", "root")])
-    right = shared.select("shingle", "main", *[F.col(c).alias(f"{c}_b") for c in ("grp", "n", "last", "root")])
+    left = shared.where("root <> main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("grp", "n", "last", "root", "homes")])
+    right = shared.select("shingle", "main", *[F.col(c).alias(f"{c}_b") for c in ("grp", "n", "last", "root", "homes")])
     size_fits = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & F.expr(
-        "root_a <> root_b and (root_b = main or grp_a < grp_b)"
+        "root_a <> root_b and (root_b = main or grp_a < grp_b) and not arrays_overlap(homes_a, homes_b)"
     )
     met = left.join(right, "shingle").where(size_fits)
     ordered = F.expr("grp_a < grp_b")
@@ -272,7 +280,7 @@ def _candidates(classes: DataFrame, shared: DataFrame, known: DataFrame, percent
     first = F.when(F.col("a.last") <= F.col("b.last"), F.col("a.n")).otherwise(F.col("b.n"))
     most = first - (first - F.ceil(first * percent / 100) + 1 - F.col("common"))
     likely = counted.where(100 * most >= percent * (F.col("a.n") + F.col("b.n") - most)).select("a.grp", F.col("b.grp").alias("grp_b"))
-    within = groups.where("mixed").select("grp", F.col("grp").alias("grp_b"))
+    within = groups.where("mixed and size(homes) = 0").select("grp", F.col("grp").alias("grp_b"))
     member = placed.select("grp", F.col("set").alias("a"), F.col("root").alias("root_a"), F.col("id").alias("id_a"))
     other = placed.select(F.col("grp").alias("grp_b"), F.col("set").alias("b"), F.col("root").alias("root_b"), F.col("id").alias("id_b"))
     expanded = likely.union(within).join(member, "grp").join(other, "grp_b").where("root_a <> root_b and (grp <> grp_b or a < b)")
