@@ -121,9 +121,8 @@ def with_next_text(docs: DataFrame, id_column: str, text_column: str, per_bucket
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text"))
     place = F.coalesce(F.col("id").cast("double"), F.lit(float("-inf")))
     n = max(1, -(-docs.count() // per_bucket))
-    cuts = rows.select(place.alias("at")).where(F.col("at") > float("-inf")).approxQuantile(
-        "at", [i / n for i in range(1, n)], 0.2 / n
-    )
+    known = rows.select(place.alias("at")).where(F.col("at") > float("-inf"))
+    cuts = known.approxQuantile("at", [i / n for i in range(1, n)], 0.2 / n) if n > 1 else []
     rows = rows.withColumn("bucket", _bucket(place, sorted(set(cuts))))
     tops = rows.groupBy("bucket").agg(F.max("id").alias("top")).orderBy(F.desc("bucket")).collect()
     follow = [(tops[i - 1]["bucket"], own["bucket"]) for i, own in enumerate(tops)]
