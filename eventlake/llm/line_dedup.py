@@ -68,19 +68,15 @@ def common_blocks(own: Words, i: int, other: Words, j: int, least_words: int) ->
         places.append(mine)
     shared = places[0].keys() & places[1].keys()
     once = [h for h in shared if len(places[0][h]) == len(places[1][h]) == 1]
-    # lines that occur more often only count where no other line anchors a block
-    rest = [(at, places[1][h][0]) for h in shared - set(once) for at in places[0][h]]
     pairs = sorted((places[0][h][0], places[1][h][0]) for h in once)
-    blocks: list[list[int]] = []
-    while pairs or rest:
-        if not pairs:
-            pairs, rest = sorted(rest), []
-        for x, y in _longest_rise(pairs):
-            if not any(first <= x < end for first, end in blocks):
-                before, after = _equal(a[:x][::-1], b[:y][::-1]), _equal(a[x:], b[y:])
-                blocks.append([x - before, x + after])
-        left = [p for p in pairs if not any(first <= p[0] < end for first, end in blocks)]
-        pairs = left if len(left) < len(pairs) else []  # passages in another order are aligned in the next turn
+    # in order as far as possible, then passages that stand elsewhere, then lines that occur more than once
+    repeated = sorted((at, places[1][h][0]) for h in shared - set(once) for at in places[0][h])
+    covered, blocks = np.zeros(len(a), bool), []
+    for x, y in [*_longest_rise(pairs), *pairs, *repeated]:
+        if not covered[x]:
+            block = [x - _equal(a[:x][::-1], b[:y][::-1]), x + _equal(a[x:], b[y:])]
+            covered[block[0] : block[1]] = True
+            blocks.append(block)
     return merged([block for block in blocks if block[1] - block[0] >= least_words])
 
 
