@@ -28,9 +28,9 @@ from eventlake.llm.words import SPACED, mixed, word_blocks
 from eventlake.session import run_folder
 from eventlake.sources.tables import read_table
 
-#: Occurrences from which a shingle counts as frequent, and how many frequent ones the order knows.
-#: Both only change how fast the join is: any common order gives the same result.
-FREQUENT, KNOWN_FREQUENT = 10, 1 << 20
+#: Frequent shingles are those that so many of the classes have whose name falls into one of ``SHARE`` bins, and the
+#: order knows at most so many. This only makes the join faster: any common order gives the same result.
+FREQUENT, SHARE, KNOWN_FREQUENT = 3, 8, 1 << 20
 #: Frequent shingles by which a class finds its near copies, and the classes in a block.
 HOMES, BLOCK = 3, 400
 _TOP = np.uint64(1 << 63)
@@ -66,25 +66,25 @@ def alike(common, a, b, percent: int):
     return 100 * common >= percent * (a + b - common)
 
 
-def _frequent(texts: DataFrame, words: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Frequent shingles, sorted, and their counts, among those that may stand in a prefix."""
+def _frequent(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Frequent shingles, sorted, and about how many classes have them."""
 
-    def low(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
         for batch in batches:
             out = [np.zeros(0, np.uint64)]
             for own, name in shingle_sets(batch.column(0), words):
-                if len(own) and name not in seen:
+                if name[0] % SHARE == 0 and name not in seen:
                     seen.add(name)
-                    out.append(own[: prefix_size(len(own), percent) * 6 // 5])
+                    out.append(own)
             values, counts = np.unique(np.concatenate(out), return_counts=True)
             yield pa.record_batch([pa.array(values.view(np.int64)), pa.array(counts)], ["shingle", "n"])
 
-    found = texts.select("text").mapInArrow(low, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    found = texts.select("text").mapInArrow(members, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     top = found.where(F.col("n") >= FREQUENT).orderBy(F.desc("n"), "shingle").limit(KNOWN_FREQUENT).toPandas()
     values = top["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(values)
-    return values[order], top["n"].to_numpy(np.int64)[order]
+    return values[order], SHARE * top["n"].to_numpy(np.int64)[order]
 
 
 def join_near_duplicates(
@@ -106,7 +106,7 @@ def join_near_duplicates(
     folder = run_folder(spark, "jaccard_join")
     texts = docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text"))
 
-    frequent = spark.sparkContext.broadcast(_frequent(texts, shingle_words, percent))
+    frequent = spark.sparkContext.broadcast(_frequent(texts, shingle_words))
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Name and size of each row's set; the first row of a class in a task also brings its prefix."""
