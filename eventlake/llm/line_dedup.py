@@ -1,7 +1,7 @@
 """Delete passages that an earlier document already has.
 
 Copied passages rarely keep the line breaks of their source. Documents are therefore
-compared by lines of their own: runs of sixteen words that start where their hash is
+compared by lines of their own: runs of 26 words that start where their hash is
 the smallest in the neighbourhood, so that two documents with a long passage in common
 always share such a line. Each shared line leads to the earliest document that has it,
 and both texts are aligned: lines that occur once in either anchor the alignment
@@ -25,7 +25,7 @@ from eventlake.llm.words import SPACED, Words, word_blocks
 from eventlake.session import run_folder
 from eventlake.sources.tables import read_table
 
-LINE_WORDS = 16
+LINE_WORDS = 26
 #: Any so many neighbouring runs of words have a line among them.
 NEIGHBOURS = 24
 #: Only blocks of at least this many words are deleted; two texts that share one always share a line.
@@ -55,17 +55,21 @@ def chosen_lines(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text[at], at - bounds[text[at]], hashes[at]
 
 
-def common_blocks(own: Words, i: int, other: Words, j: int, least_words: int) -> list[list[int]]:
-    """``[first, end)`` word positions in text ``i`` of the blocks that it shares with text ``j``."""
-    a = own.hashes[own.bounds[i] : own.bounds[i + 1]]
-    b = other.hashes[other.bounds[j] : other.bounds[j + 1]]
-    places: list[dict[int, list[int]]] = []
-    for words, row in ((own, i), (other, j)):
-        text, first, line = chosen_lines(words)
-        mine: dict[int, list[int]] = {}
-        for h, at in zip(line[text == row].tolist(), first[text == row].tolist(), strict=True):
-            mine.setdefault(h, []).append(at)
-        places.append(mine)
+def texts_and_lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, dict[int, list[int]]]]:
+    """The word hashes of each text, and the word positions of each of its lines."""
+    for first, end, words in word_blocks(texts, SPACED):
+        text, at, line = chosen_lines(words)
+        own: list[dict[int, list[int]]] = [{} for _ in range(first, end)]
+        for i, start, h in zip(text.tolist(), at.tolist(), line.tolist(), strict=True):
+            own[i].setdefault(h, []).append(start)
+        for i, lines in enumerate(own):
+            yield words.hashes[words.bounds[i] : words.bounds[i + 1]], lines
+
+
+def common_blocks(own: tuple, other: tuple, least_words: int) -> list[list[int]]:
+    """``[first, end)`` word positions in the first text of the blocks that it shares with the other one."""
+    (a, lines_a), (b, lines_b) = own, other
+    places = (lines_a, lines_b)
     shared = places[0].keys() & places[1].keys()
     once = [h for h in shared if len(places[0][h]) == len(places[1][h]) == 1]
     pairs = sorted((places[0][h][0], places[1][h][0]) for h in once)
@@ -114,7 +118,7 @@ def drop_repeated_passages(
     A new column ``removed_words`` counts the deleted words (a column of that name is
     replaced). Case and white space do not matter for the comparison. An exact copy
     becomes empty. Rows that share an id count as one document; rows without id or text
-    stay as they are. ``least_words`` must be at least 39, the length from which two
+    stay as they are. ``least_words`` must be at least 49, the length from which two
     texts certainly share a line.
     """
     if least_words < LINE_WORDS + NEIGHBOURS - 1:
@@ -142,15 +146,13 @@ def drop_repeated_passages(
     found.join(first, "line").where("id <> source").select("id", "source").distinct().write.parquet(f"{path}/pairs")
     pairs = spark.read.parquet(f"{path}/pairs")
 
-    involved = split_by_ids(texts, pairs.select("id").union(pairs.select("source")), "id")[0]
-    sources = involved.select(F.col("id").alias("source"), F.col("text").alias("source_text"))
+    later, earlier = (split_by_ids(texts, pairs.select(side), "id")[0] for side in ("id", "source"))
+    sources = earlier.select(F.col("id").alias("source"), F.col("text").alias("source_text"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = []
-            for row in range(batch.num_rows):
-                (_, _, own), (_, _, other) = (next(word_blocks(batch.column(c).slice(row, 1), SPACED)) for c in (1, 2))
-                blocks.append(common_blocks(own, 0, other, 0, least_words))
+            sides = zip(texts_and_lines(batch.column(1)), texts_and_lines(batch.column(2)), strict=True)
+            blocks = [common_blocks(own, other, least_words) for own, other in sides]
             keep = pa.array([i for i, found in enumerate(blocks) if found], pa.int64())
             yield pa.record_batch(
                 [
@@ -163,7 +165,7 @@ def drop_repeated_passages(
 
     blocks_type = T.ArrayType(T.ArrayType(T.LongType()))
     aligned = (
-        involved.join(pairs, "id")
+        later.join(pairs, "id")
         .join(sources, "source")
         .select("id", "text", "source_text", F.xxhash64("text").alias("version"))
         .mapInArrow(align, T.StructType([id_field, T.StructField("version", T.LongType()), T.StructField("blocks", blocks_type)]))
