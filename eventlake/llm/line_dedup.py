@@ -126,25 +126,35 @@ def drop_repeated_passages(
     spark, kind = docs.sparkSession, docs.schema[id_column].dataType
     docs = docs.drop("removed_words")
     texts = docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text")).dropna()
+    versioned = texts.withColumn("version", F.xxhash64("text"))
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            rows, found, long = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for first, _, words in word_blocks(batch.column(1), SPACED):
                 text, _, line = chosen_lines(words)
                 rows.append(first + text)
                 found.append(line)
+                long.append(first + np.flatnonzero(np.diff(words.bounds) >= least_words))
+            whole = np.concatenate(long)
+            values = np.concatenate([*found, batch.column(2).to_numpy()[whole].view(np.uint64)]).view(np.int64)
+            row = np.concatenate([*rows, whole])
             yield pa.record_batch(
-                [batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(found).view(np.int64))],
-                ["id", "line"],
+                [batch.column(0).take(pa.array(row)), pa.array(values), pa.array(np.arange(len(row)) >= len(row) - len(whole))],
+                ["id", "line", "whole"],
             )
 
     id_field = T.StructField("id", kind)
-    found = texts.mapInArrow(lines, T.StructType([id_field, T.StructField("line", T.LongType())]))
-    first = found.groupBy("line").agg(F.min("id").alias("source"), F.max("id").alias("last")).where("source <> last")
+    found = versioned.mapInArrow(
+        lines, T.StructType([id_field, T.StructField("line", T.LongType()), T.StructField("whole", T.BooleanType())])
+    )
+    first = found.groupBy("line", "whole").agg(F.min("id").alias("source"), F.max("id").alias("last")).where("source <> last")
     path = run_folder(spark, "line_dedup")
-    found.join(first, "line").where("id <> source").select("id", "source").distinct().write.parquet(f"{path}/pairs")
-    pairs = spark.read.parquet(f"{path}/pairs")
+    met = found.join(first, ["line", "whole"]).where("id <> source")
+    met.select("id", "source", F.when(F.col("whole"), F.col("line")).alias("version")).distinct().write.parquet(f"{path}/pairs")
+    met = spark.read.parquet(f"{path}/pairs")
+    copies = met.where("version is not null").select("id", "version")  # equal texts need no alignment
+    pairs = met.where("version is null").select("id", "source").join(copies, "id", "left_anti")
 
     later, earlier = (split_by_ids(texts, pairs.select(side), "id")[0] for side in ("id", "source"))
     sources = earlier.select(F.col("id").alias("source"), F.col("text").alias("source_text"))
@@ -170,6 +180,8 @@ def drop_repeated_passages(
         .select("id", "text", "source_text", F.xxhash64("text").alias("version"))
         .mapInArrow(align, T.StructType([id_field, T.StructField("version", T.LongType()), T.StructField("blocks", blocks_type)]))
     )
+    all_words = F.array(F.array(F.lit(0).cast("long"), F.lit(1 << 40)))
+    aligned = aligned.union(copies.select("id", "version", all_words))
     cuts = aligned.groupBy("id", "version").agg(F.flatten(F.collect_list("blocks")).alias("_blocks"))
     cuts.write.parquet(f"{path}/cuts")
     cuts = spark.read.parquet(f"{path}/cuts")
@@ -199,7 +211,7 @@ def without_blocks(text: str | None, blocks: list[list[int]] | None) -> tuple[st
     for first, end in merged(blocks):
         out.append(raw[done : words.starts[first]])
         done = int(words.starts[end]) if end < len(words.starts) else len(raw)
-        removed += end - first
+        removed += min(end, len(words.starts)) - first
     return b"".join([*out, raw[done:]]).decode().strip(), removed
 
 
