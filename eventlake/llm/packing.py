@@ -48,24 +48,22 @@ def tokenized_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
-            row, start, length, total, ids = [], [], [], [], []
+            rows: list[tuple] = []
             for i, own in enumerate(tokenizer.encode(batch.column(1))):
                 own = np.append(own, np.uint32(end_id)).astype("<u4")
                 for at in range(0, len(own), window):
                     piece = own[at : at + window]
-                    row.append(i)
-                    start.append(at)
-                    length.append(len(piece))
-                    total.append(len(own))
-                    ids.append(piece.tobytes())
-            yield pa.record_batch(
-                [
-                    batch.column(0).take(pa.array(row, pa.int64())),
-                    *[pa.array(x, pa.int64()) for x in (start, length, total)],
-                    pa.array(ids, pa.binary()),
-                ],
-                ["id", "start", "length", "doc_tokens", "ids"],
-            )
+                    rows.append((i, at, len(piece), len(own), piece.tobytes()))
+                if len(rows) >= 500:  # a batch of texts may have very many ids
+                    yield batch_of(batch.column(0), rows)
+                    rows = []
+            if rows:
+                yield batch_of(batch.column(0), rows)
+
+    def batch_of(names: pa.Array, rows: list[tuple]) -> pa.RecordBatch:
+        row, *longs, ids = zip(*rows, strict=True)
+        columns = [names.take(pa.array(row, pa.int64())), *[pa.array(x, pa.int64()) for x in longs], pa.array(ids, pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, ["id", "start", "length", "doc_tokens", "ids"])
 
     longs = [T.StructField(name, T.LongType()) for name in ("start", "length", "doc_tokens")]
     schema = T.StructType([T.StructField("id", docs.schema[id_column].dataType), *longs, T.StructField("ids", T.BinaryType())])

@@ -64,25 +64,31 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
-        self.plain = Tokenizer.from_file(path)
-        self.plain.encode_special_tokens = True  # pieces are shared between letter cases, special strings are not
-        whole, parts = self._encode(self.plain, ["Ab.  cd\n"]), self._encode(self.plain, ["ab", ".", "cd"])
+        whole, parts = self._encode_pieces(["Ab.  cd\n"]), self._encode_pieces(["ab", ".", "cd"])
         if whole[0] != sum(parts, []):
             raise ValueError(f"{path}: this tokenizer keeps white space or letter case")
         self.special = [t.content.encode() for t in self.library.get_added_tokens_decoder().values()]
-        self.words = DistinctWords(self._learn, self._forget)
+        self.words = DistinctWords(self._learn, self._forget, 200_000)
         self._forget()
 
-    def _encode(self, tokenizer, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.library.encode_batch(texts, add_special_tokens=False)]
+
+    def _encode_pieces(self, texts: list[str]) -> list[list[int]]:
+        """Ids of pieces that stand for several spellings: special strings in them are ordinary text."""
+        self.library.encode_special_tokens = True
+        try:
+            return self._encode(texts)
+        finally:
+            self.library.encode_special_tokens = False
 
     def _forget(self) -> None:
         self.counts, self.firsts, self.ids = Rows(np.int64), Rows(np.int64), Rows(np.uint32)
 
     def _learn(self, texts: list[str]) -> None:
         letters = [_byte_letters(t) for t in texts]
-        rest = iter(self._encode(self.plain, [t for t, own in zip(texts, letters, strict=True) if own is None]))
-        tokenize = self.plain.model.tokenize  # letters need neither normalizing nor splitting
+        rest = iter(self._encode_pieces([t for t, own in zip(texts, letters, strict=True) if own is None]))
+        tokenize = self.library.model.tokenize  # letters need neither normalizing nor splitting
         found = [next(rest) if own is None else [t.id for t in tokenize(own)] for own in letters]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.counts.add(sizes)
@@ -109,7 +115,7 @@ class WordTokenizer:
             total = np.concatenate(([0], np.cumsum(self.counts.values[pieces])))
             out[first:end] = total[bounds[1:]] - total[bounds[:-1]]
             for i in self._special_texts(data, offsets):
-                out[first + i] = len(self._encode(self.library, [data[offsets[i] : offsets[i + 1]].tobytes().decode()])[0])
+                out[first + i] = len(self._encode([data[offsets[i] : offsets[i + 1]].tobytes().decode()])[0])
         return out
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -123,6 +129,6 @@ class WordTokenizer:
             for i in range(len(offsets) - 1):
                 if i in special:
                     text = data[offsets[i] : offsets[i + 1]].tobytes().decode()
-                    yield np.array(self._encode(self.library, [text])[0], np.uint32)
+                    yield np.array(self._encode([text])[0], np.uint32)
                 else:
                     yield ids[total[bounds[i]] : total[bounds[i + 1]]]
