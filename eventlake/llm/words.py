@@ -42,7 +42,7 @@ _powers: dict[int, np.ndarray] = {}
 
 def _power(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base``, modulo 2 ** 64."""
-    if len(_powers.get(base, ())) < n:
+    if base not in _powers or len(_powers[base]) < n:
         steps = np.full(max(n, CHUNK_BYTES), base, np.uint64)
         steps[0] = 1
         _powers[base] = np.cumprod(steps)
