@@ -12,14 +12,14 @@ PLAIN_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def strict_revenue(revenue_text: Column) -> Column:
-    """Revenue of the SQL-style loads as ``decimal(12,2)``.
+    """Revenue of the SQL-style loads as ``decimal(28,2)``.
 
     Commas become dots, an empty text is NULL, and the cast rounds half away from
     zero to two places. Text that is not a number also yields NULL instead of
     failing the whole job.
     """
     dotted = F.translate(revenue_text, ",", ".")
-    return F.nullif(dotted, F.lit("")).try_cast("decimal(12,2)")
+    return F.nullif(dotted, F.lit("")).try_cast("decimal(28,2)")
 
 
 def _lenient_text(revenue_text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Join helpers: guarded broadcasts, keyed full outer joins and as-of lookups."""
+"""Join helpers: keyed full outer joins and as-of lookups."""
 
 from __future__ import annotations
 
@@ -7,22 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension may have to be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The check runs a bounded count (it stops after ``max_rows + 1`` rows). Beyond
-    the bound the frame is returned unchanged, and Spark falls back to a
-    shuffle join (adaptive execution may still convert it at run time).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def full_outer_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Full outer equi-join; keys come from whichever side has them.
 

@@ -22,7 +22,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.operators.joins import broadcast_if_small
 
 LOW_BITS = 20
 
@@ -70,7 +69,7 @@ def exact_quantiles(
         F.col("_g").eqNullSafe(F.col("_bg")) & (F.col("_before") <= F.col("_k")) & (F.col("_k") < F.col("_upto")),
     ).select("_g", "_q", "_pos", "_k", "_b", F.col("_before").alias("_bucket_before"))
 
-    needed = broadcast_if_small(hit.select(F.col("_g").alias("_ng"), F.col("_b").alias("_nb")).distinct())
+    needed = hit.select(F.col("_g").alias("_ng"), F.col("_b").alias("_nb")).distinct()
     in_needed = data.withColumn("_vb", F.shiftright("_v", LOW_BITS)).join(
         needed, F.col("_g").eqNullSafe(F.col("_ng")) & (F.col("_vb") == F.col("_nb"))
     )

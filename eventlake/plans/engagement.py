@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from eventlake.functions.text import normalize_country
 from eventlake.functions.time import utc_day
 from eventlake.operators import aggregates as agg
-from eventlake.operators.joins import broadcast_if_small
 from eventlake.plans.events import strict_events, strict_events_sql
 from eventlake.plans.reports import daily_campaign_revenue
 from eventlake.session import ensure_utc
@@ -50,7 +49,7 @@ def approx_daily_active_users(spark: SparkSession, tables_dir: str, rsd: float =
     small = estimated.where(F.col("_estimate") <= SMALL_GROUP_ESTIMATE).select(
         F.col("app_id").alias("_app"), F.col("event_date").alias("_day")
     )
-    small_b = broadcast_if_small(small)
+    small_b = small
     exact_small = (
         events.join(small_b, F.col("app_id").eqNullSafe(F.col("_app")) & (F.col("event_date") == F.col("_day")))
         .groupBy("_app", "_day")

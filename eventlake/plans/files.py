@@ -77,14 +77,13 @@ def daily_app_source_revenue(
     """One UTC day's clean revenue per app and media source, largest first.
 
     The day filter follows the dedup, so a superseded delivery never returns.
-    Revenue is summed as an exact decimal so the total does not depend on the
-    order in which partitions are combined.
+    Amounts are summed as doubles, which hold every amount the cleaning can read.
     """
     clean = clean_delivery_files(spark, tables_dir)
     return (
         clean.where(utc_day(F.col("event_time")) == F.lit(day))
         .groupBy("app_id", "media_source")
-        .agg(F.sum(F.col("revenue_usd").cast("decimal(28,6)")).cast("double").alias("revenue"))
+        .agg(F.sum("revenue_usd").alias("revenue"))
         .select(F.concat("app_id", F.lit("-"), "media_source").alias("key"), "revenue")
         .orderBy(F.col("revenue").desc(), F.col("key").asc_nulls_last())
     )

@@ -134,12 +134,13 @@ class BatchStore:
       touched days in place with a dynamic partition overwrite. A drop that
       empties a day (every event of the day moved to another day) writes a new
       full version instead, since an overwrite cannot drop a partition.
-    * ``drops/batch=<n>/``: the drop's deduplicated rows, its changed events and
+    * ``drops/batch=<source batch>.<drop>/``: the drop's deduplicated rows, its changed events and
       the new content of its touched days, all written before the table is
       touched. A rerun after a failure finds the finished day content and only
       repeats the overwrite, which is idempotent.
-    * ``progress.json``: the last committed drop, the arrival high-water mark
-      after it and the current table version.
+    * ``progress/<number>.json``: after each drop a new record of the last committed
+      source batch and drop, the arrival high-water mark and the table version. The
+      newest complete record counts, so a crash while writing one loses nothing.
 
     Updates only ever raise ``ingested_at`` and nothing is deleted, so the mark
     after a drop is the larger of the mark before and the latest applied arrival;
@@ -161,32 +162,39 @@ class BatchStore:
         return fs.exists(path)
 
     def progress(self) -> dict | None:
-        jvm, path, fs = self._path("progress.json")
-        if not fs.exists(path):
-            return None
-        stream = fs.open(path)
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return json.loads(reader.readLine())
-        finally:
-            stream.close()
+        """The newest complete record, or None before the first."""
+        jvm, folder, fs = self._path("progress")
+        names = sorted((f.getPath().getName() for f in fs.listStatus(folder)), reverse=True) if fs.exists(folder) else []
+        for name in names:
+            stream = fs.open(jvm.org.apache.hadoop.fs.Path(folder, name))
+            try:
+                line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+                return json.loads(line or "")
+            except ValueError:  # written in part
+                continue
+            finally:
+                stream.close()
+        return None
 
     def record(self, progress: dict) -> None:
-        _, path, fs = self._path("progress.json")
+        before = self.progress()
+        progress["number"] = 0 if before is None else before["number"] + 1
+        _, path, fs = self._path(f"progress/{progress['number']:09d}.json")
         out = fs.create(path, True)
         try:
             out.write(bytearray(json.dumps(progress).encode("utf-8")))
         finally:
             out.close()
 
-    def last_batch(self) -> int | None:
+    def last_batch(self) -> str | None:
+        """Name of the last committed source batch and drop."""
         progress = self.progress()
-        return None if progress is None else progress["last_batch"]
+        return None if progress is None or progress["last"] is None else step_name(progress["last"])
 
     def table_path(self, version: str) -> str:
         return f"{self.root}/tables/{version}"
 
-    def drop_path(self, batch: int, part: str) -> str:
+    def drop_path(self, batch: str, part: str) -> str:
         return f"{self.root}/drops/batch={batch}/{part}"
 
     def read(self, path: str, schema=STRICT_DELIVERY_SCHEMA) -> DataFrame:
@@ -210,11 +218,16 @@ class BatchStore:
         version = "initial"
         with_day(initial).write.mode("overwrite").partitionBy(DAY).parquet(self.table_path(version))
         stored = self.table(version)
-        progress = {"last_batch": None, "mark_micros": upsert.replay_window(stored).last_loaded_micros, "table": version}
+        progress = {"last": None, "mark_micros": upsert.replay_window(stored).last_loaded_micros, "table": version}
         self.record(progress)
         return progress
 
 
+def step_name(step: list[int]) -> str:
+    """``[source batch, drop]`` as one name for folders."""
+    return f"{step[0]}.{step[1]}"
+
+
 def with_day(rows: DataFrame) -> DataFrame:
     return rows.select(*DELIVERY_COLUMNS, utc_day(F.col("event_time")).alias(DAY))
 
@@ -245,14 +258,14 @@ def _touched_days(changed: DataFrame) -> tuple[list, int | None]:
     return [r["d"] for r in per_day], (max(latest) if latest else None)
 
 
-def apply_drop(store: BatchStore, batch: int, drop: DataFrame, progress: dict, after_days=None) -> dict:
+def apply_drop(store: BatchStore, step: list[int], drop: DataFrame, progress: dict, after_days=None) -> dict:
     """Apply one drop to the store and commit it; returns the new progress record.
 
     ``after_days(batch, days, changed, previous_batch)`` runs once the new content
     of the touched days (``days``, with the ``event_day`` column) and the changed
     events are fixed, before the table is touched; it must be safe to repeat.
     """
-    spark = store.spark
+    spark, batch = store.spark, step_name(step)
     target = store.table(progress["table"])
     days_path, changed_path = store.drop_path(batch, "days"), store.drop_path(batch, "changed")
     # Until the day content is finished the table is untouched, so the changed
@@ -279,7 +292,7 @@ def apply_drop(store: BatchStore, batch: int, drop: DataFrame, progress: dict, a
         kept.unionByName(new_rows).write.mode("overwrite").partitionBy(DAY).parquet(days_path)
     days = store.read(days_path, STORED_SCHEMA)
     if after_days is not None:
-        after_days(batch, days, changed, progress["last_batch"])
+        after_days(batch, days, changed, progress["last"] and step_name(progress["last"]))
     produced = set(partition_values(spark, days_path, DAY))
     emptied = [d for d in touched if (NULL_PARTITION if d is None else d.isoformat()) not in produced]
     version = progress["table"]
@@ -293,7 +306,7 @@ def apply_drop(store: BatchStore, batch: int, drop: DataFrame, progress: dict, a
             store.table_path(version)
         )
     marks = [m for m in (progress["mark_micros"], latest) if m is not None]
-    new_progress = {"last_batch": batch, "mark_micros": max(marks) if marks else None, "table": version}
+    new_progress = {"last": step, "mark_micros": max(marks) if marks else None, "table": version}
     store.record(new_progress)
     return new_progress
 
@@ -303,18 +316,20 @@ def batch_numbers(staging: DataFrame) -> list[int]:
     return [r[0] for r in staging.select("load_batch").distinct().orderBy("load_batch").collect()]
 
 
-def apply_batches(store: BatchStore, initial: DataFrame, staging: DataFrame, after_days=None) -> DataFrame:
+def apply_batches(
+    store: BatchStore, initial: DataFrame, staging: DataFrame, after_days=None, source: int = 0
+) -> DataFrame:
     """Apply each drop of ``staging`` in ascending order, committing after each.
 
-    Drops at or before the store's recorded progress are skipped, so an
-    interrupted run resumes where it stopped.
+    ``source`` numbers the batches of a stream. Drops of this or an earlier source
+    batch up to the recorded progress are skipped, so an interrupted run resumes
+    where it stopped, while later rows of a known drop are merged like any others.
     """
     progress = store.start(initial)
     for batch in batch_numbers(staging):
-        done = progress["last_batch"]
-        if done is not None and batch <= done:
+        if progress["last"] is not None and [source, batch] <= progress["last"]:
             continue
-        progress = apply_drop(store, batch, staging.where(F.col("load_batch") == F.lit(batch)), progress, after_days)
+        progress = apply_drop(store, [source, batch], staging.where(F.col("load_batch") == F.lit(batch)), progress, after_days)
     return store.current(initial)
 
 
@@ -343,12 +358,12 @@ def touched_pairs(changed: DataFrame) -> DataFrame:
 def restate_days(after_target: DataFrame, changed: DataFrame) -> DataFrame:
     """Daily revenue of the after table, only for the app-days touched by the load.
 
-    Touched pairs left without events yield no row. NULL ``app_id`` is a pair of
+    Touched pairs left without events yield no row. A NULL app or day is a value of
     its own, so the pairs are matched null-safely.
     """
     daily = agg.daily_app_revenue(after_target)
     pairs = touched_pairs(changed)
-    cond = daily["app_id"].eqNullSafe(pairs["app_id"]) & (daily["event_date"] == pairs["event_date"])
+    cond = daily["app_id"].eqNullSafe(pairs["app_id"]) & daily["event_date"].eqNullSafe(pairs["event_date"])
     return agg.to_double(daily.join(pairs, cond, "left_semi"), ["daily_revenue"])
 
 
@@ -364,9 +379,9 @@ def replace_touched_days(stored_daily: DataFrame, restated: DataFrame, changed:
     Touched days that no longer have events disappear.
     """
     pairs = touched_pairs(changed)
-    cond = stored_daily["app_id"].eqNullSafe(pairs["app_id"]) & (
-        stored_daily["event_date"] == pairs["event_date"]
-    )
+    cond = stored_daily["app_id"].eqNullSafe(pairs["app_id"]) & stored_daily[
+        "event_date"
+    ].eqNullSafe(pairs["event_date"])
     return stored_daily.join(pairs, cond, "left_anti").unionByName(restated)
 
 
@@ -375,7 +390,7 @@ def restatement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     before = strict_events(spark, tables_dir)
     result = apply_load(before, staged(spark, tables_dir))
     original = agg.daily_app_revenue(before).select(
-        F.col("app_id").alias("o_app"), F.col("event_date").alias("o_day"), F.col("daily_revenue").alias("o_rev")
+        F.col("app_id").alias("o_app"), F.col("event_date").alias("o_day"), F.col("daily_revenue").alias("o_rev"), F.lit(True).alias("o_there")
     )
     corrected = agg.daily_app_revenue(result.target).select(
         F.col("app_id").alias("c_app"), F.col("event_date").alias("c_day"), F.col("daily_revenue").alias("c_rev")
@@ -405,17 +420,17 @@ def restatement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.max("at").alias("corrected_at"))
     )
     joined = original.join(
-        corrected, original["o_app"].eqNullSafe(corrected["c_app"]) & (original["o_day"] == corrected["c_day"]), "full"
+        corrected, original["o_app"].eqNullSafe(corrected["c_app"]) & original["o_day"].eqNullSafe(corrected["c_day"]), "full"
     ).where(~F.col("o_rev").eqNullSafe(F.col("c_rev")))
     keyed = joined.select(
-        F.when(F.col("o_day").isNotNull(), F.col("o_app")).otherwise(F.col("c_app")).alias("app_id"),
+        F.when(F.col("o_there"), F.col("o_app")).otherwise(F.col("c_app")).alias("app_id"),
         F.coalesce("o_day", "c_day").alias("event_date"),
         F.col("o_rev").cast("double").alias("original_revenue"),
         F.col("c_rev").cast("double").alias("corrected_revenue"),
     )
     return keyed.join(
         arrivals,
-        keyed["app_id"].eqNullSafe(arrivals["a_app"]) & (keyed["event_date"] == arrivals["a_day"]),
+        keyed["app_id"].eqNullSafe(arrivals["a_app"]) & keyed["event_date"].eqNullSafe(arrivals["a_day"]),
         "left",
     ).select("app_id", "event_date", "original_revenue", "corrected_revenue", "corrected_at")
 

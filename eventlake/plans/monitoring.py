@@ -11,7 +11,6 @@ from eventlake.functions.revenue import strict_revenue
 from eventlake.functions.time import utc_day
 from eventlake.operators import aggregates as agg
 from eventlake.operators.dedup import rank_deliveries_strict, strict_order, drop_test_strict
-from eventlake.operators.joins import broadcast_if_small
 from eventlake.operators.quantiles import exact_quantiles
 from eventlake.plans.events import deliveries, strict_events, strict_events_sql
 from eventlake.schemas import DELIVERY_COLUMNS
@@ -124,7 +123,8 @@ def hourly_revenue_anomalies(
     over the ``weeks * 7`` preceding days. Every app gets every hour from its
     first to its last event hour, so an hour without any event counts as zero
     revenue, both as a candidate (a silent feed is the case to alert on) and
-    in later baselines. Hours are reported when at least ``min_baseline_days``
+    in later baselines. Events dated after the latest arrival come from wrong device
+    clocks and are left out. Hours are reported when at least ``min_baseline_days``
     baseline days exist and the baseline median is positive.
 
     Revenue is summed per (app, hour) with map-side combine; the silent hours
@@ -132,7 +132,9 @@ def hourly_revenue_anomalies(
     medians run on the same app partitioning, in partitions (app, hour of day)
     that hold one row per day.
     """
-    events = agg.with_strict_revenue(strict_events(spark, tables_dir)).where(F.col("event_time").isNotNull())
+    arrivals = read_table(spark, tables_dir, "event_deliveries").agg(F.max("ingested_at").alias("_latest"))
+    events = agg.with_strict_revenue(strict_events(spark, tables_dir))
+    events = events.join(F.broadcast(arrivals), F.col("event_time") <= F.col("_latest"))  # one row
     hourly = events.groupBy("app_id", F.date_trunc("hour", "event_time").alias("hour_start")).agg(
         agg.revenue_sum().cast("double").alias("revenue")
     )
@@ -273,7 +275,7 @@ def outage_blast_radius(
 
 
 def broadcast_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return broadcast_if_small(read_table(spark, tables_dir, "apps"))
+    return read_table(spark, tables_dir, "apps")
 
 
 # ---------------------------------------------------------------------------
@@ -368,7 +370,7 @@ HOURLY_REVENUE_ANOMALIES_SQL = (
     + """,
 hourly AS (
     SELECT app_id, date_trunc('hour', event_time) AS hour_start, CAST(sum(coalesce(revenue, 0)) AS DOUBLE) AS revenue
-    FROM events WHERE event_time IS NOT NULL GROUP BY ALL
+    FROM events WHERE event_time <= (SELECT max(ingested_at) FROM event_deliveries) GROUP BY ALL
 ),
 bounds AS (SELECT app_id, min(hour_start) AS lo, max(hour_start) AS hi FROM hourly GROUP BY app_id),
 grid AS (SELECT app_id, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS hour_start FROM bounds),

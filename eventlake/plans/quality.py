@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.text import is_test_flagged
 from eventlake.functions.time import utc_day
-from eventlake.operators.joins import broadcast_if_small
 from eventlake.plans.events import deliveries, strict_events, strict_events_sql
 from eventlake.session import ensure_utc
 from eventlake.sources.tables import read_table
@@ -42,7 +41,7 @@ def test_rows_leaked(events: DataFrame) -> DataFrame:
 
 def orphan_app_events(events: DataFrame, apps: DataFrame) -> DataFrame:
     """Rows whose non-NULL ``app_id`` is not in the app list (exact comparison)."""
-    app_ids = broadcast_if_small(apps.select("app_id").distinct())
+    app_ids = apps.select("app_id").distinct()
     return (
         events.where(F.col("app_id").isNotNull())
         .join(app_ids, "app_id", "left_anti")
@@ -118,7 +117,7 @@ def dq_future_dated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dq_events_before_launch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality check (warn): kept events dated before their app's launch day."""
     events = strict_events(spark, tables_dir).select("event_id", "app_id", utc_day(F.col("event_time")).alias("event_date"))
-    apps = broadcast_if_small(read_table(spark, tables_dir, "apps").select("app_id", "launched_on"))
+    apps = read_table(spark, tables_dir, "apps").select("app_id", "launched_on")
     return events.join(apps, "app_id").where(F.col("event_date") < F.col("launched_on")).select(
         "event_id", "app_id", "event_date", "launched_on"
     )

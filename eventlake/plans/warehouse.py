@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.keys import sha256_hex
 from eventlake.functions.time import utc_day
-from eventlake.operators.joins import as_of_lookup, broadcast_if_small
+from eventlake.operators.joins import as_of_lookup
 from eventlake.plans.events import strict_events, strict_events_sql
 from eventlake.plans.reports import campaign_roas_frame
 from eventlake.schemas import CAMPAIGN_TIE_COLUMNS
@@ -57,7 +57,7 @@ def dim_app(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("app_id").isNotNull())
         .distinct()
     )
-    listed = broadcast_if_small(
+    listed = (
         apps.select("app_id", "app_name", "platform", "launched_on", F.lit(True).alias("_listed"))
     )
     return ids.join(listed, "app_id", "left").select(
@@ -130,7 +130,7 @@ def _roas(spark: SparkSession, tables_dir: str, with_delivery: bool = False) ->
 def fact_campaign_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily campaign fact with keys to the date, app, source and campaign dimensions."""
     roas = _roas(spark, tables_dir, with_delivery=True)
-    history = broadcast_if_small(campaign_name_history(spark, tables_dir).select(
+    history = (campaign_name_history(spark, tables_dir).select(
         "campaign", "valid_from", "valid_to", "campaign_sk"
     ))
     labeled = as_of_lookup(roas, history, "campaign", "date", payload=["campaign_sk"])
@@ -164,7 +164,7 @@ def write_fact_campaign_daily(fact: DataFrame, path: str) -> None:
 
 def fact_campaign_names_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily campaign results labeled with the name valid on each day."""
-    history = broadcast_if_small(
+    history = (
         campaign_name_history(spark, tables_dir).select("campaign", "valid_from", "valid_to", "name")
     )
     return as_of_lookup(_roas(spark, tables_dir), history, "campaign", "date", payload=["name"])
@@ -181,7 +181,7 @@ def current_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_campaign_names_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily campaign results labeled with each campaign's current name."""
     roas = _roas(spark, tables_dir)
-    names = broadcast_if_small(current_names(spark, tables_dir))
+    names = current_names(spark, tables_dir)
     return roas.join(names, roas["campaign"] == names["_c"], "left").drop("_c")
 
 
@@ -201,7 +201,7 @@ def campaign_cost_per_install(spark: SparkSession, tables_dir: str) -> DataFrame
         strict_events(spark, tables_dir)
         .where(F.col("event_name") == "install")
         .select(utc_day(F.col("event_time")).alias("date"), "app_id", "media_source", "campaign")
-        .where(F.col("app_id").isNotNull() & F.col("media_source").isNotNull() & F.col("campaign").isNotNull())
+        .dropna()
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("installs"))
     )
@@ -238,7 +238,7 @@ def campaign_lifetime_roas(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.col("cost").cast(exact)).alias("cost"),
         F.count_distinct(F.when(F.col("cost") > 0, F.col("date"))).alias("days_with_cost"),
     )
-    names = broadcast_if_small(current_names(spark, tables_dir))
+    names = current_names(spark, tables_dir)
     labeled = per_campaign.join(names, per_campaign["campaign"] == names["_c"], "left")
     revenue = F.col("revenue").cast("double")
     cost = F.col("cost").cast("double")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -30,7 +31,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if configured:
             spark.sparkContext.setCheckpointDir(configured)
     if not configured:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; set it to a shared folder "
                 "(for example an HDFS or object-store path) before running jobs that write"

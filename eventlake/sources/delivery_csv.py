@@ -10,9 +10,8 @@ those lines with built-in SQL functions, so a file never has to fit in one task:
   one quote);
 * each file's header (line 1) is turned into a per-file map from required
   column name to field position, and joined back to the data lines by
-  ``file_name``. The header side has one row per file, so it is broadcast when
-  its size is checked to be small, and otherwise joined by a shuffle that
-  adaptive execution splits when one file holds most lines.
+  ``file_name``. Adaptive execution broadcasts the one row per file when it is
+  small, and otherwise splits the shuffle when one file holds most lines.
 """
 
 from __future__ import annotations
@@ -20,13 +19,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.operators.joins import broadcast_if_small
 from eventlake.schemas import DELIVERY_COLUMNS
 
 # One field after a leading comma: a quoted field that ends at a comma or the
 # end of the line, else any run of non-comma characters. A comma is prepended
 # to every line so each match consumes one delimiter and no match is empty.
-_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# Possessive repeats keep the match from recursing, so a field may have any length.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 _QUOTED = r'\A"(.*)"\z'
 
 REASON_MALFORMED = "malformed_csv_row"
@@ -58,16 +57,19 @@ def split_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def file_headers(split: DataFrame) -> DataFrame:
+def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: header names, their count and missing/extra columns.
 
+    A file whose first line is blank or absent has no header names at all.
+
     ``missing_columns`` lists required names absent from the header, sorted;
     ``extra_columns`` lists header names that are not required, in header order.
     """
     required = F.array(*[F.lit(c) for c in DELIVERY_COLUMNS])
-    headers = split.where(F.col("line_no") == 1).select(
-        "file_name", F.col("fields").alias("header"), F.col("n_fields").alias("n_header")
-    )
+    first = lines.groupBy("file_name").agg(F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("line"))
+    names = F.when(is_blank_line(F.col("line")) | F.col("line").isNull(), F.array().cast("array<string>"))
+    headers = first.select("file_name", names.otherwise(split_fields(F.col("line"))).alias("header"))
+    headers = headers.withColumn("n_header", F.size("header"))
     return headers.select(
         "file_name",
         "header",
@@ -80,7 +82,7 @@ def file_headers(split: DataFrame) -> DataFrame:
 
 def required_column_check(lines: DataFrame) -> DataFrame:
     """Per file: ``missing_columns``, ``extra_columns`` and ``passed``."""
-    return file_headers(split_lines(lines)).select(
+    return file_headers(lines).select(
         "file_name",
         "missing_columns",
         "extra_columns",
@@ -88,9 +90,9 @@ def required_column_check(lines: DataFrame) -> DataFrame:
     )
 
 
-def raise_on_missing_columns(checks: DataFrame, sample: int = 20) -> None:
-    """Fail with the sorted missing names of (up to ``sample``) files that lack columns."""
-    bad = checks.where(~F.col("passed")).orderBy("file_name").limit(sample).collect()
+def raise_on_missing_columns(checks: DataFrame) -> None:
+    """Fail with the name of every file that lacks columns and the sorted names of these."""
+    bad = checks.where(~F.col("passed")).orderBy("file_name").collect()
     if bad:
         detail = "; ".join(f"{r.file_name}: {', '.join(r.missing_columns)}" for r in bad)
         raise ValueError(f"delivery files lack required columns: {detail}")
@@ -104,14 +106,14 @@ def bind_lines(lines: DataFrame, check_columns: bool = True) -> DataFrame:
     a required column makes the call fail.
     """
     split = split_lines(lines)
-    headers = file_headers(split)
+    headers = file_headers(lines)
     if check_columns:
         raise_on_missing_columns(
             headers.select("file_name", "missing_columns", (F.size("missing_columns") == 0).alias("passed"))
         )
     positions = headers.drop("header", "missing_columns", "extra_columns")
     data = split.where(F.col("line_no") > 1)
-    return data.join(broadcast_if_small(positions), "file_name")
+    return data.join(positions, "file_name")
 
 
 def delivery_value(name: str) -> Column:

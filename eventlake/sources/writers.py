@@ -6,7 +6,6 @@ import datetime as dt
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -39,30 +38,25 @@ def replace_partitions_since(
     """Make the days ``>= since`` under ``path`` equal ``rows``; keep earlier days.
 
     ``rows`` is first written, partitioned, to ``scratch`` (a folder of this run),
-    which fixes its content and tells which days were produced. When every
-    existing day ``>= since`` is produced again (the usual case), the produced
-    days are swapped in with a dynamic partition overwrite and nothing else is
-    touched. When some existing day ``>= since`` is no longer produced, the table
-    is rewritten once from the kept earlier days plus the new rows, so the stale
-    days disappear through Spark's own overwrite commit. Either way a rerun with
-    the same input repairs an interrupted one.
+    which fixes its content and tells which days were produced. These are swapped
+    in with a dynamic partition overwrite. Existing days ``>= since`` that are no
+    longer produced are then overwritten, one by one, with no rows. Earlier days are
+    never read or written, and a rerun with the same input repairs an interrupted one.
     """
     new_path = f"{scratch}/new"
     rows.write.partitionBy(column).parquet(new_path)
     produced = set(partition_values(spark, new_path, column))
     since_text = since.isoformat()
     stale = [d for d in partition_values(spark, path, column) if d >= since_text and d not in produced]
-    new_rows = spark.read.schema(schema).parquet(new_path)
-    if not stale:
-        if produced:
-            (
-                new_rows.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(column)
-                .parquet(path)
-            )
-        return
-    kept = spark.read.schema(schema).parquet(path).where(F.col(column) < F.lit(since))
-    all_path = f"{scratch}/all"
-    kept.unionByName(new_rows).write.partitionBy(column).parquet(all_path)
-    spark.read.schema(schema).parquet(all_path).write.mode("overwrite").partitionBy(column).parquet(path)
+    if produced:
+        (
+            spark.read.schema(schema)
+            .parquet(new_path)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(column)
+            .parquet(path)
+        )
+    nothing = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != column]))
+    for day in stale:
+        nothing.write.mode("overwrite").parquet(f"{path}/{column}={day}")

@@ -4,9 +4,9 @@ New delivery drops land as files; each stream reads them with the file source,
 keeps its progress in a checkpoint, and applies every micro-batch with
 ``foreachBatch``. The state of these jobs is the target table itself, so no
 state store and no event-time watermark are used: late events must be applied,
-not dropped. Inside a micro-batch the drops are applied in ascending
-``load_batch`` order, and a drop at or before the recorded progress is skipped,
-so a replayed micro-batch after a failure changes nothing.
+not dropped. A micro-batch holds all files that wait. Inside it the drops are applied
+in ascending ``load_batch`` order. Progress is kept per micro-batch and drop, so a
+replayed micro-batch changes nothing and later rows of a known drop are still applied.
 """
 
 from __future__ import annotations
@@ -20,12 +20,13 @@ from eventlake.plans.events import strict_events
 from eventlake.plans.loads import BatchStore, apply_batches, replace_touched_days, restate_days
 from eventlake.schemas import CLEAN_EVENT_SCHEMA, QUARANTINE_SCHEMA
 from eventlake.session import ensure_utc, run_folder
+from eventlake.sources.delivery_csv import raise_on_missing_columns, required_column_check
 from eventlake.sources.tables import read_table
 
-DAILY_SCHEMA = "app_id string, event_date date, daily_revenue decimal(22,2)"
+DAILY_SCHEMA = "app_id string, event_date date, daily_revenue decimal(38,2)"
 
 
-def _stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A file stream over table ``name``: a folder that drops land in, or a single file.
 
     The path is given as a one-name glob, which the file source accepts for a
@@ -34,7 +35,6 @@ def _stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger:
     schema = read_table(spark, tables_dir, name).schema
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(f"{tables_dir.rstrip('/')}/{{{name}}}.parquet")
     )
 
@@ -60,23 +60,23 @@ def run_stream_incremental_load(
     store = BatchStore(spark, f"{root}/store")
     daily_root = f"{root}/daily"
 
-    def daily_path(batch: int | None) -> str:
+    def daily_path(batch: str | None) -> str:
         return f"{daily_root}/initial" if batch is None else f"{daily_root}/batch={batch}"
 
     if daily and store.last_batch() is None:
         agg.daily_app_revenue(initial_target).write.mode("overwrite").parquet(daily_path(None))
 
-    def maintain_daily(batch: int, days: DataFrame, changed: DataFrame, previous_batch: int | None) -> None:
+    def maintain_daily(batch: str, days: DataFrame, changed: DataFrame, previous_batch: str | None) -> None:
         stored = spark.read.schema(DAILY_SCHEMA).parquet(daily_path(previous_batch))
         restated = restate_days(days, changed).select(
-            "app_id", "event_date", F.col("daily_revenue").cast("decimal(22,2)").alias("daily_revenue")
+            "app_id", "event_date", F.col("daily_revenue").cast("decimal(38,2)").alias("daily_revenue")
         )
         replace_touched_days(stored, restated, changed).write.mode("overwrite").parquet(daily_path(batch))
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         batch_df.persist()
         try:
-            apply_batches(store, initial_target, batch_df, after_days=maintain_daily if daily else None)
+            apply_batches(store, initial_target, batch_df, after_days=maintain_daily if daily else None, source=batch_id)
         finally:
             batch_df.unpersist()
 
@@ -109,7 +109,8 @@ def stream_daily_app_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_stream_clean_files(spark: SparkSession, lines_stream: DataFrame, root: str) -> tuple[str, str]:
     """Clean vendor files as they land; returns the clean table and quarantine folders.
 
-    Each micro-batch holds whole files. Its survivors compete with the stored
+    Lines whose file's header has not arrived yet are held back until it does, so a
+    file may be spread over any micro-batches. Its survivors compete with the stored
     clean rows under the cleaning order, which is a total order, so the stored
     table always equals the batch cleaning of every file seen so far. Rejected
     rows are appended to the quarantine. A file lacking a required column fails
@@ -119,7 +120,17 @@ def run_stream_clean_files(spark: SparkSession, lines_stream: DataFrame, root: s
     quarantine_path = f"{root}/quarantine"
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        classified = cleaning.classify_lines(batch_df).persist()
+        headers, held = f"{root}/headers", f"{root}/held"
+        if batch_id > 0:
+            batch_df = batch_df.unionByName(spark.read.schema(batch_df.schema).parquet(f"{held}/batch={batch_id - 1}"))
+            earlier = spark.read.schema(batch_df.schema).parquet(f"{headers}/batch={batch_id - 1}")
+            batch_df = batch_df.unionByName(earlier)
+        batch_df.where("line_no = 1").distinct().write.mode("overwrite").parquet(f"{headers}/batch={batch_id}")
+        known = spark.read.schema(batch_df.schema).parquet(f"{headers}/batch={batch_id}")
+        data = batch_df.where("line_no > 1")
+        data.join(known, "file_name", "left_anti").write.mode("overwrite").parquet(f"{held}/batch={batch_id}")
+        ready = data.join(known, "file_name", "left_semi").select(batch_df.columns).unionByName(known)
+        classified = cleaning.classify_lines(ready).persist()
         try:
             previous = f"{clean_root}/batch={batch_id - 1}"
             survivors = cleaning.typed_survivors(classified)
@@ -157,6 +168,9 @@ def stream_clean_delivery_files(spark: SparkSession, tables_dir: str) -> DataFra
     root = run_folder(spark, "stream_clean_delivery_files")
     clean_root, _ = run_stream_clean_files(spark, _stream(spark, tables_dir, "delivery_lines"), root)
     latest = _last_version(spark, clean_root)
+    if latest is not None:
+        held = spark.read.schema("file_name string, line_no long, line string").parquet(latest.replace("/clean/", "/held/"))
+        raise_on_missing_columns(required_column_check(held))
     if latest is None:
         return spark.createDataFrame([], CLEAN_EVENT_SCHEMA)
     return spark.read.schema(CLEAN_EVENT_SCHEMA).parquet(latest)
