@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.llm.words import DistinctWords, Rows, text_blocks, word_spans
+from eventlake.llm.words import DistinctWords, Rows, remembered, text_blocks, word_spans
 from eventlake.sources.tables import read_table
 
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -108,9 +107,8 @@ class _Scorer:
         return out
 
 
-@lru_cache(maxsize=1)
 def _scorer(shared) -> _Scorer:
-    return _Scorer(shared.value)
+    return remembered((_Scorer, shared), lambda: _Scorer(shared.value))
 
 
 def learn_languages(

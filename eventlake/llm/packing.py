@@ -245,7 +245,13 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Tokenize ``docs`` with the 49k word vocabulary and place the pieces; a checksum stands for their ids."""
-    pieces = tokenized_pieces(docs, word_bpe_path())
-    packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Tokenize ``docs`` with the 49k word vocabulary and place the pieces; a checksum stands for their ids.
+
+    The cut pieces are stored before they are numbered: a task that did both would need
+    two Python workers at once, and each of them would come to hold a tokenizer.
+    """
+    spark = docs.sparkSession
+    path = run_folder(spark, "tokenized_pieces")
+    tokenized_pieces(docs, word_bpe_path()).withColumn("ids_crc32", F.crc32("ids")).drop("ids").write.parquet(path)
+    packed = pack_pieces(spark.read.parquet(path))
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -14,7 +14,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.llm.language_id import held_out
-from eventlake.llm.words import SPACED, DistinctWords, text_blocks, word_spans
+from eventlake.llm.words import SPACED, DistinctWords, remembered, text_blocks, word_spans
 from eventlake.session import run_folder
 from eventlake.sources.tables import read_table
 
@@ -263,9 +262,8 @@ class _Scorer:
         return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
 
 
-@lru_cache(maxsize=1)
 def _scorer(shared) -> _Scorer:
-    return _Scorer(shared.value)
+    return remembered((_Scorer, shared), lambda: _Scorer(shared.value))
 
 
 def score_toxicity(

@@ -12,12 +12,11 @@ from __future__ import annotations
 import codecs
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-from eventlake.llm.words import SPACED, DistinctWords, Rows, text_blocks, word_spans
+from eventlake.llm.words import SPACED, DistinctWords, Rows, remembered, text_blocks, word_spans
 
 #: Bytes hashed at once: larger runs repeat more pre-tokens.
 _RUN_BYTES = 1 << 20
@@ -36,10 +35,9 @@ def _byte_letters(word: str) -> str | None:
     return codecs.charmap_decode(word.lower().encode(), "strict", _BYTE_LETTERS)[0]
 
 
-@lru_cache(maxsize=2)
 def word_tokenizer(path: str) -> WordTokenizer:
     """The worker's tokenizer for the file ``path``, with what it remembers."""
-    return WordTokenizer(path)
+    return remembered((WordTokenizer, path), lambda: WordTokenizer(path))
 
 
 def pre_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

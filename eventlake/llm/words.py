@@ -144,6 +144,21 @@ def text_blocks(texts: pa.Array, run: int = CHUNK_BYTES) -> Iterator[tuple[int,
         first = end
 
 
+_remembered: dict = {}
+
+
+def remembered(key, build: Callable):
+    """What ``build()`` gave for ``key`` in this worker.
+
+    A worker remembers one such thing at a time, so what an earlier job needed does not
+    take memory from the next one.
+    """
+    if key not in _remembered:
+        _remembered.clear()
+        _remembered[key] = build()
+    return _remembered[key]
+
+
 class DistinctWords:
     """Numbers for words, so that slow work is done once per distinct word and worker.
 
