@@ -13,9 +13,6 @@ from eventlake.plans.reports import daily_campaign_revenue
 from eventlake.session import ensure_utc
 from eventlake.sources.tables import read_table
 
-# Groups whose estimated user count is at most this are recounted exactly.
-SMALL_GROUP_ESTIMATE = 20
-
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.with_strict_revenue(strict_events(spark, tables_dir)).withColumn(
@@ -34,30 +31,17 @@ def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_daily_active_users(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per app and day (HyperLogLog++), exact for small groups.
+def approx_daily_active_users(spark: SparkSession, tables_dir: str, log_size: int = 14) -> DataFrame:
+    """Estimated distinct users per app and day, in one pass.
 
-    One aggregation gives exact event counts and a sketch estimate with relative
-    standard deviation ``rsd``. Groups whose estimate is small are recounted
-    exactly by a second aggregation restricted to those groups, so tiny groups
-    never carry a sketch error.
+    Each group keeps a sketch of ``2 ** log_size`` registers, with a standard error below
+    1 %. Sketches of few users hold these users' hashes themselves, which makes small
+    counts exact.
     """
-    events = _events(spark, tables_dir).select("app_id", "event_date", _real_user().alias("user"))
-    estimated = events.groupBy("app_id", "event_date").agg(
-        F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user", rsd).alias("_estimate")
-    )
-    small = estimated.where(F.col("_estimate") <= SMALL_GROUP_ESTIMATE).select(
-        F.col("app_id").alias("_app"), F.col("event_date").alias("_day")
-    )
-    small_b = small
-    exact_small = (
-        events.join(small_b, F.col("app_id").eqNullSafe(F.col("_app")) & (F.col("event_date") == F.col("_day")))
-        .groupBy("_app", "_day")
-        .agg(F.count_distinct("user").alias("_exact"))
+    sketch = F.hll_sketch_agg(_real_user(), F.lit(log_size))
+    return _events(spark, tables_dir).groupBy("app_id", "event_date").agg(
+        F.count(F.lit(1)).alias("events"), F.hll_sketch_estimate(sketch).alias("active_users_approx")
     )
-    return estimated.join(
-        exact_small, F.col("app_id").eqNullSafe(F.col("_app")) & (F.col("event_date") == F.col("_day")), "left"
-    ).select("app_id", "event_date", "events", F.coalesce("_exact", "_estimate").alias("active_users_approx"))
 
 
 def app_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 from eventlake.functions.time import utc_day
 from eventlake.operators import aggregates as agg
 from eventlake.operators import upsert
-from eventlake.operators.dedup import dedup_latest_strict
-from eventlake.plans.events import strict_events, strict_events_sql
+from eventlake.operators.dedup import dedup_latest_strict, drop_test_strict
+from eventlake.plans.events import deliveries, strict_events, strict_events_sql
 from eventlake.schemas import DELIVERY_COLUMNS, STRICT_DELIVERY_SCHEMA
 from eventlake.session import ensure_utc, run_folder
 from eventlake.sources.tables import read_table
@@ -44,19 +44,30 @@ class LoadResult:
         return upsert.load_changes(self.merged)
 
 
-def apply_load(target: DataFrame, staging: DataFrame) -> LoadResult:
+def winning_arrivals(received: DataFrame) -> DataFrame:
+    """``ingested_at`` of each event's kept delivery: the latest one, or NULL if any is NULL.
+
+    Reads two columns where the choice of whole deliveries would read all.
+    """
+    arrived = F.when(F.count_if(F.col("ingested_at").isNull()) == 0, F.max("ingested_at"))
+    return drop_test_strict(received).groupBy("event_id").agg(arrived.alias("ingested_at")).select("ingested_at")
+
+
+def apply_load(target: DataFrame, staging: DataFrame, arrivals: DataFrame | None = None) -> LoadResult:
     """One incremental load of ``staging`` into ``target`` (both lazily).
 
-    The replay window comes from ``target``'s high-water mark.
+    The replay window comes from ``target``'s high-water mark, read from ``arrivals``
+    where these are cheaper to get.
     """
-    window = upsert.replay_window(target)
+    window = upsert.replay_window(target if arrivals is None else arrivals)
     batch = upsert.load_batch_rows(staging, window)
     merged = upsert.merge_newer_wins(target.select(*DELIVERY_COLUMNS), batch)
     return LoadResult(upsert.merged_target(merged), merged)
 
 
 def _one_load(spark: SparkSession, tables_dir: str) -> LoadResult:
-    return apply_load(strict_events(spark, tables_dir), staged(spark, tables_dir))
+    arrivals = winning_arrivals(deliveries(spark, tables_dir))
+    return apply_load(strict_events(spark, tables_dir), staged(spark, tables_dir), arrivals)
 
 
 def incremental_upsert_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,18 +93,19 @@ def run_incremental_load(spark: SparkSession, target_path: str, staging: DataFra
 
 def load_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest loaded arrival time and the start of the next replay window."""
-    return upsert.mark_frame(strict_events(spark, tables_dir))
+    ensure_utc(spark)
+    return upsert.mark_frame(winning_arrivals(deliveries(spark, tables_dir)))
 
 
 def replay_window_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged rows the load considers, after the window and test filters, before dedup."""
-    window = upsert.replay_window(strict_events(spark, tables_dir))
+    window = upsert.replay_window(winning_arrivals(deliveries(spark, tables_dir)))
     return upsert.replay_rows(staged(spark, tables_dir), window)
 
 
 def replay_skipped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-test staged rows the load skips: NULL arrival or before the replay window."""
-    window = upsert.replay_window(strict_events(spark, tables_dir))
+    window = upsert.replay_window(winning_arrivals(deliveries(spark, tables_dir)))
     return upsert.skipped_rows(staged(spark, tables_dir), window)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.revenue import strict_revenue
 from eventlake.functions.time import utc_day
 from eventlake.operators import aggregates as agg
-from eventlake.operators.dedup import rank_deliveries_strict, strict_order, drop_test_strict
+from eventlake.operators.dedup import dedup_latest_strict, drop_test_strict, rank_deliveries_strict, strict_order
 from eventlake.operators.quantiles import exact_quantiles
 from eventlake.plans.events import deliveries, strict_events, strict_events_sql
 from eventlake.schemas import DELIVERY_COLUMNS
@@ -78,9 +78,15 @@ def recently_ingested_events(
     as_of: dt.datetime = dt.datetime(2026, 4, 24, 23, 59, 59, tzinfo=dt.timezone.utc),
     minutes: int = 180,
 ) -> DataFrame:
-    """Kept events that arrived in ``[as_of - minutes, as_of]``, whatever their event day."""
+    """Kept events that arrived in ``[as_of - minutes, as_of]``, whatever their event day.
+
+    Earlier arrivals never replace a later one, so they are left out before the choice
+    per event and the filter reaches the scan.
+    """
+    ensure_utc(spark)
     start = as_of - dt.timedelta(minutes=minutes)
-    events = strict_events(spark, tables_dir)
+    rivals = F.col("ingested_at").isNull() | (F.col("ingested_at") >= F.lit(start))
+    events = dedup_latest_strict(deliveries(spark, tables_dir).where(rivals))
     return events.where(F.col("ingested_at").between(F.lit(start), F.lit(as_of))).withColumn(
         "event_date", utc_day(F.col("event_time"))
     )
