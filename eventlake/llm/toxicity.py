@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +42,7 @@ _SYMBOL_OF_BYTE = np.array(
 )
 _WORD = re.compile(r"[^\W\d_]+")
 _TRAILING = re.compile(r"([^\w\s])\1\1+$|[^\w\s@$!|+(€£]+$")
+_TRIPLE = re.compile(r"(\w)\1\1")
 _DISGUISED = re.compile(r"[^\W\d_][^\w\s'’-]*[\d@$!|+(€£]+[^\W_]|(?:^|[^\w])[\d@$!|+(€£]+[^\W\d_]{2}|(\w)\1\1|^(?:\w[^\w\s]){2,}\w$")
 
 
@@ -74,10 +75,11 @@ class LetterModel:
 
     def words(self, chunk: str) -> list[str]:
         """Lower-case words of a chunk without spaces, restored where it looks disguised."""
+        chunk = chunk.lower()
+        if (plain := chunk.rstrip(".,;:!?")).isalpha() and not _TRIPLE.search(plain):
+            return [plain]
         bare = _TRAILING.sub("", chunk)
-        if _DISGUISED.search(bare):
-            return _WORD.findall(chunk.lower()) + [self.restore(bare)]
-        return _WORD.findall(chunk.lower())
+        return _WORD.findall(chunk) + ([self.restore(bare)] if _DISGUISED.search(bare) else [])
 
 
 def _code(letter: str) -> int:
@@ -89,6 +91,60 @@ def word_features(word: str) -> set[str]:
     return {word + " "} | {word[:n] for n in (4, 5, 6) if len(word) > n}
 
 
+class _Suspects:
+    """Passes over the chunks that can have none of some features, which are nearly all, with numpy.
+
+    A chunk is looked at if one of its words begins like a feature or if it may be disguised: it has
+    a character that stands for a letter, a character three times in a row, several marks between
+    letters, or characters beyond the Latin letters.
+    """
+
+    _ALNUM = np.array([b < 128 and chr(b).isalnum() or b == 0x5F or b >= 0x80 for b in range(256)])
+    _LETTER = np.array([b < 128 and chr(b).isalpha() or b >= 0x80 for b in range(256)])
+    _STAND_IN = np.array([b < 128 and chr(b) in DISGUISES for b in range(256)])
+    _FOREIGN = np.array([b == 0xC2 or b >= 0xC4 for b in range(256)])
+    _FOLD = np.array([b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)], np.uint8)
+
+    def __init__(self, features: Iterable[str]):
+        self.heads = np.zeros(1 << 16, bool)
+        for feature in features:
+            self.heads[self._bin(np.frombuffer(feature.rstrip().encode()[:4].ljust(4, b"\0"), np.uint8)[:, None])] = True
+
+    def _bin(self, head: np.ndarray) -> np.ndarray:
+        """Where the table has a word with these first four bytes."""
+        a, b, c, d = head.astype(np.uint32)
+        return (((a << 24) | (b << 16) | (c << 8) | d) * np.uint32(0x9E3779B1)) >> np.uint32(16)
+
+    def chunks(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The numbers of the chunks, given by their bytes, that need a look."""
+        n = len(data)
+        low = np.concatenate((self._FOLD[data], np.zeros(6, np.uint8)))
+        latin = low[:n] == 0xC3
+        after = low[1 : n + 1]
+        hit = self._FOREIGN[data] | (latin & ((after == 0x97) | (after == 0xB7)))
+        after[latin & (after >= 0x80) & (after <= 0x9E)] += 0x20
+        known = self._ALNUM[low]
+        hit |= self._STAND_IN[data] & known[1 : n + 1]
+        hit |= known[:n] & (low[:n] == after) & (after == low[2 : n + 2])
+        pair = low[:-2] == low[2:]
+        hit |= latin & pair[:n] & pair[1 : n + 1] & pair[2 : n + 2] & pair[3 : n + 3]
+
+        letter = self._LETTER[data]
+        first = letter.copy()
+        first[1:] &= ~letter[:-1]
+        first[starts] = letter[starts]
+        at = np.flatnonzero(first)
+        end = ends[np.searchsorted(starts, at, "right") - 1]
+        head, inside = np.zeros((4, len(at)), np.uint8), np.ones(len(at), bool)
+        for k in range(4):
+            inside &= (at + k < end) & self._LETTER[low[at + k]]
+            head[k] = np.where(inside, low[at + k], 0)
+        hit[at[self.heads[self._bin(head)]]] = True
+
+        hits, marks = (np.concatenate(([0], np.cumsum(x))) for x in (hit, ~known[:n] & known[1 : n + 1]))
+        return np.flatnonzero((hits[ends] > hits[starts]) | (marks[ends] - marks[starts] > 1))
+
+
 def count_letters(docs: DataFrame, text_column: str = "text") -> np.ndarray:
     """How often each triple of letters occurs in all texts together; at most 28 ** 3 numbers."""
 
@@ -134,6 +190,36 @@ def _letter_runs(single) -> Iterator[tuple[int, int]]:
     return ((a, b) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True) if b - a >= 3)
 
 
+class _Among:
+    """Finds which of the given features a list of words has; a word's first four letters rule out most words."""
+
+    def __init__(self, features: Iterable[str]):
+        self.features = set(features)
+        self.heads = {f[:4].rstrip() for f in self.features}
+
+    def __call__(self, words: list[str]) -> set[str]:
+        near = [word_features(w) for w in words if w[:4] in self.heads]
+        return set().union(*near) & self.features
+
+
+def _feature_counts(sample: DataFrame, name: str, among: Broadcast | None = None) -> DataFrame:
+    """``(feature, name)``: how many rows of ``sample`` have each feature, or each of those ``among`` has.
+
+    A sample has few toxic texts. Counting their features first spares the tasks from holding all
+    features of the many clean ones.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: Counter = Counter()
+            for own in batch.column(0).to_pylist():
+                found.update(among.value(own) if among else set().union(*map(word_features, own)))
+            yield pa.record_batch([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["feature", "n"])
+
+    counted = sample.select("words").mapInArrow(count, "feature string, n long")
+    return counted.groupBy("feature").agg(F.sum("n").alias(name))
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -166,31 +252,25 @@ def fit_toxicity(
     sample.mapInArrow(words, "toxic int, words array<string>").write.parquet(path)
     sample = spark.read.parquet(path)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, Counter] = {0: Counter(), 1: Counter()}
-        for batch in batches:
-            for toxic, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                found[int(toxic > 0)].update(set().union(*map(word_features, own)))
-        rows = [(f, found[0][f], found[1][f]) for f in found[0].keys() | found[1].keys()]
-        yield pa.RecordBatch.from_pandas(
-            pd.DataFrame(rows, columns=["feature", "clean", "toxic"]).astype({"clean": "int64", "toxic": "int64"})
-        )
-
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy((F.col("toxic") > 0).cast("int").alias("toxic")).count().collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
     if not clean or not toxic:
         return ToxicityModel(letters.value, {}, np.zeros(0), 4.0 if toxic else -4.0)
     rate = (F.col("toxic") / toxic) / ((F.col("clean") + 1) / clean)
-    told = sample.mapInArrow(count, "feature string, clean long, toxic long").groupBy("feature")
-    told = told.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    best = told.where((F.col("toxic") >= 3) & (rate >= 4)).orderBy(F.desc(F.col("toxic") * F.log(rate)), "feature")
+    seen = _feature_counts(sample.where("toxic > 0"), "toxic").where("toxic >= 3")
+    path = run_folder(spark, "toxicity")
+    seen.write.parquet(path)
+    seen = spark.read.parquet(path)
+    candidates = spark.sparkContext.broadcast(_Among(r["feature"] for r in seen.select("feature").collect()))
+    told = seen.join(_feature_counts(sample.where("toxic <= 0"), "clean", candidates), "feature", "left").fillna(0, "clean")
+    best = told.where(rate >= 4).orderBy(F.desc(F.col("toxic") * F.log(rate)), "feature")
     index = {r["feature"]: i for i, r in enumerate(best.limit(features).collect())}
 
+    chosen_features = _Among(index)
+
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [
-                sorted({index[f] for w in own for f in word_features(w) if f in index}) for own in batch.column(1).to_pylist()
-            ]
+            found = [sorted(index[f] for f in chosen_features(own)) for own in batch.column(1).to_pylist()]
             yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["toxic", "features"])
 
     rows = sample.mapInArrow(present, "toxic int, features array<int>").groupBy("toxic", "features").count().toPandas()
@@ -218,10 +298,11 @@ def logistic_regression(x: np.ndarray, y: np.ndarray, n: np.ndarray, penalty: fl
 
 
 class _Scorer:
-    """Features of the distinct chunks a worker has met; few chunks have any."""
+    """Features of the distinct suspicious chunks a worker has met."""
 
     def __init__(self, model: ToxicityModel):
         self.model, self.known = model, DistinctWords(self._learn, self._forget)
+        self.suspects = _Suspects(model.features)
         self._forget()
 
     def _forget(self) -> None:
@@ -241,13 +322,14 @@ class _Scorer:
         out = np.full(len(texts), self.model.base)
         for first, _, data, offsets in text_blocks(texts):
             starts, ends = word_spans(data, offsets, SPACED)
-            numbers = self.known.numbers(data, starts, ends)
             bounds = np.searchsorted(starts, offsets)
+            at = self.suspects.chunks(data, starts, ends)
+            numbers = self.known.numbers(data, starts[at], ends[at])
             telling = np.zeros(self.used, bool)
             telling[list(self.found)] = True
-            at = np.flatnonzero(telling[numbers])
+            at, numbers = at[telling[numbers]], numbers[telling[numbers]]
             own: dict[int, set[int]] = {}
-            for text, number in zip((np.searchsorted(bounds, at, "right") - 1).tolist(), numbers[at].tolist(), strict=True):
+            for text, number in zip((np.searchsorted(bounds, at, "right") - 1).tolist(), numbers.tolist(), strict=True):
                 own.setdefault(text, set()).update(self.found[number])
             single = (ends - starts == 1) & (_SYMBOL_OF_BYTE[data[starts]] > 0)
             if single.any():
