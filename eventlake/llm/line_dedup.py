@@ -6,6 +6,10 @@ the smallest in the neighbourhood, so that two documents with a long passage in
 always share such a line. Each shared line leads to the earliest document that has it,
 and both texts are aligned: lines that occur once in either anchor the alignment
 (patience diff), and equal words around them complete the blocks.
+
+The earliest document with a line may lack part of the passage around it that later
+documents share. Where a line has further holders, the windows of words around it that
+no block explains are therefore compared among all its holders by their hashes.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from pyspark.sql import types as T
 
 from eventlake.llm.decontamination import merged
 from eventlake.llm.shared_rows import split_by_ids
-from eventlake.llm.words import SPACED, Words, word_blocks
+from eventlake.llm.words import SPACED, Words, mixed, word_blocks
 from eventlake.session import run_folder
 from eventlake.sources.tables import read_table
 
@@ -30,6 +34,7 @@ LINE_WORDS = 26
 NEIGHBOURS = 24
 #: Only blocks of at least this many words are deleted; two texts that share one always share a line.
 LEAST_WORDS = 50
+_NONE = np.zeros(0, np.int64)
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -67,7 +72,7 @@ def texts_and_lines(texts: pa.Array) -> Iterator[tuple[np.ndarray, dict[int, lis
 
 
 def common_blocks(own: tuple, other: tuple, least_words: int) -> list[list[int]]:
-    """``[first, end)`` word positions in the first text of the blocks that it shares with the other one."""
+    """``[first, end)`` word positions in the first text of the blocks that it shares with the other one; they may overlap."""
     (a, lines_a), (b, lines_b) = own, other
     places = (lines_a, lines_b)
     shared = places[0].keys() & places[1].keys()
@@ -75,13 +80,46 @@ def common_blocks(own: tuple, other: tuple, least_words: int) -> list[list[int]]
     pairs = sorted((places[0][h][0], places[1][h][0]) for h in once)
     # in order as far as possible, then passages that stand elsewhere, then lines that occur more than once
     repeated = sorted((at, places[1][h][0]) for h in shared - set(once) for at in places[0][h])
-    covered, blocks = np.zeros(len(a), bool), []
-    for x, y in [*_longest_rise(pairs), *pairs, *repeated]:
-        if not covered[x]:
+    ways, blocks = np.full(len(a), len(b)), []  # how far on in the other text each covered word was found
+    anchors = [*_longest_rise(pairs), *pairs]
+    for i, (x, y) in enumerate([*anchors, *repeated]):
+        if ways[x] == len(b) or i < len(anchors) and ways[x] != y - x:
             block = [x - _equal(a[:x][::-1], b[:y][::-1]), x + _equal(a[x:], b[y:])]
-            covered[block[0] : block[1]] = True
+            ways[block[0] : block[1]] = y - x
             blocks.append(block)
-    return merged([block for block in blocks if block[1] - block[0] >= least_words])
+    return [block for block in blocks if block[1] - block[0] >= least_words]
+
+
+def _windows_at(places: list[int], n_words: int, least_words: int) -> np.ndarray:
+    """For each window of a text, by its first word, whether one of ``places`` is among its first neighbours."""
+    edges, at = np.zeros(n_words + 1, np.int64), np.array(places, np.int64)
+    np.add.at(edges, np.maximum(at - NEIGHBOURS + 1, 0), 1)
+    np.add.at(edges, at + 1, -1)
+    return np.cumsum(edges)[: max(0, n_words - least_words + 1)] > 0
+
+
+def open_windows(own: tuple, other: tuple, blocks: list[list[int]], least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words of the windows around shared lines that are in none of ``blocks``, and of those in the other text.
+
+    Two texts with a window in common share a line that starts among its first ``NEIGHBOURS`` words.
+    """
+    (a, lines_a), (b, lines_b) = own, other
+    shared = lines_a.keys() & lines_b.keys()
+    left = _windows_at([x for h in shared for x in lines_a[h]], len(a), least_words)
+    for first, end in blocks:
+        left[first : end - least_words + 1] = False
+    before = np.concatenate(([0], np.cumsum(left)))
+    last = len(left)
+    lines = [h for h in shared if any(before[min(x + 1, last)] > before[min(max(x - NEIGHBOURS + 1, 0), last)] for x in lines_a[h])]
+    return np.flatnonzero(left), np.flatnonzero(_windows_at([y for h in lines for y in lines_b[h]], len(b), least_words))
+
+
+def window_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """One hash per window of ``size`` words."""
+    total = np.zeros(len(starts), np.uint64)
+    for k in range(size):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + words[starts + k]
+    return mixed(total).view(np.int64)
 
 
 def _equal(a: np.ndarray, b: np.ndarray) -> int:
@@ -148,38 +186,52 @@ def drop_repeated_passages(
     found = versioned.mapInArrow(
         lines, T.StructType([id_field, T.StructField("line", T.LongType()), T.StructField("whole", T.BooleanType())])
     )
-    first = found.groupBy("line", "whole").agg(F.min("id").alias("source"), F.max("id").alias("last")).where("source <> last")
+    first = found.groupBy("line", "whole").agg(F.min("id").alias("source"), F.max("id").alias("last"), (F.count("*") > 2).alias("further"))
+    first = first.where("source <> last")
     path = run_folder(spark, "line_dedup")
     met = found.join(first, ["line", "whole"]).where("id <> source")
-    met.select("id", "source", F.when(F.col("whole"), F.col("line")).alias("version")).distinct().write.parquet(f"{path}/pairs")
+    met = met.groupBy("id", "source", F.when(F.col("whole"), F.col("line")).alias("version")).agg(F.max("further").alias("further"))
+    met.write.parquet(f"{path}/pairs")
     met = spark.read.parquet(f"{path}/pairs")
     copies = met.where("version is not null").select("id", "version")  # equal texts need no alignment
-    pairs = met.where("version is null").select("id", "source").join(copies, "id", "left_anti")
+    pairs = met.where("version is null").select("id", "source", "further").join(copies, "id", "left_anti")
 
     later, earlier = (split_by_ids(texts, pairs.select(side), "id")[0] for side in ("id", "source"))
     sources = earlier.select(F.col("id").alias("source"), F.col("text").alias("source_text"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: tuple = (None, set())  # windows of the latest source: its pairs mostly follow one another
         for batch in batches:
-            sides = zip(texts_and_lines(batch.column(1)), texts_and_lines(batch.column(2)), strict=True)
-            blocks = [common_blocks(own, other, least_words) for own, other in sides]
-            keep = pa.array([i for i, found in enumerate(blocks) if found], pa.int64())
-            yield pa.record_batch(
+            rows: list[tuple] = []
+            sides = zip(texts_and_lines(batch.column("text")), texts_and_lines(batch.column("source_text")), strict=True)
+            about = zip(*[batch.column(c).to_pylist() for c in ("source", "further")], strict=True)
+            for (own, other), (source, further) in zip(sides, about, strict=True):
+                blocks = common_blocks(own, other, least_words)
+                starts, others = open_windows(own, other, blocks, least_words) if further else (_NONE, _NONE)
+                if source != sent[0]:
+                    sent = (source, set())
+                held = set(window_hashes(other[0], others, least_words).tolist()) - sent[1]
+                sent[1].update(held)
+                rows.append((merged(blocks), starts, window_hashes(own[0], starts, least_words), list(held)))
+            columns = list(zip(*rows, strict=True)) or [[]] * 4
+            longs = pa.list_(pa.int64())
+            yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0).take(keep),
-                    batch.column(3).take(keep),
-                    pa.array([found for found in blocks if found], pa.list_(pa.list_(pa.int64()))),
+                    *[batch.column(c) for c in ("id", "version", "source")],
+                    *[pa.array(c, k) for c, k in zip(columns, [pa.list_(longs), longs, longs, longs], strict=True)],
                 ],
-                ["id", "version", "blocks"],
+                ["id", "version", "source", "blocks", "starts", "windows", "source_windows"],
             )
 
-    blocks_type = T.ArrayType(T.ArrayType(T.LongType()))
-    aligned = (
-        later.join(pairs, "id")
-        .join(sources, "source")
-        .select("id", "text", "source_text", F.xxhash64("text").alias("version"))
-        .mapInArrow(align, T.StructType([id_field, T.StructField("version", T.LongType()), T.StructField("blocks", blocks_type)]))
-    )
+    longs, version = T.ArrayType(T.LongType()), T.StructField("version", T.LongType())
+    lists = [T.StructField(c, longs) for c in ("starts", "windows", "source_windows")]
+    schema = T.StructType([id_field, version, T.StructField("source", kind), T.StructField("blocks", T.ArrayType(longs)), *lists])
+    both = later.join(pairs, "id").join(sources, "source")
+    both = both.select("id", F.xxhash64("text").alias("version"), "source", "further", "text", "source_text")
+    both.mapInArrow(align, schema).write.parquet(f"{path}/aligned")
+    aligned = spark.read.parquet(f"{path}/aligned")
+    around = _repeated_windows(aligned, least_words)
+    aligned = aligned.where("size(blocks) > 0").select("id", "version", "blocks").union(around)
     all_words = F.array(F.array(F.lit(0).cast("long"), F.lit(1 << 40)))
     aligned = aligned.union(copies.select("id", "version", all_words))
     cuts = aligned.groupBy("id", "version").agg(F.flatten(F.collect_list("blocks")).alias("_blocks"))
@@ -202,6 +254,16 @@ def drop_repeated_passages(
     return touched.union(untouched.withColumn("removed_words", F.lit(0).cast("long")))
 
 
+def _repeated_windows(aligned: DataFrame, size: int) -> DataFrame:
+    """``(id, version, blocks)`` of the windows that an earlier document has too."""
+    own = aligned.select("id", "version", F.explode(F.arrays_zip("windows", "starts")).alias("at"))
+    own = own.select("id", "version", F.col("at.windows").alias("window"), F.col("at.starts").alias("start"))
+    held = own.select("window", "id").union(aligned.select(F.explode("source_windows"), "source"))
+    first = held.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last")
+    again = own.join(first, "window").where("id <> first")
+    return again.select("id", "version", F.array(F.array("start", F.col("start") + size)))
+
+
 def without_blocks(text: str | None, blocks: list[list[int]] | None) -> tuple[str | None, int]:
     """``text`` without the words in ``blocks``, each with the space that follows it, and their number."""
     if text is None or not blocks:
