@@ -8,8 +8,9 @@ and both texts are aligned: lines that occur once in either anchor the alignment
 (patience diff), and equal words around them complete the blocks.
 
 The earliest document with a line may lack part of the passage around it that later
-documents share. Where a line has further holders, the windows of words around it that
-no block explains are therefore compared among all its holders by their hashes.
+documents share, and a line may stand in several places of one text. Where a line has
+further holders or places, the windows of words around it that no block explains are
+therefore compared among all of them by their hashes.
 """
 
 from __future__ import annotations
@@ -34,7 +35,6 @@ LINE_WORDS = 26
 NEIGHBOURS = 24
 #: Only blocks of at least this many words are deleted; two texts that share one always share a line.
 LEAST_WORDS = 50
-_NONE = np.zeros(0, np.int64)
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -98,13 +98,16 @@ def _windows_at(places: list[int], n_words: int, least_words: int) -> np.ndarray
     return np.cumsum(edges)[: max(0, n_words - least_words + 1)] > 0
 
 
-def open_windows(own: tuple, other: tuple, blocks: list[list[int]], least_words: int) -> tuple[np.ndarray, np.ndarray]:
+def open_windows(
+    own: tuple, other: tuple, blocks: list[list[int]], least_words: int, further: bool
+) -> tuple[np.ndarray, np.ndarray]:
     """First words of the windows around shared lines that are in none of ``blocks``, and of those in the other text.
 
     Two texts with a window in common share a line that starts among its first ``NEIGHBOURS`` words.
+    Without ``further`` holders only lines that occur more than once in a text are open: they were aligned at one place.
     """
     (a, lines_a), (b, lines_b) = own, other
-    shared = lines_a.keys() & lines_b.keys()
+    shared = [h for h in lines_a.keys() & lines_b.keys() if further or len(lines_a[h]) > 1 or len(lines_b[h]) > 1]
     left = _windows_at([x for h in shared for x in lines_a[h]], len(a), least_words)
     for first, end in blocks:
         left[first : end - least_words + 1] = False
@@ -207,7 +210,7 @@ def drop_repeated_passages(
             about = zip(*[batch.column(c).to_pylist() for c in ("source", "further")], strict=True)
             for (own, other), (source, further) in zip(sides, about, strict=True):
                 blocks = common_blocks(own, other, least_words)
-                starts, others = open_windows(own, other, blocks, least_words) if further else (_NONE, _NONE)
+                starts, others = open_windows(own, other, blocks, least_words, further)
                 if source != sent[0]:
                     sent = (source, set())
                 held = set(window_hashes(other[0], others, least_words).tolist()) - sent[1]
