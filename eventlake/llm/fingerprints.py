@@ -25,6 +25,8 @@ PERMUTATIONS = 128
 SHINGLE_WORDS = 5
 #: Places per band: texts with a likeness of 0.8 share one of the 25 bands with a chance of 0.99995.
 BAND_PLACES = 5
+#: Texts of one band that are compared at once are at most about two blocks of this size.
+BLOCK = 400
 
 _rng = np.random.default_rng(1997)
 #: Odd factors make ``factor * x + shift`` a permutation of the 32-bit numbers.
@@ -73,35 +75,46 @@ def near_duplicate_pairs(
     """``(first, second, likeness)``: texts whose shingles have a Jaccard likeness of ``least`` or more.
 
     Equal texts stand for each other: only the smallest id of each text takes part.
-    Within a band, each text is compared with the smallest id there, not with every
-    other, so a large group of copies gives one pair per member and band at most.
-    Texts without words are never paired.
+    All texts that share a band are compared with each other, block by block, so a large
+    group of edited copies gives all its pairs; ``jaccard_join.join_near_duplicates``
+    gives the groups without listing them. Texts without words are never paired.
     """
     texts = docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text")).dropna()
     texts = texts.groupBy("text").agg(F.min("id").alias("id"))
     marked = fingerprint(texts, "id").where(F.col("fingerprint") != "ffff" * PERMUTATIONS)
-    width = 4 * BAND_PLACES
-    cut = [
-        F.struct(F.lit(i).alias("no"), F.substring("fingerprint", 1 + i * width, width).alias("places"))
-        for i in range(PERMUTATIONS // BAND_PLACES)
-    ]
-    bands = marked.select("id", F.explode(F.array(*cut)).alias("band"))
-    hubs = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last")
-    pairs = bands.join(hubs, "band").where("id <> first").select("first", F.col("id").alias("second")).distinct()
-    left, right = (texts.select(F.col("id").alias(side), F.col("text").alias(f"{side}_text")) for side in ("first", "second"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            likeness = np.zeros(batch.num_rows)
-            own = [_shingle_sets(batch.column(c)) for c in ("first_text", "second_text")]
-            for i, (a, b) in enumerate(zip(*own, strict=True)):
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                likeness[i] = common / (len(a) + len(b) - common)
-            yield pa.record_batch([batch.column("first"), batch.column("second"), pa.array(likeness)], ["first", "second", "likeness"])
-
+    width, count = 4 * BAND_PLACES, PERMUTATIONS // BAND_PLACES
+    cut = [F.struct(F.lit(i).alias("no"), F.substring("fingerprint", 1 + i * width, width).alias("places")) for i in range(count)]
+    bands = marked.select("id", F.substring("fingerprint", 1, count * width).alias("marks"), F.explode(F.array(*cut)).alias("band"))
+    sizes = bands.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"), F.count("*").alias("n"))
+    met = bands.join(sizes.where("n > 1"), "band").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    dealt = met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    dealt = dealt.select("id", "marks", "band.*", "part", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"))
     kind = docs.schema[id_column].dataType
     schema = T.StructType([T.StructField("first", kind), T.StructField("second", kind), T.StructField("likeness", T.DoubleType())])
-    return pairs.join(left, "first").join(right, "second").mapInArrow(compare, schema).where(F.col("likeness") >= least)
+
+    def compare(table: pa.Table) -> pa.Table:
+        no, x, y = (table.column(c)[0].as_py() for c in ("no", "x", "y"))
+        ids, part = table.column("id").to_pylist(), table.column("part").to_numpy()
+        marks = np.array(table.column("marks").to_pylist(), f"S{count * width}").view(f"S{width}").reshape(-1, count)[:, :no]
+        sets = list(_shingle_sets(table.column("text")))
+        starts = np.cumsum([0, *map(len, sets)])
+        values, member = np.unique(np.concatenate(sets), return_inverse=True)
+        found, own = [], np.zeros(len(values), np.int64)
+        for i in range(len(ids) - 1):
+            # a pair is compared in the first band that it shares, and in the block of both its parts
+            new = ~(marks[i + 1 :] == marks[i]).any(axis=1) & ((part[i + 1 :] != part[i]) | (x == y))
+            if new.any():
+                own[member[starts[i] : starts[i + 1]]] = 1
+                common = np.add.reduceat(own[member[starts[i + 1] :]], starts[i + 1 : -1] - starts[i + 1])
+                own[member[starts[i] : starts[i + 1]]] = 0
+                likeness = common / (len(sets[i]) + np.diff(starts[i + 1 :]) - common)
+                near = np.flatnonzero(new & (likeness >= least))
+                found += [(*sorted((ids[i], ids[i + 1 + j])), float(likeness[j])) for j in near.tolist()]
+        columns = list(zip(*found, strict=True)) or [[]] * 3
+        types = [table.schema.field("id").type] * 2 + [pa.float64()]
+        return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["first", "second", "likeness"])
+
+    return dealt.join(texts, "id").groupBy("no", "places", "x", "y").applyInArrow(compare, schema)
 
 
 def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
