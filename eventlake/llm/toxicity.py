@@ -40,6 +40,8 @@ _SYMBOLS = 28  # boundary, a-z, any other letter
 _SYMBOL_OF_BYTE = np.array(
     [ord(chr(b).lower()) - 96 if b < 128 and chr(b).isalpha() else 27 if b >= 128 else 0 for b in range(256)]
 )
+#: Length of a character by its first byte.
+_CHARACTER_BYTES = np.array([1 if b < 0xC0 else 2 if b < 0xE0 else 3 if b < 0xF0 else 4 for b in range(256)])
 _WORD = re.compile(r"[^\W\d_]+")
 _TRAILING = re.compile(r"([^\w\s])\1\1+$|[^\w\s@$!|+(€£]+$")
 _TRIPLE = re.compile(r"(\w)\1\1")
@@ -53,8 +55,11 @@ class LetterModel:
         counts = counts.reshape(_SYMBOLS, _SYMBOLS, _SYMBOLS) + 0.1
         self.cost = (-np.log(counts / counts.sum(axis=2, keepdims=True))).tolist()
 
-    def restore(self, written: str) -> str:
-        """The likeliest word behind ``written``: Viterbi over the readings of each character."""
+    def restore(self, written: str, several: bool = False) -> str:
+        """The likeliest word behind ``written``: Viterbi over the readings of each character.
+
+        With ``several`` it may be more words than one; these are separated by spaces.
+        """
         states = {(0, 0): (0.0, "", "")}  # last two letters: cost, word so far, last character as written
         written = written.lower()
         for i, char in enumerate(written):
@@ -63,6 +68,9 @@ class LetterModel:
             following: dict = {}
             for (a, b), (cost, word, last) in states.items():
                 options = [(cost + extra + self.cost[a][b][code := _code(c)], (b, code), word + c) for c, extra in readings]
+                if several and word:
+                    ended = cost + self.cost[a][b][0]
+                    options += [(ended + extra + self.cost[0][0][code := _code(c)], (0, code), f"{word} {c}") for c, extra in readings]
                 if repeated and char == last and word:
                     options.append((cost + REPEATED, (a, b), word))
                 elif not char.isalpha():
@@ -81,6 +89,20 @@ class LetterModel:
         bare = _TRAILING.sub("", chunk)
         return _WORD.findall(chunk) + ([self.restore(bare)] if _DISGUISED.search(bare) else [])
 
+    def spaced_words(self, chunks: list[str]) -> set[str]:
+        """Words behind the runs of single characters among ``chunks``, such as ``a n 1 d 1 0 t``.
+
+        A run is read as one word, as several, and without an article or pronoun in front.
+        """
+        words: set[str] = set()
+        for first, end in _runs([len(c) == 1 and (c.isalpha() or c in DISGUISES) for c in chunks]):
+            run = "".join(chunks[first:end]).lower()
+            if any(map(str.isalpha, run)):
+                words.update((self.restore(run), *self.restore(run, several=True).split()))
+                if {run[0], *DISGUISES.get(run[0], "")} & {"a", "i"}:
+                    words.add(self.restore(run[1:]))
+        return words
+
 
 def _code(letter: str) -> int:
     return ord(letter) - 96 if "a" <= letter <= "z" else 27
@@ -176,16 +198,13 @@ class ToxicityModel:
 
 
 def text_words(letters: LetterModel, text: str) -> set[str]:
-    """Distinct restored words of one text, with runs of single letters read as words too."""
+    """Distinct restored words of one text, with runs of single characters read as words too."""
     chunks = text.split()
-    words = {w for chunk in set(chunks) for w in letters.words(chunk)}
-    for first, end in _letter_runs([len(c) == 1 and c.isalpha() for c in chunks]):
-        words.add(letters.restore("".join(chunks[first:end])))
-    return words
+    return {w for chunk in set(chunks) for w in letters.words(chunk)} | letters.spaced_words(chunks)
 
 
-def _letter_runs(single) -> Iterator[tuple[int, int]]:
-    """Bounds of the runs of at least three single letters."""
+def _runs(single) -> Iterator[tuple[int, int]]:
+    """Bounds of the runs of at least three single characters."""
     edges = np.flatnonzero(np.diff(np.concatenate(([False], single, [False])).astype(np.int8)))
     return ((a, b) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True) if b - a >= 3)
 
@@ -309,7 +328,7 @@ class _Scorer:
         self.found: dict[int, set[int]] = {}
         self.used = 0
 
-    def _features(self, words: list[str]) -> set[int]:
+    def _features(self, words: Iterable[str]) -> set[int]:
         return {self.model.features[f] for w in words for f in word_features(w) if f in self.model.features}
 
     def _learn(self, texts: list[str]) -> None:
@@ -331,14 +350,14 @@ class _Scorer:
             own: dict[int, set[int]] = {}
             for text, number in zip((np.searchsorted(bounds, at, "right") - 1).tolist(), numbers.tolist(), strict=True):
                 own.setdefault(text, set()).update(self.found[number])
-            single = (ends - starts == 1) & (_SYMBOL_OF_BYTE[data[starts]] > 0)
+            single = ends - starts == _CHARACTER_BYTES[data[starts]]
             if single.any():
-                for a, b in _letter_runs(single):
+                for a, b in _runs(single):
                     for text in range(int(np.searchsorted(bounds, a, "right")) - 1, int(np.searchsorted(bounds, b - 1, "right"))):
                         run = range(max(a, bounds[text]), min(b, bounds[text + 1]))
                         if len(run) >= 3:
-                            word = self.model.letters.restore(data[starts[run]].tobytes().decode())
-                            own.setdefault(text, set()).update(self._features([word]))
+                            chunks = data[starts[run[0]] : ends[run[-1]]].tobytes().decode().split()
+                            own.setdefault(text, set()).update(self._features(self.model.letters.spaced_words(chunks)))
             for text, features in own.items():
                 out[first + text] += self.model.weights[sorted(features)].sum()
         return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
