@@ -28,6 +28,8 @@ LEFT_OUT = frozenset(
     "head title script style noscript template nav footer aside form button select textarea option iframe object svg canvas"
     " audio video map dialog menu math".split()
 )
+#: Elements that leave an open head open.
+_IN_HEAD = frozenset("html head base basefont bgsound link meta title style script noscript noframes template".split())
 BLOCKS = frozenset(
     "address article blockquote body br caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6"
     " header hr html legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -65,7 +67,19 @@ class _Lines(HTMLParser):
             self.lines.append((text, self.tags, *self._state()[1:]))
         self.text, self.tags = [], 0
 
+    def _end_head(self, inner: bool = False) -> None:
+        """Close a head whose end tag is missing, with ``inner`` also if elements in it are open."""
+        for i in range(0 if inner else max(0, len(self.open) - 1), len(self.open)):
+            if self.open[i][0] == "template":
+                return
+            if self.open[i][0] == "head":
+                self.end_line()
+                del self.open[i:]
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self._end_head(inner=tag == "body")
         if tag in BLOCKS or tag in LEFT_OUT:
             self.end_line()
         self.tags += 1
@@ -109,6 +123,8 @@ class _Lines(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self._state()[0]:
             self.text.append(data)
 
