@@ -27,7 +27,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 #: Where a password stands: after the name of a credential, or in front of the host of an address.
 CREDENTIAL = re.compile(
-    r"""(?:passw(?:or)?d|passphrase|pwd|secret|credentials?)["']?[ \t]*(?:[:=]|\bis\b)[ \t]*["']?([^\s"'<>,;]+)"""
+    r"""(?:passw(?:or)?d|passphrase|pwd|token|credentials?|secret(?:[_-]?access)?(?:[_-]?key)?|(?:api|access|private|auth)[_-]?key)"""
+    r"""["']?[ \t]*(?:[:=]|\bis\b)[ \t]*["']?([^\s"'<>,;]+)"""
     r"""|://[^\s:/@]+:([^\s/@]+)@""",
     re.IGNORECASE | re.ASCII,
 )
