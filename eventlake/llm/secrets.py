@@ -58,10 +58,15 @@ def guess_cost(value: str) -> float:
     """Guesses needed for ``value``, as a power of ten, when it is split in the cheapest way.
 
     Takes time in proportion to the value's length: words and dates are short, and
-    repeats and keyboard walks are followed once from each place.
+    repeats are measured in advance, and keyboard walks are followed 64 characters far.
     """
     low = value.lower()
     cost = [0.0] + [math.inf] * len(low)
+    same = {size: [0] * (len(low) + 1) for size in (1, 2, 3)}  # characters from here on that come again ``size`` later
+    for size, run in same.items():
+        for i in range(len(low) - size - 1, -1, -1):
+            if low[i] == low[i + size]:
+                run[i] = run[i + 1] + 1
     for i in range(len(low)):
         here = cost[i] + (0.3 if i else 0.0)  # each further part has to be put in its place
         kind = 10 if low[i].isdigit() else 26 if value[i].islower() else 52 if value[i].isupper() else 95
@@ -71,13 +76,10 @@ def guess_cost(value: str) -> float:
                 cost[end] = min(cost[end], here + rank + 0.3 * (value[i:end] != low[i:end]))
         if found := _DATE.match(low, i):
             cost[found.end()] = min(cost[found.end()], here + (2.0 if found.end() - i <= 4 else 4.0))
-        if not i or low[i - 1 : i + 1] != low[i : i + 2]:
-            for size in (1, 2, 3):
-                end = i + size
-                while end - i < 64 and low[end : end + size] == low[i : i + size] and low[end:]:
-                    end += size
-                if end - i >= 3 * max(1, size - 1) and end - i > size:
-                    cost[end] = min(cost[end], here + 1.4 * size + math.log10((end - i) / size))
+        for size, run in same.items():
+            end = i + size + run[i] // size * size
+            if end - i >= 3 * max(1, size - 1) and end - i > size:
+                cost[end] = min(cost[end], here + 1.4 * size + math.log10((end - i) / size))
         end = i + 1
         while end < len(low) and end - i < 64 and (low[end - 1], low[end]) in _NEXT_KEYS:
             end += 1
