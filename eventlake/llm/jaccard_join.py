@@ -178,7 +178,7 @@ def _link_in_blocks(texts: DataFrame, classes: DataFrame, words: int, percent: i
     other = F.explode(F.sequence(F.lit(0), parts - 1))
     dealt = crowded.select("set", "id", "home.homes", own.alias("part"), other.alias("other"))
     dealt = dealt.select("set", "homes", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"))
-    sets = _with_text(texts, classes.where(F.size("homes") > 0).select("set", "id"), words).select("set", "text")
+    sets = _with_text(texts, classes.where(F.size("homes") > 0).select("set", "id"), words)
     dealt = dealt.join(sets, "set")
 
     def link(table: pa.Table) -> pa.Table:
@@ -223,7 +223,7 @@ def _spanning_links(names: list[bytes], sets: list[np.ndarray], percent: int) ->
 
 
 def _with_text(texts: DataFrame, classes: DataFrame, words: int) -> DataFrame:
-    """``classes`` with the text of the document ``id`` that stands for each."""
+    """``(set, text)`` of ``classes``: the text of the document ``id`` that stands for each, or of a row without id."""
     near = split_by_ids(texts, classes.select("id"), "id")[0]
     joined = near.join(classes, "id")
     names = joined.columns
@@ -233,7 +233,15 @@ def _with_text(texts: DataFrame, classes: DataFrame, words: int) -> DataFrame:
             found = [name for _, name in shingle_sets(batch.column("text"), words)]
             yield batch.filter(pa.array([a == b for a, b in zip(found, batch.column("set").to_pylist(), strict=True)], pa.bool_()))
 
-    return joined.select(names).mapInArrow(own, joined.schema).dropDuplicates(["set"])
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [name for _, name in shingle_sets(batch.column(0), words)]
+            yield pa.record_batch([pa.array(found, pa.binary()), batch.column(0)], ["set", "text"])
+
+    unnamed = texts.where("id is null").select("text").mapInArrow(named, "set binary, text string")
+    unnamed = unnamed.join(classes.where("id is null").select("set"), "set").select("set", "text")
+    known = joined.select(names).mapInArrow(own, joined.schema).select("set", "text")
+    return known.union(unnamed).dropDuplicates(["set"])
 
 
 def _shared_shingles(rows: DataFrame) -> DataFrame:
@@ -290,7 +298,7 @@ def _candidates(classes: DataFrame, shared: DataFrame, known: DataFrame, percent
 def _compare(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose sets are alike enough, compared in full."""
     ends = pairs.select(F.col("a").alias("set"), F.col("id_a").alias("id")).union(pairs.select("b", "id_b")).distinct()
-    sets = _with_text(texts, ends, words).select("set", "text")
+    sets = _with_text(texts, ends, words)
     both = pairs.join(sets.select(F.col("set").alias("a"), F.col("text").alias("text_a")), "a")
     both = both.join(sets.select(F.col("set").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
 
