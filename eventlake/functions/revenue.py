@@ -11,15 +11,24 @@ from eventlake.functions.text import strip_unicode
 PLAIN_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
+# Exact amounts below 10 ** 34; their sums have two digits more.
+REVENUE_TYPE = "decimal(36,2)"
+
+
 def strict_revenue(revenue_text: Column) -> Column:
-    """Revenue of the SQL-style loads as ``decimal(28,2)``.
+    """Revenue of the SQL-style loads as an exact amount (``REVENUE_TYPE``).
 
     Commas become dots, an empty text is NULL, and the cast rounds half away from
     zero to two places. Text that is not a number also yields NULL instead of
     failing the whole job.
     """
     dotted = F.translate(revenue_text, ",", ".")
-    return F.nullif(dotted, F.lit("")).try_cast("decimal(28,2)")
+    return F.nullif(dotted, F.lit("")).try_cast(REVENUE_TYPE)
+
+
+def lenient_amount_text(revenue_text: Column) -> Column:
+    """The amount as the vendor wrote it, with a decimal point; ``0`` for unreadable text."""
+    return F.when(lenient_revenue_is_number(revenue_text), _lenient_text(revenue_text)).otherwise(F.lit("0"))
 
 
 def _lenient_text(revenue_text: Column) -> Column:

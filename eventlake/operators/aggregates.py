@@ -13,20 +13,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.revenue import strict_revenue
+from eventlake.functions.revenue import REVENUE_TYPE, strict_revenue
 from eventlake.functions.time import utc_day
 from eventlake.schemas import CAMPAIGN_DAY_KEYS
 
 
 def with_strict_revenue(events: DataFrame, name: str = "revenue") -> DataFrame:
-    """Add the parsed ``decimal(28,2)`` revenue of strict events."""
+    """Add the parsed, exact revenue of strict events."""
     return events.withColumn(name, strict_revenue(F.col("revenue_usd")))
 
 
 def revenue_sum(revenue: Column | None = None) -> Column:
     """Exact sum of ``revenue`` (default: the ``revenue`` column), NULL counted as 0."""
     value = F.col("revenue") if revenue is None else revenue
-    return F.sum(F.coalesce(value, F.lit(0).cast("decimal(28,2)")))
+    return F.sum(F.coalesce(value, F.lit(0).cast(REVENUE_TYPE)))
 
 
 def daily_app_revenue(events: DataFrame) -> DataFrame:

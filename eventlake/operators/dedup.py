@@ -18,26 +18,31 @@ from pyspark.sql import functions as F
 from eventlake.functions.keys import payload_key
 from eventlake.functions.revenue import strict_revenue
 from eventlake.functions.text import is_test_strict
+from eventlake.operators.numbering import number_rows
 from eventlake.schemas import DELIVERY_COLUMNS, PAYLOAD_COLUMNS
 
 _RANK = "_delivery_rank"
 
 
 def strict_order(df: DataFrame, tie_columns: Sequence[str] = PAYLOAD_COLUMNS) -> list[Column]:
-    """Ranking of the SQL-style dedup: arrival desc (NULL first), amount desc (NULL last), payload."""
+    """Ranking of the SQL-style dedup: arrival desc (NULL first), amount desc (NULL last), payload.
+
+    The payload text writes NULL and empty fields alike, and its separator may also stand
+    inside a field. Deliveries with equal text are therefore told apart by their number of
+    NULLs, then column by column, so that only identical ones still tie.
+    """
     return [
         F.col("ingested_at").desc_nulls_first(),
         strict_revenue(F.col("revenue_usd")).desc_nulls_last(),
         payload_key(df, tie_columns).asc(),
-        null_pattern(tie_columns).asc(),
+        null_count(tie_columns).asc(),
+        *[F.col(c).asc_nulls_last() for c in tie_columns],
     ]
 
 
-def null_pattern(columns: Sequence[str]) -> Column:
-    """One digit per column, 1 where NULL: the payload key writes NULL and empty text
-    alike, so this last tie-break prefers the delivery with fewer NULLs and keeps the
-    winner deterministic."""
-    return F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in columns])
+def null_count(columns: Sequence[str]) -> Column:
+    """How many of ``columns`` are NULL."""
+    return sum((F.col(c).isNull().cast("int") for c in columns), F.lit(0))
 
 
 def drop_test_strict(deliveries: DataFrame) -> DataFrame:
@@ -63,14 +68,14 @@ def dedup_latest_strict(
 
 
 def rank_deliveries_strict(
-    deliveries: DataFrame, tie_columns: Sequence[str] = PAYLOAD_COLUMNS
+    deliveries: DataFrame, scratch: str, tie_columns: Sequence[str] = PAYLOAD_COLUMNS
 ) -> DataFrame:
-    """Every non-test delivery with its 1-based rank in its event's dedup order and group size."""
+    """Every non-test delivery with its 1-based rank in its event's dedup order and group size.
+
+    All ranks are wanted here, so a window would sort a whole event in one task, and one
+    id (NULL, say) may hold most deliveries. The rows are numbered over range partitions
+    instead, which split such an id; ``scratch`` is a new folder for the sorted rows.
+    """
     kept = drop_test_strict(deliveries.select(*DELIVERY_COLUMNS))
-    by_event = Window.partitionBy("event_id")
-    ordered = by_event.orderBy(*strict_order(kept, tie_columns))
-    return kept.select(
-        "*",
-        F.row_number().over(ordered).alias("delivery_rank"),
-        F.count(F.lit(1)).over(by_event).alias("group_size"),
-    )
+    ranked = number_rows(kept, strict_order(kept, tie_columns), scratch, "_place", ["event_id"], "group_size")
+    return ranked.withColumn("delivery_rank", F.col("_place") + 1).drop("_place")

@@ -37,7 +37,10 @@ def exact_quantiles(
     """Per ``group``: ``n`` and, per probability ``p``, the linear-interpolated value at
     0-based rank ``(n - 1) * p`` of the ascending non-NULL ``value`` (a long)."""
     data = df.select(F.col(group).alias("_g"), F.col(value).cast("long").alias("_v")).where(F.col("_v").isNotNull())
-    sizes = data.groupBy("_g").agg(F.count(F.lit(1)).alias("_size"))
+    counts = data.groupBy(F.col("_g").alias("_bg"), F.shiftright("_v", LOW_BITS).alias("_b")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    sizes = counts.groupBy(F.col("_bg").alias("_g")).agg(F.sum("_n").alias("_size"))
     wanted = sizes.select(
         "_g",
         "_size",
@@ -57,13 +60,7 @@ def exact_quantiles(
         "_g", "_q", "_pos", F.explode(F.array_distinct(F.array(F.floor("_pos"), F.ceil("_pos")))).alias("_k")
     ).select("_g", "_q", "_pos", F.col("_k").cast("long").alias("_k"))
 
-    buckets = _cumulative(
-        data.groupBy(F.col("_g").alias("_bg"), F.shiftright("_v", LOW_BITS).alias("_b")).agg(
-            F.count(F.lit(1)).alias("_n")
-        ),
-        ["_bg"],
-        "_b",
-    )
+    buckets = _cumulative(counts, ["_bg"], "_b")
     hit = ranks.join(
         buckets,
         F.col("_g").eqNullSafe(F.col("_bg")) & (F.col("_before") <= F.col("_k")) & (F.col("_k") < F.col("_upto")),

@@ -74,26 +74,23 @@ def user_lifetime_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def install_cohort_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active users and revenue of install cohorts by days since install, per app.
 
-    The cohort day of each (app, user) comes from one aggregation; events are
-    joined back to it on (app, user). A hot user's events stay spread over
-    tasks because the cohort side has a single row per pair.
+    Events are first reduced to one row per app, user and day, so a user with very many
+    events has a row per day in the join with the cohorts.
     """
     e = _events(spark, tables_dir).where(
         F.col("user_id").isNotNull() & (F.col("user_id") != "") & F.col("app_id").isNotNull() & (F.col("app_id") != "")
     )
-    cohorts = (
-        e.where(F.col("event_name") == "install")
-        .groupBy("app_id", "user_id")
-        .agg(F.min("event_time").alias("_first_install"))
-        .select("app_id", "user_id", utc_day(F.col("_first_install")).alias("cohort_date"))
+    days = e.groupBy("app_id", "user_id", "event_date").agg(
+        agg.revenue_sum().alias("revenue"), F.count_if(F.col("event_name") == "install").alias("installs")
     )
+    cohorts = days.where("installs > 0").groupBy("app_id", "user_id").agg(F.min("event_date").alias("cohort_date"))
     sizes = cohorts.groupBy("app_id", "cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))
     activity = (
-        e.join(cohorts, ["app_id", "user_id"])
+        days.join(cohorts, ["app_id", "user_id"])
         .where(F.col("event_date") >= F.col("cohort_date"))
         .withColumn("day_n", F.datediff("event_date", "cohort_date").cast("int"))
         .groupBy("app_id", "cohort_date", "day_n")
-        .agg(F.count_distinct("user_id").alias("active_users"), agg.revenue_sum().cast("double").alias("revenue"))
+        .agg(F.count("*").alias("active_users"), F.sum("revenue").cast("double").alias("revenue"))
     )
     return activity.join(sizes, ["app_id", "cohort_date"]).select(
         "app_id", "cohort_date", "day_n", "cohort_size", "active_users", "revenue"

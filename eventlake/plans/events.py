@@ -48,7 +48,7 @@ def _sql_text(column: str) -> str:
     return f"coalesce(CAST({column} AS VARCHAR), '')"
 
 
-STRICT_REVENUE_SQL = "TRY_CAST(NULLIF(replace(revenue_usd, ',', '.'), '') AS DECIMAL(28,2))"
+STRICT_REVENUE_SQL = "TRY_CAST(NULLIF(replace(revenue_usd, ',', '.'), '') AS DECIMAL(36,2))"
 STRICT_TEST_FILTER_SQL = "is_test IS NOT NULL AND lower(trim(is_test)) NOT IN ('true', 't', '1', 'yes')"
 
 
@@ -59,12 +59,13 @@ def strict_events_sql(tie_columns=PAYLOAD_COLUMNS, source: str = "event_deliveri
     the highest amounts, among these the smallest payload.
     """
     key = ", ".join(_sql_text(c) for c in tie_columns)
-    nulls = ", ".join(f"{c} IS NULL" for c in tie_columns)
+    nulls = " + ".join(f"CAST({c} IS NULL AS INT)" for c in tie_columns)
+    fields = ", ".join(f"{{'missing': {c} IS NULL, 'text': {_sql_text(c)}}}" for c in tie_columns)
     return f"""WITH {name}_real AS (
     SELECT {", ".join(DELIVERY_COLUMNS)}, {STRICT_REVENUE_SQL} AS revenue,
            CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date,
            coalesce(ingested_at, TIMESTAMPTZ 'infinity') AS arrival,
-           {{'text': concat_ws(chr(31), {key}), 'nulls': [{nulls}]}} AS payload
+           {{'text': concat_ws(chr(31), {key}), 'nulls': {nulls}, 'fields': [{fields}]}} AS payload
     FROM {source} WHERE {STRICT_TEST_FILTER_SQL}
 ),
 {name}_newest AS (

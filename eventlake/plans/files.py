@@ -19,6 +19,8 @@ from eventlake.functions.revenue import lenient_revenue_is_number
 from eventlake.functions.text import normalize_country
 from eventlake.functions.time import utc_day
 from eventlake.operators import cleaning
+from eventlake.operators.dedup import keep_first
+from eventlake.operators.numbering import number_rows
 from eventlake.schemas import CLEAN_EVENT_SCHEMA
 from eventlake.session import ensure_utc, run_folder
 from eventlake.sources import delivery_csv
@@ -34,6 +36,76 @@ def delivery_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "delivery_lines")
 
 
+def clean_csv_files(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
+    """Clean every vendor CSV file below ``folder`` into one row per event.
+
+    ``source_file`` tells which file the kept delivery came from, the first by name if
+    several files hold it. Fails, naming the files, if any lacks a required column.
+    Rejected rows replace what lies at ``quarantine``.
+    """
+    ensure_utc(spark)
+    lines = delivery_csv.read_csv_folder(spark, folder, run_folder(spark, "clean_csv_files"))
+    classified = cleaning.classify_lines(lines)
+    cleaning.quarantine(classified).write.mode("overwrite").parquet(quarantine)
+    survivors = cleaning.typed_survivors(classified, also=["file_name"])
+    order = [*cleaning.lenient_order(survivors), F.col("file_name").asc()]
+    return keep_first(survivors, ["event_id"], order).withColumnRenamed("file_name", "source_file")
+
+
+def export_in_time_order(events: DataFrame, path: str, scratch: str) -> None:
+    """Write clean ``events`` to ``path`` by time and event id, with their ``row_no`` from 0.
+
+    Each file holds a range of row numbers of its own, sorted, so a reader opens only the
+    files of the range or time span it wants. ``scratch`` is a new folder for the sorted
+    rows, whose number has to be known before the first one can be given out.
+    """
+    numbered = number_rows(events, [F.col("event_time"), F.col("event_id")], scratch, "row_no")
+    numbered = numbered.select("row_no", *events.columns)
+    numbered.repartitionByRange("row_no").sortWithinPartitions("row_no").write.mode("overwrite").parquet(path)
+
+
+def sorted_event_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All clean events in time order with running row numbers, as exported."""
+    folder = run_folder(spark, "sorted_event_export")
+    export_in_time_order(clean_delivery_files(spark, tables_dir), f"{folder}/export", f"{folder}/sorted")
+    return spark.read.parquet(f"{folder}/export")
+
+
+def vendor_drop_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor and landing day, whether usable files arrived, after re-sent files replaced old ones."""
+    resent = read_table(spark, tables_dir, "resent_lines")
+    return drop_calendar(delivery_csv.with_resent_files(delivery_lines(spark, tables_dir), resent))
+
+
+def drop_calendar(lines: DataFrame) -> DataFrame:
+    """Files, data rows and usable rows per vendor and day, days without files included.
+
+    Vendor and day come from names like ``landing/2026-03-05/vendor_b/...``; other files do
+    not count. The days run from the first to the last landing day of any vendor. A file
+    that lacks a required column has no usable rows.
+    """
+    classified = cleaning.classify_lines(lines, check_columns=False)
+    rows = classified.groupBy("file_name").agg(
+        F.count("*").alias("data_rows"), F.count_if(F.col("row_class") == cleaning.CLASS_KEPT).alias("usable_rows")
+    )
+    parts = F.split("file_name", "/")
+    day = F.when(parts[1].rlike(r"\A\d{4}-\d{2}-\d{2}\z") & (F.size(parts) >= 4), parts[1].try_cast("date"))
+    landed = lines.select("file_name").distinct().join(rows, "file_name", "left").select(
+        F.get(parts, F.lit(2)).alias("vendor"), day.alias("landing_date"), "data_rows", "usable_rows"
+    )
+    landed = landed.where("landing_date is not null").groupBy("vendor", "landing_date").agg(
+        F.count("*").alias("files"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("data_rows", "usable_rows")]
+    )
+    first, last = landed.agg(F.min("landing_date"), F.max("landing_date")).first()
+    days = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))).alias("landing_date")
+    counts = ["files", "data_rows", "usable_rows"]
+    every = landed.select("vendor").distinct().select("vendor", days).join(landed, ["vendor", "landing_date"], "left")
+    status = F.when(F.col("files") == 0, "missing").when(F.col("data_rows") == 0, "empty")
+    return every.fillna(0, counts).withColumn(
+        "status", status.when(F.col("usable_rows") == 0, "unusable").otherwise("delivered")
+    )
+
+
 def read_delivery_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vendor CSV data line as all-string columns bound by header name.
 
@@ -154,14 +226,14 @@ def run_publish(
             F.col("event_date") >= F.lit(since)
         )
         clean_path = f"{output.rstrip('/')}/clean"
-        replace_partitions_since(
+        new = replace_partitions_since(
             spark, dated, clean_path, "event_date", since, PUBLISHED_SCHEMA, run_folder(spark, "publish")
         )
         quarantine_path = f"{output.rstrip('/')}/quarantine"
         cleaning.quarantine(classified).write.mode("overwrite").parquet(quarantine_path)
         counters = cleaning.run_counters(classified).first()
         published = spark.read.schema(PUBLISHED_SCHEMA).parquet(clean_path)
-        rows_out = dated.count()
+        rows_out = new.count()
     finally:
         classified.unpersist()
     summary = spark.createDataFrame(

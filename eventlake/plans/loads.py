@@ -9,6 +9,7 @@ lineage between successive loads.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from dataclasses import dataclass
 
@@ -16,15 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlake.functions.revenue import strict_revenue
 from eventlake.functions.time import utc_day
-from eventlake.operators import aggregates as agg
 from eventlake.operators import upsert
 from eventlake.operators.dedup import dedup_latest_strict, drop_test_strict
 from eventlake.plans.events import deliveries, strict_events, strict_events_sql
 from eventlake.schemas import DELIVERY_COLUMNS, STRICT_DELIVERY_SCHEMA
 from eventlake.session import ensure_utc, run_folder
 from eventlake.sources.tables import read_table
-from eventlake.sources.writers import partition_values
+from eventlake.sources.writers import (
+    NULL_PARTITION,
+    dealt_by,
+    hadoop_path,
+    is_complete,
+    overwrite_partitions,
+    partition_values,
+    replace_partitions_since,
+)
 
 
 def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,30 +74,14 @@ def apply_load(target: DataFrame, staging: DataFrame, arrivals: DataFrame | None
     return LoadResult(upsert.merged_target(merged), merged)
 
 
-def _one_load(spark: SparkSession, tables_dir: str) -> LoadResult:
+def one_load(spark: SparkSession, tables_dir: str) -> LoadResult:
     arrivals = winning_arrivals(deliveries(spark, tables_dir))
     return apply_load(strict_events(spark, tables_dir), staged(spark, tables_dir), arrivals)
 
 
 def incremental_upsert_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean table after applying all staged deliveries as one load."""
-    return _one_load(spark, tables_dir).target
-
-
-def write_target(target: DataFrame, path: str) -> None:
-    target.write.mode("errorifexists").parquet(path)
-
-
-def run_incremental_load(spark: SparkSession, target_path: str, staging: DataFrame, output_path: str) -> DataFrame:
-    """Apply ``staging`` to the table at ``target_path`` and write the result to ``output_path``.
-
-    The new version goes to a separate folder, so the input stays readable until
-    the write has committed; a rerun with the same staging writes the same rows.
-    """
-    ensure_utc(spark)
-    target = spark.read.schema(STRICT_DELIVERY_SCHEMA).parquet(target_path)
-    write_target(apply_load(target, staging).target, output_path)
-    return spark.read.schema(STRICT_DELIVERY_SCHEMA).parquet(output_path)
+    return one_load(spark, tables_dir).target
 
 
 def load_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,11 +104,14 @@ def replay_skipped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_load_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per applied staged event: insert, update or unchanged, with both arrival times."""
-    return _one_load(spark, tables_dir).changes
+    return one_load(spark, tables_dir).changes
 
 
 def full_reload_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean table rebuilt from all received deliveries in one strict dedup."""
+    """The clean table rebuilt from all received deliveries in one strict dedup.
+
+    ``BatchStore.reload`` overwrites a stored table with the result.
+    """
     ensure_utc(spark)
     everything = read_table(spark, tables_dir, "event_deliveries").select(*DELIVERY_COLUMNS).unionByName(
         staged(spark, tables_dir).select(*DELIVERY_COLUMNS)
@@ -123,6 +119,42 @@ def full_reload_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup_latest_strict(everything)
 
 
+def replay_window_tradeoff(
+    spark: SparkSession, tables_dir: str, windows: tuple[int, ...] = (0, 30, 90, 360, 1440, 10080)
+) -> DataFrame:
+    """Per replay window in minutes: the staged rows it reads, and the events and revenue it misses.
+
+    An event's newest staged deliveries decide a load, and a window either holds all of
+    them or none of the event's. One load without a lower bound therefore tells what every
+    window would do: it misses the changes that arrived before its start.
+    """
+    target, staging = strict_events(spark, tables_dir), staged(spark, tables_dir)
+    mark = upsert.replay_window(winning_arrivals(deliveries(spark, tables_dir))).last_loaded_micros
+    starts = {m: upsert.ReplayWindow(mark, m).replay_from_micros for m in windows}
+
+    def per_window(*names: str) -> F.Column:
+        return F.explode(F.array(*[F.struct(F.lit(m).alias("window_minutes"), *[F.col(f"{n}_{m}").alias(n) for n in names]) for m in windows]))
+
+    def missed(arrived: F.Column, minutes: int) -> F.Column:
+        return F.lit(False) if mark is None else arrived < F.timestamp_micros(F.lit(starts[minutes]))
+
+    arrived = F.col("ingested_at")
+    read = staging.agg(*[F.count_if(arrived.isNotNull() & ~missed(arrived, m)).alias(f"rows_read_{m}") for m in windows])
+    merged = upsert.merge_newer_wins(target, upsert.load_batch_rows(staging, upsert.ReplayWindow(None)))
+    new, old = (F.coalesce(strict_revenue(F.col(f"{side}.revenue_usd")), F.lit(0)) for side in ("_s", "_t"))
+    changes = merged.where(F.col("action").isin(upsert.ACTION_INSERT, upsert.ACTION_UPDATE)).select(
+        "action", F.col("_s.ingested_at").alias("at"), (new - old).cast("decimal(38,2)").alias("gain")
+    )
+    lost = changes.agg(
+        *[F.count_if((F.col("action") == upsert.ACTION_INSERT) & missed(F.col("at"), m)).alias(f"missed_inserts_{m}") for m in windows],
+        *[F.count_if((F.col("action") == upsert.ACTION_UPDATE) & missed(F.col("at"), m)).alias(f"missed_updates_{m}") for m in windows],
+        *[F.coalesce(F.sum(F.when(missed(F.col("at"), m), F.col("gain"))), F.lit(0)).cast("double").alias(f"missed_revenue_{m}") for m in windows],
+    )
+    read = read.select(per_window("rows_read").alias("w")).select("w.*")
+    lost = lost.select(per_window("missed_inserts", "missed_updates", "missed_revenue").alias("w")).select("w.*")
+    return read.join(lost, "window_minutes")
+
+
 # ---------------------------------------------------------------------------
 # Batch-by-batch catch-up.
 # ---------------------------------------------------------------------------
@@ -130,29 +162,30 @@ def full_reload_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DAY = "event_day"
 STORED_SCHEMA = T.StructType(STRICT_DELIVERY_SCHEMA.fields + [T.StructField(DAY, T.DateType())])
+INDEX_SCHEMA = T.StructType([T.StructField("event_id", T.StringType()), T.StructField(DAY, T.DateType())])
 CHANGED_SCHEMA = T.StructType(
     [T.StructField("before", STRICT_DELIVERY_SCHEMA), T.StructField("after", STRICT_DELIVERY_SCHEMA)]
 )
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class BatchStore:
     """The clean table of a batch-by-batch load, partitioned by UTC event day.
 
-    Each drop rewrites only the days it touches, so the cost of a drop grows with
-    the drop and the days it corrects, not with the table. Layout under ``root``:
+    Each drop reads and rewrites only the days that hold its events or that it changes.
+    Layout under ``root``:
 
-    * ``tables/<version>/event_day=<day>/``: the table. A drop rewrites its
-      touched days in place with a dynamic partition overwrite. A drop that
-      empties a day (every event of the day moved to another day) writes a new
-      full version instead, since an overwrite cannot drop a partition.
-    * ``drops/batch=<source batch>.<drop>/``: the drop's deduplicated rows, its changed events and
-      the new content of its touched days, all written before the table is
+    * ``table/event_day=<day>/``: the table, each file sorted by arrival. A drop rewrites
+      its touched days in place with a dynamic partition overwrite.
+    * ``index/step=<drop>/``: event ids with the days they were stored under, two narrow
+      columns instead of the table's eleven. Entries are only added; one that is out of
+      date makes a drop read a day too many and changes no result.
+    * ``drops/batch=<source batch>.<drop>/``: the drop's deduplicated rows, its changed
+      events and the new content of its touched days, all written before the table is
       touched. A rerun after a failure finds the finished day content and only
       repeats the overwrite, which is idempotent.
     * ``progress/<number>.json``: after each drop a new record of the last committed
-      source batch and drop, the arrival high-water mark and the table version. The
-      newest complete record counts, so a crash while writing one loses nothing.
+      source batch and drop and the arrival high-water mark. The newest complete record
+      counts, so a crash while writing one loses nothing.
 
     Updates only ever raise ``ingested_at`` and nothing is deleted, so the mark
     after a drop is the larger of the mark before and the latest applied arrival;
@@ -162,20 +195,12 @@ class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def _path(self, name: str):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
-        return jvm, path, path.getFileSystem(conf)
-
-    def exists(self, name: str) -> bool:
-        _, path, fs = self._path(name)
-        return fs.exists(path)
+        self.table_path, self.index_path = f"{self.root}/table", f"{self.root}/index"
 
     def progress(self) -> dict | None:
         """The newest complete record, or None before the first."""
-        jvm, folder, fs = self._path("progress")
+        folder, fs = hadoop_path(self.spark, f"{self.root}/progress")
+        jvm = self.spark.sparkContext._jvm
         names = sorted((f.getPath().getName() for f in fs.listStatus(folder)), reverse=True) if fs.exists(folder) else []
         for name in names:
             stream = fs.open(jvm.org.apache.hadoop.fs.Path(folder, name))
@@ -191,48 +216,57 @@ class BatchStore:
     def record(self, progress: dict) -> None:
         before = self.progress()
         progress["number"] = 0 if before is None else before["number"] + 1
-        _, path, fs = self._path(f"progress/{progress['number']:09d}.json")
+        path, fs = hadoop_path(self.spark, f"{self.root}/progress/{progress['number']:09d}.json")
         out = fs.create(path, True)
         try:
             out.write(bytearray(json.dumps(progress).encode("utf-8")))
         finally:
             out.close()
 
-    def last_batch(self) -> str | None:
-        """Name of the last committed source batch and drop."""
-        progress = self.progress()
-        return None if progress is None or progress["last"] is None else step_name(progress["last"])
-
-    def table_path(self, version: str) -> str:
-        return f"{self.root}/tables/{version}"
-
     def drop_path(self, batch: str, part: str) -> str:
         return f"{self.root}/drops/batch={batch}/{part}"
 
     def read(self, path: str, schema=STRICT_DELIVERY_SCHEMA) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path)
 
-    def table(self, version: str) -> DataFrame:
+    def table(self) -> DataFrame:
         """The stored table with its ``event_day`` partition column."""
-        return self.read(self.table_path(version), STORED_SCHEMA)
-
-    def current(self, initial: DataFrame) -> DataFrame:
+        return self.read(self.table_path, STORED_SCHEMA)
+
+    def events(self) -> DataFrame:
+        return self.table().select(*DELIVERY_COLUMNS)
+
+    def index(self, rows: DataFrame, step: str) -> None:
+        """Note under which days the events of ``rows`` are stored."""
+        rows.select(*INDEX_SCHEMA.names).write.mode("overwrite").parquet(f"{self.index_path}/step={step}")
+
+    def stored_versions(self, ids: DataFrame) -> DataFrame:
+        """The stored rows of the events in ``ids``, read only from days that may hold them."""
+        known = self.read(self.index_path, INDEX_SCHEMA)
+        met = known.join(ids, known["event_id"].eqNullSafe(ids["_id"]), "left_semi")
+        days = [r[0] for r in met.select(DAY).distinct().collect()]  # a value per calendar day
+        table = self.table().where(_day_filter(days))
+        return table.join(ids, table["event_id"].eqNullSafe(ids["_id"]), "left_semi")
+
+    def reload(self, rows: DataFrame) -> None:
+        """Overwrite the whole table with ``rows``, one per event; the last applied drop stays noted.
+
+        An interrupted call has to be repeated with the same rows before the next drop.
+        """
+        scratch = run_folder(self.spark, "reload")
+        new = replace_partitions_since(
+            self.spark, with_day(rows), self.table_path, DAY, dt.date.min, STORED_SCHEMA, scratch, ["ingested_at"]
+        )
+        self.index(new, "initial")
         progress = self.progress()
-        if progress is None:
-            return initial
-        return self.table(progress["table"]).select(*DELIVERY_COLUMNS)
+        mark = upsert.replay_window(new).last_loaded_micros
+        self.record({"last": None if progress is None else progress["last"], "mark_micros": mark})
 
     def start(self, initial: DataFrame) -> dict:
         """Store the table before the first drop (once) and record its high-water mark."""
-        progress = self.progress()
-        if progress is not None:
-            return progress
-        version = "initial"
-        with_day(initial).write.mode("overwrite").partitionBy(DAY).parquet(self.table_path(version))
-        stored = self.table(version)
-        progress = {"last": None, "mark_micros": upsert.replay_window(stored).last_loaded_micros, "table": version}
-        self.record(progress)
-        return progress
+        if self.progress() is None:
+            self.reload(initial)
+        return self.progress()
 
 
 def step_name(step: list[int]) -> str:
@@ -270,55 +304,48 @@ def _touched_days(changed: DataFrame) -> tuple[list, int | None]:
     return [r["d"] for r in per_day], (max(latest) if latest else None)
 
 
-def apply_drop(store: BatchStore, step: list[int], drop: DataFrame, progress: dict, after_days=None) -> dict:
+def apply_drop(
+    store: BatchStore, step: list[int], drop: DataFrame, progress: dict, after_days=None, any_age: bool = False
+) -> dict:
     """Apply one drop to the store and commit it; returns the new progress record.
 
-    ``after_days(batch, days, changed, previous_batch)`` runs once the new content
-    of the touched days (``days``, with the ``event_day`` column) and the changed
-    events are fixed, before the table is touched; it must be safe to repeat.
+    With ``any_age`` no replay window applies, as a backfill needs.
+
+    ``after_days(batch, days, changed, emptied)`` runs once the new content of the
+    touched days (``days``, with the ``event_day`` column), the changed events and the
+    names of touched days left without events are fixed, before the table is touched; it
+    must be safe to repeat.
     """
     spark, batch = store.spark, step_name(step)
-    target = store.table(progress["table"])
     days_path, changed_path = store.drop_path(batch, "days"), store.drop_path(batch, "changed")
     # Until the day content is finished the table is untouched, so the changed
     # events of an earlier, interrupted attempt are still valid.
-    if not store.exists(f"drops/batch={batch}/changed/_SUCCESS"):
+    if not is_complete(spark, changed_path):
         rows_path = store.drop_path(batch, "rows")
-        window = upsert.ReplayWindow(progress["mark_micros"])
+        window = upsert.ReplayWindow(None if any_age else progress["mark_micros"])
         upsert.load_batch_rows(drop, window).write.mode("overwrite").parquet(rows_path)
         rows = store.read(rows_path)
-        # Only stored versions of the drop's events take part in the merge. The
-        # drop's rows are a written file of known size, so Spark broadcasts their
+        # The drop's rows are a written file of known size, so Spark broadcasts their
         # ids when they fit the broadcast threshold and shuffles them otherwise.
-        ids = rows.select(F.col("event_id").alias("_id"))
-        stored = target.join(ids, target["event_id"].eqNullSafe(ids["_id"]), "left_semi")
+        stored = store.stored_versions(rows.select(F.col("event_id").alias("_id")))
         merged = upsert.merge_newer_wins(stored.select(*DELIVERY_COLUMNS), rows)
         upsert.changed_event_rows(merged).write.mode("overwrite").parquet(changed_path)
     changed = spark.read.schema(CHANGED_SCHEMA).parquet(changed_path)
     touched, latest = _touched_days(changed)
-    if not store.exists(f"drops/batch={batch}/days/_SUCCESS"):
+    new_rows = with_day(changed.select("after.*"))
+    if not is_complete(spark, days_path):
         replaced = changed.where(F.col("before").isNotNull()).select(F.col("before.event_id").alias("_id"))
-        kept = target.where(_day_filter(touched))
+        kept = store.table().where(_day_filter(touched))
         kept = kept.join(replaced, kept["event_id"].eqNullSafe(replaced["_id"]), "left_anti")
-        new_rows = with_day(changed.select("after.*"))
-        kept.unionByName(new_rows).write.mode("overwrite").partitionBy(DAY).parquet(days_path)
-    days = store.read(days_path, STORED_SCHEMA)
+        dealt_by(kept.unionByName(new_rows), DAY).write.mode("overwrite").partitionBy(DAY).parquet(days_path)
+    days, produced = store.read(days_path, STORED_SCHEMA), set(partition_values(spark, days_path, DAY))
+    emptied = sorted({NULL_PARTITION if d is None else d.isoformat() for d in touched} - produced)
     if after_days is not None:
-        after_days(batch, days, changed, progress["last"] and step_name(progress["last"]))
-    produced = set(partition_values(spark, days_path, DAY))
-    emptied = [d for d in touched if (NULL_PARTITION if d is None else d.isoformat()) not in produced]
-    version = progress["table"]
-    if emptied:
-        version = f"batch={batch}"
-        target.where(~F.coalesce(_day_filter(touched), F.lit(False))).unionByName(days).write.mode(
-            "overwrite"
-        ).partitionBy(DAY).parquet(store.table_path(version))
-    elif produced:
-        days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(
-            store.table_path(version)
-        )
+        after_days(batch, days, changed, emptied)
+    store.index(new_rows, batch)
+    overwrite_partitions(days, store.table_path, DAY, emptied, ["ingested_at"])
     marks = [m for m in (progress["mark_micros"], latest) if m is not None]
-    new_progress = {"last": step, "mark_micros": max(marks) if marks else None, "table": version}
+    new_progress = {"last": step, "mark_micros": max(marks) if marks else None}
     store.record(new_progress)
     return new_progress
 
@@ -342,7 +369,7 @@ def apply_batches(
         if progress["last"] is not None and [source, batch] <= progress["last"]:
             continue
         progress = apply_drop(store, [source, batch], staging.where(F.col("load_batch") == F.lit(batch)), progress, after_days)
-    return store.current(initial)
+    return store.events()
 
 
 def sequential_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -351,107 +378,6 @@ def sequential_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_batches(store, strict_events(spark, tables_dir), staged(spark, tables_dir))
 
 
-# ---------------------------------------------------------------------------
-# Restating daily figures after a load.
-# ---------------------------------------------------------------------------
-
-
-def touched_pairs(changed: DataFrame) -> DataFrame:
-    """Distinct (app_id, event_date) of the before and after rows of changed events."""
-    after = changed.select(
-        F.col("after.app_id").alias("app_id"), utc_day(F.col("after.event_time")).alias("event_date")
-    )
-    before = changed.where(F.col("before").isNotNull()).select(
-        F.col("before.app_id").alias("app_id"), utc_day(F.col("before.event_time")).alias("event_date")
-    )
-    return after.unionByName(before).distinct()
-
-
-def restate_days(after_target: DataFrame, changed: DataFrame) -> DataFrame:
-    """Daily revenue of the after table, only for the app-days touched by the load.
-
-    Touched pairs left without events yield no row. A NULL app or day is a value of
-    its own, so the pairs are matched null-safely.
-    """
-    daily = agg.daily_app_revenue(after_target)
-    pairs = touched_pairs(changed)
-    cond = daily["app_id"].eqNullSafe(pairs["app_id"]) & daily["event_date"].eqNullSafe(pairs["event_date"])
-    return agg.to_double(daily.join(pairs, cond, "left_semi"), ["daily_revenue"])
-
-
-def restate_late_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily revenue recomputed only for app-days touched by one incremental load."""
-    result = _one_load(spark, tables_dir)
-    return restate_days(result.target, upsert.changed_event_rows(result.merged))
-
-
-def replace_touched_days(stored_daily: DataFrame, restated: DataFrame, changed: DataFrame) -> DataFrame:
-    """Stored daily figures with the touched app-days replaced by ``restated``.
-
-    Touched days that no longer have events disappear.
-    """
-    pairs = touched_pairs(changed)
-    cond = stored_daily["app_id"].eqNullSafe(pairs["app_id"]) & stored_daily[
-        "event_date"
-    ].eqNullSafe(pairs["event_date"])
-    return stored_daily.join(pairs, cond, "left_anti").unionByName(restated)
-
-
-def restatement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily figures changed by one load: original, corrected and when the correction arrived."""
-    before = strict_events(spark, tables_dir)
-    result = apply_load(before, staged(spark, tables_dir))
-    original = agg.daily_app_revenue(before).select(
-        F.col("app_id").alias("o_app"), F.col("event_date").alias("o_day"), F.col("daily_revenue").alias("o_rev"), F.lit(True).alias("o_there")
-    )
-    corrected = agg.daily_app_revenue(result.target).select(
-        F.col("app_id").alias("c_app"), F.col("event_date").alias("c_day"), F.col("daily_revenue").alias("c_rev")
-    )
-    changed = upsert.changed_event_rows(result.merged)
-    arrivals = (
-        changed.select(
-            F.col("after.ingested_at").alias("at"),
-            F.explode(
-                F.array(
-                    F.struct(
-                        F.col("after.app_id").alias("app_id"),
-                        utc_day(F.col("after.event_time")).alias("event_date"),
-                    ),
-                    F.when(
-                        F.col("before").isNotNull(),
-                        F.struct(
-                            F.col("before.app_id").alias("app_id"),
-                            utc_day(F.col("before.event_time")).alias("event_date"),
-                        ),
-                    ),
-                )
-            ).alias("pair"),
-        )
-        .where(F.col("pair").isNotNull())
-        .groupBy(F.col("pair.app_id").alias("a_app"), F.col("pair.event_date").alias("a_day"))
-        .agg(F.max("at").alias("corrected_at"))
-    )
-    joined = original.join(
-        corrected, original["o_app"].eqNullSafe(corrected["c_app"]) & original["o_day"].eqNullSafe(corrected["c_day"]), "full"
-    ).where(~F.col("o_rev").eqNullSafe(F.col("c_rev")))
-    keyed = joined.select(
-        F.when(F.col("o_there"), F.col("o_app")).otherwise(F.col("c_app")).alias("app_id"),
-        F.coalesce("o_day", "c_day").alias("event_date"),
-        F.col("o_rev").cast("double").alias("original_revenue"),
-        F.col("c_rev").cast("double").alias("corrected_revenue"),
-    )
-    return keyed.join(
-        arrivals,
-        keyed["app_id"].eqNullSafe(arrivals["a_app"]) & keyed["event_date"].eqNullSafe(arrivals["a_day"]),
-        "left",
-    ).select("app_id", "event_date", "original_revenue", "corrected_revenue", "corrected_at")
-
-
-def append_audit(audit: DataFrame, audit_path: str) -> None:
-    """Append audit rows to a lasting table; earlier entries are never rewritten."""
-    audit.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(audit_path)
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for one load over the same tables.
 # ---------------------------------------------------------------------------

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from eventlake.functions.revenue import strict_revenue
 from eventlake.functions.time import utc_day
 from eventlake.operators import aggregates as agg
-from eventlake.operators.dedup import dedup_latest_strict, drop_test_strict, rank_deliveries_strict, strict_order
+from eventlake.operators.dedup import dedup_latest_strict, drop_test_strict, rank_deliveries_strict
 from eventlake.operators.quantiles import exact_quantiles
 from eventlake.plans.events import deliveries, strict_events, strict_events_sql
 from eventlake.schemas import DELIVERY_COLUMNS
-from eventlake.session import ensure_utc
+from eventlake.session import ensure_utc, run_folder
 from eventlake.sources.tables import read_table
 
 CALENDAR_START = dt.date(2026, 3, 1)
@@ -42,17 +42,15 @@ def _timed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact delivery-lag percentiles per media source (seconds, interpolated)."""
     timed = _timed(spark, tables_dir).select("media_source", lag_micros().alias("lag"))
-    q = exact_quantiles(timed, "media_source", "lag", LAG_PROBABILITIES)
-    top = timed.groupBy("media_source").agg(F.max("lag").alias("_max"))
-    joined = q.join(top, q["media_source"].eqNullSafe(top["media_source"])).select(
-        q["media_source"],
-        q["n"].alias("deliveries"),
+    # the largest value is the quantile of probability 1
+    return exact_quantiles(timed, "media_source", "lag", [*LAG_PROBABILITIES, 1.0]).select(
+        "media_source",
+        F.col("n").alias("deliveries"),
         (F.col("p0") / 1e6).alias("p50_lag_seconds"),
         (F.col("p1") / 1e6).alias("p90_lag_seconds"),
         (F.col("p2") / 1e6).alias("p99_lag_seconds"),
-        (F.col("_max") / 1e6).alias("max_lag_seconds"),
+        (F.col("p3") / 1e6).alias("max_lag_seconds"),
     )
-    return joined
 
 
 def ingest_lag_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
@@ -180,7 +178,7 @@ def hourly_revenue_anomalies(
 def delivery_ranking_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every non-test delivery with its rank in its event's dedup order."""
     ensure_utc(spark)
-    ranked = rank_deliveries_strict(deliveries(spark, tables_dir))
+    ranked = rank_deliveries_strict(deliveries(spark, tables_dir), run_folder(spark, "delivery_ranking_audit"))
     return ranked.select(
         "event_id",
         "ingested_at",
@@ -194,33 +192,23 @@ def delivery_ranking_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def correction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per app and media source of the kept row: events, re-delivered and amount-corrected.
 
-    Each event is reduced to one row (its winner's app and source, its delivery
-    count and its number of distinct amounts) by a single aggregation on
-    ``event_id``; ``max_by`` over the dedup order picks the winner's attributes.
+    The kept row and the deliveries' counts are found apart, each with map-side
+    reduction on ``event_id``, and meet on that same partitioning. An event was corrected
+    if its smallest and largest amount differ, or if only some deliveries have one.
     """
     ensure_utc(spark)
-    kept = drop_test_strict(deliveries(spark, tables_dir).select(*DELIVERY_COLUMNS)).where(
-        F.col("event_id").isNotNull()
-    )
+    received = deliveries(spark, tables_dir).where(F.col("event_id").isNotNull())
+    winners = dedup_latest_strict(received).select("event_id", "app_id", "media_source")
     amount = strict_revenue(F.col("revenue_usd"))
-    w = Window.partitionBy("event_id").orderBy(*strict_order(kept))
-    ranked = kept.select(
-        "event_id",
-        "app_id",
-        "media_source",
-        amount.alias("_amount"),
-        F.row_number().over(w).alias("_rank"),
-    )
-    per_event = ranked.groupBy("event_id").agg(
-        F.max_by(F.struct("app_id", "media_source"), -F.col("_rank")).alias("_winner"),
-        F.count(F.lit(1)).alias("_deliveries"),
-        F.count_distinct("_amount").alias("_amounts"),
-        F.max(F.col("_amount").isNull().cast("int")).alias("_has_null"),
+    known = F.count(amount)
+    per_event = drop_test_strict(received).groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        ((F.min(amount) < F.max(amount)) | ((known > 0) & (known < F.count(F.lit(1))))).alias("corrected"),
     )
-    return per_event.groupBy(F.col("_winner.app_id").alias("app_id"), F.col("_winner.media_source").alias("media_source")).agg(
+    return winners.join(per_event, "event_id").groupBy("app_id", "media_source").agg(
         F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("_deliveries") > 1).alias("redelivered"),
-        F.count_if((F.col("_amounts") + F.col("_has_null")) >= 2).alias("amount_corrected"),
+        F.count_if(F.col("deliveries") > 1).alias("redelivered"),
+        F.count_if("corrected").alias("amount_corrected"),
     )
 
 

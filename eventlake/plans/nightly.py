@@ -11,7 +11,6 @@ from eventlake.plans.events import strict_events
 from eventlake.plans.loads import BatchStore, apply_drop, staged
 from eventlake.plans.quality import run_quality_gate
 from eventlake.plans.reports import campaign_roas_frame
-from eventlake.schemas import DELIVERY_COLUMNS
 from eventlake.session import ensure_utc, run_folder
 from eventlake.sources.tables import read_table
 from eventlake.sources.writers import replace_partitions_since
@@ -40,7 +39,7 @@ def refresh_campaign_report(
     progress = store.progress()
     step = [0, 0] if progress["last"] is None else [progress["last"][0] + 1, 0]
     apply_drop(store, step, staging, progress)
-    loaded = store.table(store.progress()["table"]).select(*DELIVERY_COLUMNS)
+    loaded = store.events()
     run_quality_gate(spark, loaded, apps, results_path)
     report = campaign_roas_frame(loaded, costs)
     scratch = run_folder(spark, "campaign_report")

@@ -10,21 +10,16 @@ from eventlake.operators import cleaning
 from eventlake.plans.files import PUBLISHED_SCHEMA, delivery_lines
 from eventlake.schemas import CLEAN_EVENT_SCHEMA
 from eventlake.session import run_folder
+from eventlake.sources.delivery_csv import with_resent_files
 from eventlake.sources.tables import read_table
-
-LINE_COLUMNS = ["file_name", "line_no", "line"]
-
-
-def with_resent_files(lines: DataFrame, resent: DataFrame) -> DataFrame:
-    """The lines of all files once re-sent ones have replaced those of the same name."""
-    names = resent.select("file_name").distinct()
-    return lines.select(*LINE_COLUMNS).join(names, "file_name", "left_anti").unionByName(resent.select(*LINE_COLUMNS))
+from eventlake.sources.writers import dealt_by
 
 
 def publish_every_day(lines: DataFrame, folder: str) -> None:
     """Clean ``lines`` and write all event days, partitioned, to the new ``folder``."""
     clean = cleaning.clean_events(cleaning.classify_lines(lines))
-    clean.withColumn("event_date", utc_day(F.col("event_time"))).write.partitionBy("event_date").parquet(folder)
+    dated = clean.withColumn("event_date", utc_day(F.col("event_time")))
+    dealt_by(dated, "event_date").write.partitionBy("event_date").parquet(folder)
 
 
 def compare_publishes(spark: SparkSession, before: str, after: str) -> DataFrame:

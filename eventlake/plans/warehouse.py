@@ -2,13 +2,16 @@
 
 Surrogate keys are SHA-256 hashes of natural keys, so every rerun produces the
 same keys without a key registry. Dimensions are small (apps, sources,
-campaign versions, calendar days); joins to them are broadcast only behind a
-row-count check and otherwise left to a shuffle join.
+campaign versions, calendar days); adaptive execution broadcasts them by their size
+at run time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.keys import sha256_hex
@@ -17,8 +20,13 @@ from eventlake.operators.joins import as_of_lookup
 from eventlake.plans.events import strict_events, strict_events_sql
 from eventlake.plans.reports import campaign_roas_frame
 from eventlake.schemas import CAMPAIGN_TIE_COLUMNS
-from eventlake.session import ensure_utc
+from eventlake.session import ensure_utc, run_folder
 from eventlake.sources.tables import read_table
+from eventlake.sources.writers import newest_run, replace_partitions_since
+
+DIMENSION_SCHEMA = (
+    "campaign_sk string, campaign string, name string, version_no int, valid_from date, valid_to date, is_current boolean"
+)
 
 
 def date_key(day) -> F.Column:
@@ -89,20 +97,20 @@ def name_history(changes: DataFrame) -> DataFrame:
     version. Validity is half-open ``[valid_from, valid_to)``, open-ended for the
     current version.
     """
+    return _versions(changes.select("campaign", "name", "changed_on").distinct(), F.lit(1))
+
+
+def _versions(log: DataFrame, first: Column, also: Sequence[str] = ()) -> DataFrame:
+    """Versions from a log of names without repeated rows, numbered from ``first``."""
     w = Window.partitionBy("campaign").orderBy("changed_on")
-    real = (
-        changes.select("campaign", "name", "changed_on")
-        .distinct()
-        .withColumn("_prev", F.lag("name").over(w))
-        .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("name")))
-    )
-    v = Window.partitionBy("campaign").orderBy("changed_on")
+    real = log.withColumn("_prev", F.lag("name").over(w)).where("_prev is null or _prev <> name")
     versions = real.select(
         "campaign",
         "name",
-        F.row_number().over(v).cast("int").alias("version_no"),
+        (F.row_number().over(w) + first - 1).cast("int").alias("version_no"),
         F.col("changed_on").alias("valid_from"),
-        F.lead("changed_on").over(v).alias("valid_to"),
+        F.lead("changed_on").over(w).alias("valid_to"),
+        *also,
     )
     return versions.select(
         sha256_hex(F.col("campaign"), F.date_format("valid_from", "yyyy-MM-dd")).alias("campaign_sk"),
@@ -112,9 +120,65 @@ def name_history(changes: DataFrame) -> DataFrame:
         "valid_from",
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
+        *also,
     )
 
 
+def merge_renames(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored campaign dimension after ``changes``, with ``merge_action`` per version.
+
+    Changes dated after the start of a campaign's version in force close it and open new
+    versions, numbered on; a change that repeats the name in force opens nothing. Stored
+    versions keep their key, name, number and start, so changes dated earlier are left out:
+    either they are part of the stored history, or ``late_renames`` lists them.
+    ``merge_action`` is ``opened`` for new versions, ``closed`` for stored ones that were in
+    force and ended, else ``kept``.
+    """
+    current = stored.where("is_current").select("campaign", "name", F.col("valid_from").alias("changed_on"), "version_no")
+    since = current.select("campaign", F.col("changed_on").alias("since"))
+    later = changes.join(since, "campaign", "left").where("since is null or changed_on > since")
+    later = later.select("campaign", "name", "changed_on", F.lit(None).cast("int").alias("version_no")).distinct()
+    own = Window.partitionBy("campaign")
+    first = F.coalesce(F.max("version_no").over(own), F.lit(1))
+    log = current.unionByName(later).withColumns({"first": first, "stored": F.col("version_no").isNotNull()})
+    versions = _versions(log.drop("version_no"), F.col("first"), ["stored"])
+    action = F.when(~F.col("stored"), "opened").when(F.col("is_current"), "kept").otherwise("closed")
+    ended = stored.where("not is_current").withColumn("merge_action", F.lit("kept"))
+    return ended.unionByName(versions.withColumn("merge_action", action).drop("stored"))
+
+
+def late_renames(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Changes that cannot be merged: dated before the version in force, and not in the stored history."""
+    names = stored.withColumnRenamed("name", "known")
+    since = stored.where("is_current").select("campaign", F.col("valid_from").alias("since"))
+    early = changes.join(since, "campaign").where("changed_on <= since").drop("since").distinct()
+    found = as_of_lookup(early, names, "campaign", "changed_on", payload=["known"])
+    return found.where(~F.col("name").eqNullSafe(F.col("known"))).drop("known")
+
+
+def run_rename_merge(spark: SparkSession, changes: DataFrame, path: str) -> DataFrame:
+    """Merge ``changes`` into the dimension stored at ``path`` and return it.
+
+    Every run writes the whole dimension, which is small, to a folder of its own, and the
+    newest complete one is in force. A run that broke off is thus simply repeated. Renames
+    that came too late to be merged are written beside it under ``late``.
+    """
+    last, schema = newest_run(spark, path), f"{DIMENSION_SCHEMA}, merge_action string"
+    stored = spark.createDataFrame([], schema) if last is None else spark.read.schema(schema).parquet(f"{path}/run={last}")
+    stored, run = stored.drop("merge_action"), 1 if last is None else last + 1
+    late_renames(stored, changes).write.mode("overwrite").parquet(f"{path}/late/run={run}")
+    merge_renames(stored, changes).write.mode("overwrite").parquet(f"{path}/run={run}")
+    return spark.read.schema(schema).parquet(f"{path}/run={run}")
+
+
+def campaign_rename_merge(spark: SparkSession, tables_dir: str, since: dt.date = dt.date(2026, 4, 1)) -> DataFrame:
+    """The campaign dimension after a run that brings the renames from ``since`` on to the earlier ones."""
+    ensure_utc(spark)
+    changes, path = read_table(spark, tables_dir, "campaign_changes"), run_folder(spark, "campaign_rename_merge")
+    run_rename_merge(spark, changes.where(F.col("changed_on") < F.lit(since)), path)
+    return run_rename_merge(spark, changes.where(F.col("changed_on") >= F.lit(since)), path)
+
+
 def campaign_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The type-2 campaign dimension built from ``campaign_changes``."""
     ensure_utc(spark)
@@ -151,15 +215,14 @@ def fact_campaign_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def write_fact_campaign_daily(fact: DataFrame, path: str) -> None:
-    """Write the fact partitioned by ``date``, replacing only the days it holds."""
-    (
-        fact.repartition("date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(path)
-    )
+def refresh_fact_campaign_daily(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Write the campaign fact to ``path``, partitioned by date, in place of what lies there.
+
+    Dates that no longer have rows lose theirs. A rerun repairs a run that broke off.
+    """
+    fact, scratch = fact_campaign_daily(spark, tables_dir), run_folder(spark, "fact_campaign_daily")
+    replace_partitions_since(spark, fact, path, "date", dt.date.min, fact.schema, scratch)
+    return spark.read.schema(fact.schema).parquet(path).select(*fact.columns)
 
 
 def fact_campaign_names_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,7 +295,7 @@ def campaign_cost_per_install(spark: SparkSession, tables_dir: str) -> DataFrame
 def campaign_lifetime_roas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-period revenue, spend and ROAS per campaign with its current name."""
     roas = _roas(spark, tables_dir).where(F.col("campaign").isNotNull())
-    exact = "decimal(28,6)"
+    exact = "decimal(38,2)"
     per_campaign = roas.groupBy("campaign").agg(
         F.sum(F.col("revenue").cast(exact)).alias("revenue"),
         F.sum(F.col("cost").cast(exact)).alias("cost"),

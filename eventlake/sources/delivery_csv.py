@@ -16,10 +16,11 @@ those lines with built-in SQL functions, so a file never has to fit in one task:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.schemas import DELIVERY_COLUMNS
+from eventlake.sources.writers import hadoop_path
 
 # One field after a leading comma: a quoted field that ends at a comma or the
 # end of the line, else any run of non-comma characters. A comma is prepended
@@ -29,6 +30,37 @@ _FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 _QUOTED = r'\A"(.*)"\z'
 
 REASON_MALFORMED = "malformed_csv_row"
+LINE_COLUMNS = ["file_name", "line_no", "line"]
+
+
+def read_csv_folder(spark: SparkSession, folder: str, scratch: str) -> DataFrame:
+    """The lines of every CSV file in ``folder`` and its subfolders: ``file_name, line_no, line``.
+
+    ``file_name`` is the path below ``folder``. Spark splits large files over tasks, so a
+    line's number is its place in its split plus the lines of the file's earlier splits;
+    the lines are stored once at ``scratch``, a new folder, to count these. A carriage return at
+    a line's end and a byte order mark at a file's start are left out. As everywhere in
+    Spark, files without any byte and names that start with ``_`` or ``.`` are not seen.
+    """
+    root, fs = hadoop_path(spark, folder)
+    below = F.length(F.lit(fs.makeQualified(root).toString())) + 2
+    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.[cC][sS][vV]")
+    # the path comes percent-encoded, with plus signs as they are
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    files.option("lineSep", "\n").text(folder).select(
+        F.substr(path, below).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("row"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    ).write.parquet(scratch)
+    lines = spark.read.parquet(scratch)
+    splits = lines.groupBy("file_name", "start").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("file_name").orderBy("start")) - F.col("n")
+    splits = splits.select("file_name", "start", (earlier - F.col("first") + 1).alias("shift"))
+    number = (F.col("row") + F.col("shift")).cast("int")
+    line = F.when(F.col("line_no") == 1, F.regexp_replace("line", r"\A\uFEFF", "")).otherwise(F.col("line"))
+    numbered = lines.join(splits, ["file_name", "start"]).withColumn("line_no", number)
+    return numbered.select("file_name", "line_no", line.alias("line"))
 
 
 def split_fields(line: Column) -> Column:
@@ -148,3 +180,9 @@ def malformed_csv_lines(lines: DataFrame, check_columns: bool = True) -> DataFra
         F.lit(REASON_MALFORMED).alias("quarantine_reason"),
         F.array_join("fields", ",").alias("raw_row"),
     )
+
+
+def with_resent_files(lines: DataFrame, resent: DataFrame) -> DataFrame:
+    """The lines of all files once re-sent ones have replaced those of the same name."""
+    names = resent.select("file_name").distinct()
+    return lines.select(*LINE_COLUMNS).join(names, "file_name", "left_anti").unionByName(resent.select(*LINE_COLUMNS))

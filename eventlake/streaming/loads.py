@@ -13,17 +13,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlake.operators import aggregates as agg
 from eventlake.operators import cleaning
+from eventlake.operators.dedup import keep_first
 from eventlake.plans.events import strict_events
-from eventlake.plans.loads import BatchStore, apply_batches, replace_touched_days, restate_days
-from eventlake.schemas import CLEAN_EVENT_SCHEMA, QUARANTINE_SCHEMA
+from eventlake.plans.loads import BatchStore, apply_batches
+from eventlake.plans.restatement import DAILY_SCHEMA, refresh_daily_revenue
+from eventlake.schemas import CLEAN_EVENT_SCHEMA
 from eventlake.session import ensure_utc, run_folder
 from eventlake.sources.delivery_csv import raise_on_missing_columns, required_column_check
 from eventlake.sources.tables import read_table
+from eventlake.sources.writers import dealt_by, hadoop_path, is_complete, overwrite_partitions, partition_values
 
-DAILY_SCHEMA = "app_id string, event_date date, daily_revenue decimal(38,2)"
+#: Partitions of the streamed clean table. A bucket should hold a few files, so very large
+#: tables need more of them.
+CLEAN_BUCKETS = 64
+BUCKET = "event_bucket"
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -55,23 +62,14 @@ def run_stream_incremental_load(
     """Apply every arriving drop to the target kept under ``root``.
 
     With ``daily`` it also maintains daily app revenue under ``root/daily``,
-    recomputing only the app-days each drop touched.
+    recomputing only the days each drop touched.
     """
-    store = BatchStore(spark, f"{root}/store")
-    daily_root = f"{root}/daily"
+    store, daily_path = BatchStore(spark, f"{root}/store"), f"{root}/daily"
+    if daily and store.progress() is None:
+        refresh_daily_revenue(daily_path, initial_target, [])
 
-    def daily_path(batch: str | None) -> str:
-        return f"{daily_root}/initial" if batch is None else f"{daily_root}/batch={batch}"
-
-    if daily and store.last_batch() is None:
-        agg.daily_app_revenue(initial_target).write.mode("overwrite").parquet(daily_path(None))
-
-    def maintain_daily(batch: str, days: DataFrame, changed: DataFrame, previous_batch: str | None) -> None:
-        stored = spark.read.schema(DAILY_SCHEMA).parquet(daily_path(previous_batch))
-        restated = restate_days(days, changed).select(
-            "app_id", "event_date", F.col("daily_revenue").cast("decimal(38,2)").alias("daily_revenue")
-        )
-        replace_touched_days(stored, restated, changed).write.mode("overwrite").parquet(daily_path(batch))
+    def maintain_daily(batch: str, days: DataFrame, changed: DataFrame, emptied: list[str]) -> None:
+        refresh_daily_revenue(daily_path, days, emptied)
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         batch_df.persist()
@@ -90,7 +88,7 @@ def stream_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     initial = strict_events(spark, tables_dir)
     root = run_folder(spark, "stream_incremental_load")
     store = run_stream_incremental_load(spark, _stream(spark, tables_dir, "staged_deliveries"), initial, root)
-    return store.current(initial)
+    return initial if store.progress() is None else store.events()
 
 
 def stream_daily_app_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,84 +96,85 @@ def stream_daily_app_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     initial = strict_events(spark, tables_dir)
     root = run_folder(spark, "stream_daily_app_revenue")
-    store = run_stream_incremental_load(
-        spark, _stream(spark, tables_dir, "staged_deliveries"), initial, root, daily=True
-    )
-    last = store.last_batch()
-    path = f"{root}/daily/initial" if last is None else f"{root}/daily/batch={last}"
-    return agg.to_double(spark.read.schema(DAILY_SCHEMA).parquet(path), ["daily_revenue"])
+    run_stream_incremental_load(spark, _stream(spark, tables_dir, "staged_deliveries"), initial, root, daily=True)
+    daily = spark.read.schema(DAILY_SCHEMA).parquet(f"{root}/daily")
+    return agg.to_double(daily.select("app_id", "event_date", "daily_revenue"), ["daily_revenue"])
 
 
-def run_stream_clean_files(spark: SparkSession, lines_stream: DataFrame, root: str) -> tuple[str, str]:
+def run_stream_clean_files(
+    spark: SparkSession, lines_stream: DataFrame, root: str, buckets: int = CLEAN_BUCKETS
+) -> tuple[str, str]:
     """Clean vendor files as they land; returns the clean table and quarantine folders.
 
+    The clean table is partitioned by a hash of the event id into ``buckets``, which must
+    stay the same for a ``root``. A micro-batch reads and rewrites only the buckets that its
+    events fall into. Its survivors compete with the stored rows there under the cleaning
+    order, which is a total order, so the stored table always equals the batch cleaning of
+    every file seen so far. The new buckets are written aside before the table is touched,
+    and a repeated micro-batch puts them in place again.
+
     Lines whose file's header has not arrived yet are held back until it does, so a
-    file may be spread over any micro-batches. Its survivors compete with the stored
-    clean rows under the cleaning order, which is a total order, so the stored
-    table always equals the batch cleaning of every file seen so far. Rejected
-    rows are appended to the quarantine. A file lacking a required column fails
-    the batch, and the stream stops before recording it.
+    file may be spread over any micro-batches. Rejected rows are appended to the
+    quarantine. A file lacking a required column fails the batch, and the stream stops
+    before recording it.
     """
-    clean_root = f"{root}/clean"
-    quarantine_path = f"{root}/quarantine"
+    clean, quarantine_path = f"{root}/clean", f"{root}/quarantine"
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        headers, held = f"{root}/headers", f"{root}/held"
-        if batch_id > 0:
-            batch_df = batch_df.unionByName(spark.read.schema(batch_df.schema).parquet(f"{held}/batch={batch_id - 1}"))
-            earlier = spark.read.schema(batch_df.schema).parquet(f"{headers}/batch={batch_id - 1}")
-            batch_df = batch_df.unionByName(earlier)
-        batch_df.where("line_no = 1").distinct().write.mode("overwrite").parquet(f"{headers}/batch={batch_id}")
-        known = spark.read.schema(batch_df.schema).parquet(f"{headers}/batch={batch_id}")
-        data = batch_df.where("line_no > 1")
-        data.join(known, "file_name", "left_anti").write.mode("overwrite").parquet(f"{held}/batch={batch_id}")
-        ready = data.join(known, "file_name", "left_semi").select(batch_df.columns).unionByName(known)
-        classified = cleaning.classify_lines(ready).persist()
-        try:
-            previous = f"{clean_root}/batch={batch_id - 1}"
-            survivors = cleaning.typed_survivors(classified)
-            if batch_id > 0:
-                stored = spark.read.schema(CLEAN_EVENT_SCHEMA).parquet(previous)
-                survivors = stored.unionByName(survivors)
-            cleaning.dedup_latest_lenient(survivors).write.mode("overwrite").parquet(
-                f"{clean_root}/batch={batch_id}"
-            )
-            (
-                cleaning.quarantine(classified)
-                .withColumn("batch_id", F.lit(batch_id))
-                .write.mode("overwrite")
-                .partitionBy("batch_id")
-                .option("partitionOverwriteMode", "dynamic")
-                .parquet(quarantine_path)
-            )
-        finally:
-            classified.unpersist()
+        merged_path = f"{root}/merged/batch={batch_id}"
+        if not is_complete(spark, merged_path):
+            ready = _complete_lines(spark, batch_df, batch_id, root)
+            classified = cleaning.classify_lines(ready).persist()
+            try:
+                overwrite_partitions(
+                    cleaning.quarantine(classified).withColumn("batch_id", F.lit(batch_id)), quarantine_path, "batch_id"
+                )
+                survivors = cleaning.typed_survivors(classified)
+                bucket = F.pmod(F.xxhash64("event_id"), F.lit(buckets)).cast("int")
+                new = survivors.withColumn(BUCKET, bucket)
+                met = [r[0] for r in new.select(BUCKET).distinct().collect()]  # at most ``buckets`` numbers
+                stored = _stored_buckets(spark, clean).where(F.col(BUCKET).isin(met)) if met else new.limit(0)
+                best = keep_first(stored.unionByName(new), [BUCKET, "event_id"], cleaning.lenient_order(survivors))
+                dealt_by(best, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(merged_path)
+            finally:
+                classified.unpersist()
+        overwrite_partitions(_stored_buckets(spark, merged_path), clean, BUCKET)
 
     _run_available(lines_stream, handle, f"{root}/checkpoint")
-    return clean_root, quarantine_path
+    return clean, quarantine_path
 
 
-def _last_version(spark: SparkSession, clean_root: str) -> str | None:
-    from eventlake.sources.writers import partition_values
+def _stored_buckets(spark: SparkSession, path: str) -> DataFrame:
+    """The clean rows at ``path`` with their bucket; none if nothing was written yet."""
+    schema = T.StructType([*CLEAN_EVENT_SCHEMA.fields, T.StructField(BUCKET, T.IntegerType())])
+    folder, fs = hadoop_path(spark, path)
+    return spark.read.schema(schema).parquet(path) if fs.exists(folder) else spark.createDataFrame([], schema)
 
-    versions = [int(v) for v in partition_values(spark, clean_root, "batch")]
-    return f"{clean_root}/batch={max(versions)}" if versions else None
+
+def _complete_lines(spark: SparkSession, batch_df: DataFrame, batch_id: int, root: str) -> DataFrame:
+    """The lines of this and earlier micro-batches whose file's header is known by now.
+
+    Headers seen so far and lines still without one are kept per micro-batch.
+    """
+    headers, held = f"{root}/headers", f"{root}/held"
+    if batch_id > 0:
+        for folder in (held, headers):
+            earlier = spark.read.schema(batch_df.schema).parquet(f"{folder}/batch={batch_id - 1}")
+            batch_df = batch_df.unionByName(earlier)
+    batch_df.where("line_no = 1").distinct().write.mode("overwrite").parquet(f"{headers}/batch={batch_id}")
+    known = spark.read.schema(batch_df.schema).parquet(f"{headers}/batch={batch_id}")
+    data = batch_df.where("line_no > 1")
+    data.join(known, "file_name", "left_anti").write.mode("overwrite").parquet(f"{held}/batch={batch_id}")
+    return data.join(known, "file_name", "left_semi").select(batch_df.columns).unionByName(known)
 
 
 def stream_clean_delivery_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean table after streaming all vendor files through the lenient cleaning."""
     ensure_utc(spark)
     root = run_folder(spark, "stream_clean_delivery_files")
-    clean_root, _ = run_stream_clean_files(spark, _stream(spark, tables_dir, "delivery_lines"), root)
-    latest = _last_version(spark, clean_root)
-    if latest is not None:
-        held = spark.read.schema("file_name string, line_no long, line string").parquet(latest.replace("/clean/", "/held/"))
+    clean, _ = run_stream_clean_files(spark, _stream(spark, tables_dir, "delivery_lines"), root)
+    batches = [int(v) for v in partition_values(spark, f"{root}/held", "batch")]
+    if batches:  # lines whose file never got a header
+        held = spark.read.schema("file_name string, line_no long, line string").parquet(f"{root}/held/batch={max(batches)}")
         raise_on_missing_columns(required_column_check(held))
-    if latest is None:
-        return spark.createDataFrame([], CLEAN_EVENT_SCHEMA)
-    return spark.read.schema(CLEAN_EVENT_SCHEMA).parquet(latest)
-
-
-def stream_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    """Rejected rows appended by the streaming cleaning, in the quarantine layout."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
+    return _stored_buckets(spark, clean).drop(BUCKET)

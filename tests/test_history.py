@@ -125,8 +125,7 @@ def test_nightly_run_repeats_and_stops(spark, sf_small):
     assert report == rows_of(reports.campaign_roas_frame(loaded, costs))
     assert run() == report
     # A row stored twice, as a faulty job would leave it.
-    table = store.table_path(store.progress()["table"])
-    store.table(store.progress()["table"]).limit(1).write.partitionBy("event_day").mode("append").parquet(table)
+    store.table().limit(1).write.partitionBy("event_day").mode("append").parquet(store.table_path)
     with pytest.raises(QualityGateError, match="duplicate_event_ids"):
         run()
     assert rows_of(spark.read.schema(nightly.REPORT_SCHEMA).parquet(f"{folder}/report").select(*nightly.REPORT_SCHEMA.names)) == report

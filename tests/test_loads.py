@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators import aggregates as agg
 from eventlake.operators import upsert
-from eventlake.plans import files, loads, monitoring, reports
+from eventlake.plans import files, loads, monitoring, reports, restatement
 from eventlake.plans.events import strict_events
 from eventlake.schemas import STRICT_DELIVERY_SCHEMA
 from eventlake.session import run_folder
@@ -111,7 +111,7 @@ def test_stream_daily_equals_daily_of_final_target(spark, sf_small):
 
 
 def test_restated_days_equal_full_recompute(spark, sf_medium):
-    restated = loads.restate_late_days(spark, sf_medium)
+    restated = restatement.restate_late_days(spark, sf_medium)
     after = loads.incremental_upsert_load(spark, sf_medium)
     full = agg.to_double(agg.daily_app_revenue(after), ["daily_revenue"])
     cond = full["app_id"].eqNullSafe(restated["app_id"]) & (full["event_date"] == restated["event_date"])

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.revenue import strict_revenue
 from eventlake.plans import files, loads
-from eventlake.plans.events import strict_events
 from eventlake.schemas import STRICT_DELIVERY_SCHEMA
 from eventlake.session import run_folder
 from eventlake.sources.delivery_csv import required_column_check, split_fields
@@ -30,7 +29,7 @@ def test_streams_over_split_files_equal_the_batch_jobs(spark, sf_small, tmp_path
     one_by_one = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(f"{tables}/delivery_lines.parquet")
     root = run_folder(spark, "split-test")
     streaming.run_stream_clean_files(spark, one_by_one, root)
-    assert rows(spark.read.parquet(streaming._last_version(spark, f"{root}/clean"))) == want
+    assert rows(streaming._stored_buckets(spark, f"{root}/clean").drop(streaming.BUCKET)) == want
     assert rows(streaming.stream_incremental_load(spark, tables)) == rows(loads.sequential_batch_load(spark, tables))
 
 
@@ -66,11 +65,22 @@ def test_large_amounts_count_in_full(spark):
     assert [r[0] for r in frame.select(strict_revenue(F.col("t"))).collect()] == [Decimal("12345678901.00"), Decimal("5.00"), None]
 
 
-def test_restated_days_include_events_without_a_day(spark, odd_dir):
-    restated = loads.restate_late_days(spark, odd_dir).collect()
-    touched = loads.touched_pairs(loads.upsert.changed_event_rows(loads._one_load(spark, odd_dir).merged))
-    left = {(r.app_id, r.event_date) for r in loads._one_load(spark, odd_dir).target.select("app_id", F.to_date("event_time").alias("event_date")).collect()}
-    assert {(r.app_id, r.event_date) for r in restated} == {tuple(r) for r in touched.collect()} & left
-    audit = loads.restatement_audit(spark, odd_dir).collect()
-    assert len({(r.app_id, r.event_date) for r in audit}) == len(audit)
-    assert strict_events(spark, odd_dir).where("event_time is null").count() > 0
+def test_streamed_clean_table_rewrites_only_touched_buckets(spark, tmp_path):
+    def event(number, hour):
+        return f"e{number},u,a,open,2026-01-01T10:00:00Z,2026-01-01T{hour}:00:00Z,US,search,c,,false"
+
+    def arrive(name, *events):
+        lines_frame(spark, {name: [HEADER, *events]}).coalesce(1).write.mode("append").parquet(f"{tmp_path}/lines")
+
+    def run():
+        stream = spark.readStream.schema("file_name string, line_no int, line string").parquet(f"{tmp_path}/lines")
+        clean, _ = streaming.run_stream_clean_files(spark, stream, f"{tmp_path}/run", buckets=50)
+        files_of = {f.split("event_bucket=")[1] for f in spark.read.parquet(clean).inputFiles()}
+        return files_of, {r.event_id: r.ingested_at.hour for r in spark.read.parquet(clean).collect()}
+
+    arrive("a.csv", *[event(i, 11) for i in range(40)])
+    before, _ = run()
+    arrive("b.csv", event(3, 12), event(4, 10))
+    after, kept = run()
+    assert 0 < len(before - after) <= 2 and len(before) == len(after)
+    assert kept == {f"e{i}": 12 if i == 3 else 11 for i in range(40)}
