@@ -1,11 +1,13 @@
 """The main text of web pages, by the ratio of text to tags.
 
 A page is read as a stream of parser events and cut into lines at its block elements.
-Article text has many characters per tag, menus and lists of links have few. The
-ratios are smoothed over neighbouring lines, and a threshold splits the lines into
-content and the rest. The parts of the page that hold content lines are kept whole, so
-that short paragraphs and headings of an article survive; elements that are never
-article text, such as menus, forms, adverts and reader comments, are left out first.
+Article text has many characters per tag; menus and lists of links have none that are not
+part of a link. The ratios are smoothed over neighbouring lines, and a threshold splits
+the lines into content and the rest. Parts of the page without any content line go. In
+the others, a run of lines that are nothing but links goes unless it is so short that the
+text around lifts its smoothed ratio to half of what the text has on average; headings and
+short paragraphs of an article survive. Elements that are
+never article text, such as forms, adverts and reader comments, are left out first.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +40,7 @@ BLOCKS = frozenset(
 _PARTS = frozenset("article main section div td body".split())
 _ARTICLES = frozenset(("article", "main"))
 #: Elements that end where the next one of the same kind starts.
-_UNCLOSED = frozenset("p li dt dd td th tr option".split())
+_UNCLOSED = frozenset("p li dt dd td th tr option a".split())
 #: Words in the class, id or role of an element that mark it as no part of the article.
 _MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|overlay|newsletter"
@@ -49,23 +52,23 @@ _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECAS
 
 
 class _Lines(HTMLParser):
-    """Collects ``(text, tags, part, in an article)`` per line of a page."""
+    """Collects ``(text, characters outside links, tags, part, in an article)`` per line of a page."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
-        self.open: list[tuple[str, bool, int, bool]] = []  # tag, left out, part, in an article
+        self.lines: list[tuple[str, int, int, int, bool]] = []
+        self.open: list[tuple[str, bool, bool, int, bool]] = []  # tag, left out, in a link, part, in an article
         self.text: list[str] = []
-        self.tags = self.parts = 0
+        self.own = self.tags = self.parts = 0
 
-    def _state(self) -> tuple[bool, int, bool]:
-        return self.open[-1][1:] if self.open else (False, 0, False)
+    def _state(self) -> tuple[bool, bool, int, bool]:
+        return self.open[-1][1:] if self.open else (False, False, 0, False)
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, *self._state()[1:]))
-        self.text, self.tags = [], 0
+            self.lines.append((text, self.own, self.tags, *self._state()[2:]))
+        self.text, self.own, self.tags = [], 0, 0
 
     def _end_head(self, inner: bool = False) -> None:
         """Close a head whose end tag is missing, with ``inner`` also if elements in it are open."""
@@ -91,9 +94,10 @@ class _Lines(HTMLParser):
                     del self.open[i:]
                 if i >= len(self.open) or self.open[i][0] in _PARTS or self.open[i][0] in ("ul", "ol", "dl", "table"):
                     break
-        left_out, part, article = self._state()
+        left_out, linked, part, article = self._state()
         if not left_out:
             told = dict(attrs)
+            linked = linked or (tag == "a" and "href" in told)
             marks = " ".join(filter(None, (told.get(k) for k in ("class", "id", "role"))))
             left_out = (
                 tag in LEFT_OUT
@@ -106,7 +110,7 @@ class _Lines(HTMLParser):
             if tag in _PARTS and not article:
                 self.parts += 1
                 part, article = self.parts, tag in _ARTICLES
-        self.open.append((tag, left_out, part, article))
+        self.open.append((tag, left_out, linked, part, article))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -125,8 +129,10 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if data.strip():
             self._end_head()
-        if not self._state()[0]:
+        left_out, linked, *_ = self._state()
+        if not left_out:
             self.text.append(data)
+            self.own += 0 if linked else len(data.strip())
 
 
 def smoothed(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -144,14 +150,22 @@ def extract_text(html: str) -> str:
     parser.close()
     parser.end_line()
     lines = parser.lines
-    if any(article for *_, article in lines):
-        lines = [line for line in lines if line[3]]
-    if not lines:
-        return ""
-    ratio = smoothed(np.array([len(text) / max(1, tags) for text, tags, *_ in lines]))
-    content = ratio >= min(float(ratio.std()), float(ratio.max()))
-    parts = {line[2] for line, chosen in zip(lines, content.tolist(), strict=True) if chosen}
-    return " ".join(line[0] for line in lines if line[2] in parts)
+    in_article = any(article for *_, article in lines)
+    if in_article:
+        lines = [line for line in lines if line[4]]
+    if not any(own for _, own, *_ in lines):  # links at most
+        return " ".join(line[0] for line in lines) if in_article else ""
+    chars = np.array([own for _, own, *_ in lines])
+    ratio = smoothed(chars / np.maximum(1, [tags for _, _, tags, *_ in lines]))
+    amid_text = float(chars @ ratio) / int(chars.sum()) / 2
+    least = min(float(ratio.std()), float(ratio.max()))
+    parts = {line[3] for line, near in zip(lines, ratio.tolist(), strict=True) if near >= least}
+    kept = []
+    for (part, own), run in groupby(zip(lines, ratio.tolist(), strict=True), lambda x: (x[0][3], x[0][1] > 0)):
+        texts, near = zip(*((line[0], r) for line, r in run), strict=True)
+        if part in parts and (own or sum(near) >= amid_text * len(near)):
+            kept += texts
+    return " ".join(kept)
 
 
 def extract_pages(pages: DataFrame, html_column: str = "html") -> DataFrame:
