@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.llm.components import connected_components
-from eventlake.llm.shared_rows import split_by_ids
+from eventlake.llm.shared_rows import join_spread, split_by_ids
 from eventlake.llm.words import SPACED, mixed, word_blocks
 from eventlake.session import run_folder
 from eventlake.sources.tables import read_table
@@ -162,10 +162,17 @@ def join_near_duplicates(
     linked = _compare(texts, pairs, shingle_words, percent)
     roots = connected_components(links.union(linked), "jaccard_join")
 
-    members = rows.select("id", "set", "n").join(roots.withColumnRenamed("node", "set"), "set", "left")
-    members = members.withColumn("root", F.coalesce("root", "set"))
-    names = members.where("n > 0").groupBy("root").agg(F.min("id").alias("component_id"))
-    named = members.where("n > 0").join(names, "root").select("id", "n", "component_id")
+    # one row per set, then one per component, so that frequent ones can be told and split
+    filled = rows.where("n > 0").select("id", "set", F.col("n").alias("size"))
+    filled.groupBy("set").agg(F.min("id").alias("id"), F.count("*").alias("n")).write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
+    placed = sets.select("set", "id").join(roots.withColumnRenamed("node", "set"), "set", "left")
+    placed.withColumn("root", F.coalesce("root", "set")).write.parquet(f"{folder}/placed")
+    placed = spark.read.parquet(f"{folder}/placed")
+    placed.groupBy("root").agg(F.min("id").alias("component_id"), F.count("*").alias("n")).write.parquet(f"{folder}/names")
+    names = spark.read.parquet(f"{folder}/names")
+    components = join_spread(placed.select("set", "root"), names.drop("n"), ["root"], "set", names).drop("root")
+    named = join_spread(filled, components, ["set"], "id", sets).select("id", F.col("size").alias("n"), "component_id")
     alone = rows.where("n = 0").select("id", "n", F.col("id").alias("component_id"))
     return named.union(alone).select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), "component_id")
 

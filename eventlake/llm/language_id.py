@@ -22,12 +22,17 @@ from pyspark.sql import types as T
 from eventlake.llm.words import DistinctWords, Rows, remembered, text_blocks, word_spans
 from eventlake.sources.tables import read_table
 
+#: Runs of letters; signs like ² and ½ also match, so a run counts only if it has a letter.
 _LETTERS = re.compile(r"[^\W\d_]+")
 #: Bytes of letters: ASCII letters and everything beyond ASCII.
 _LETTER_BYTES = np.array([chr(b).isalpha() or b >= 128 for b in range(256)])
 LONGEST_GRAM = 5
 
 
+def _has_letter(word: str) -> bool:
+    return any(map(str.isalpha, word))
+
+
 class LanguageModel:
     """Log frequencies of words and character n-grams per language.
 
@@ -90,7 +95,7 @@ class _Scorer:
     def _learn(self, texts: list[str]) -> None:
         out = np.zeros((len(texts), len(self.model.languages) + 1), np.float32)
         for row, text in zip(out, texts, strict=True):
-            for word in _LETTERS.findall(text.lower()):
+            for word in filter(_has_letter, _LETTERS.findall(text.lower())):
                 row[:-1] += self.model.score(word)
                 row[-1] += 1
         self.scores.add(out)
@@ -131,7 +136,7 @@ def learn_languages(
         for batch in batches:
             found: Counter = Counter()
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                found.update((lang, w) for w in _LETTERS.findall(text.lower()))
+                found.update((lang, w) for w in _LETTERS.findall(text.lower()) if _has_letter(w))
             rows = [(lang, word, n) for (lang, word), n in found.items()]
             yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=["lang", "word", "n"]).astype({"n": "int64"}))
 

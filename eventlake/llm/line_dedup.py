@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.llm.decontamination import merged
-from eventlake.llm.shared_rows import split_by_ids
+from eventlake.llm.shared_rows import join_spread, split_by_ids
 from eventlake.llm.words import SPACED, Words, mixed, word_blocks
 from eventlake.session import run_folder
 from eventlake.sources.tables import read_table
@@ -158,7 +158,7 @@ def drop_repeated_passages(
 
     A new column ``removed_words`` counts the deleted words (a column of that name is
     replaced). Case and white space do not matter for the comparison. An exact copy
-    becomes empty. Rows that share an id count as one document; rows without id or text
+    of ``least_words`` or more becomes empty. Rows that share an id count as one document; rows without id or text
     stay as they are. ``least_words`` must be at least 49, the length from which two
     texts certainly share a line.
     """
@@ -189,15 +189,19 @@ def drop_repeated_passages(
     found = versioned.mapInArrow(
         lines, T.StructType([id_field, T.StructField("line", T.LongType()), T.StructField("whole", T.BooleanType())])
     )
-    first = found.groupBy("line", "whole").agg(F.min("id").alias("source"), F.max("id").alias("last"), (F.count("*") > 2).alias("further"))
-    first = first.where("source <> last")
+    first = found.groupBy("line", "whole").agg(F.min("id").alias("source"), F.max("id").alias("last"), F.count("*").alias("n"))
     path = run_folder(spark, "line_dedup")
-    met = found.join(first, ["line", "whole"]).where("id <> source")
+    first.where("source <> last").drop("last").write.parquet(f"{path}/repeated")
+    first = spark.read.parquet(f"{path}/repeated")
+    further = first.select("line", "whole", "source", (F.col("n") > 2).alias("further"))
+    met = join_spread(found, further, ["line", "whole"], "id", first).where("id <> source")
     met = met.groupBy("id", "source", F.when(F.col("whole"), F.col("line")).alias("version")).agg(F.max("further").alias("further"))
     met.write.parquet(f"{path}/pairs")
     met = spark.read.parquet(f"{path}/pairs")
     copies = met.where("version is not null").select("id", "version")  # equal texts need no alignment
-    pairs = met.where("version is null").select("id", "source", "further").join(copies, "id", "left_anti")
+    met.where("version is null").select("id", "source", "further").join(copies, "id", "left_anti").write.parquet(f"{path}/aligning")
+    pairs = spark.read.parquet(f"{path}/aligning")
+    pairs.groupBy("source").agg(F.count("*").alias("n")).write.parquet(f"{path}/sources")
 
     later, earlier = (split_by_ids(texts, pairs.select(side), "id")[0] for side in ("id", "source"))
     sources = earlier.select(F.col("id").alias("source"), F.col("text").alias("source_text"))
@@ -229,7 +233,7 @@ def drop_repeated_passages(
     longs, version = T.ArrayType(T.LongType()), T.StructField("version", T.LongType())
     lists = [T.StructField(c, longs) for c in ("starts", "windows", "source_windows")]
     schema = T.StructType([id_field, version, T.StructField("source", kind), T.StructField("blocks", T.ArrayType(longs)), *lists])
-    both = later.join(pairs, "id").join(sources, "source")
+    both = join_spread(later.join(pairs, "id"), sources, ["source"], "id", spark.read.parquet(f"{path}/sources"))
     both = both.select("id", F.xxhash64("text").alias("version"), "source", "further", "text", "source_text")
     both.mapInArrow(align, schema).write.parquet(f"{path}/aligned")
     aligned = spark.read.parquet(f"{path}/aligned")

@@ -1,7 +1,9 @@
-"""Reading a few rows of a large table without moving the rest of it."""
+"""Joins that move few rows of a large table, and joins on keys that many rows share."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from eventlake.session import run_folder
 
 #: Bins for ids: the broadcast set of bins has at most this many rows, whatever the table's size.
 BINS = 1 << 20
+#: A key that more than one in so many rows have is split.
+PIECES = 1000
 
 
 def split_by_ids(rows: DataFrame, ids: DataFrame, id_column: str) -> tuple[DataFrame, DataFrame]:
@@ -35,3 +39,19 @@ def without_ids(rows: DataFrame, ids: DataFrame, id_column: str, job: str) -> Da
     ids = spark.read.parquet(path)
     near, far = split_by_ids(rows, ids, id_column)
     return near.join(ids, near[id_column] == ids["_id"], "left_anti").union(far)
+
+
+def join_spread(many: DataFrame, few: DataFrame, keys: Sequence[str], spread: str, counts: DataFrame) -> DataFrame:
+    """Inner join of ``many`` with ``few``, which has one row per key, without a task for a whole frequent key.
+
+    ``counts`` is a stored table with the rows ``n`` that ``many`` has per key. The rows of a
+    key with more than one in ``PIECES`` of them are dealt over several tasks by the
+    column ``spread``, and its row of ``few`` is sent to each of these. There are fewer
+    than ``PIECES`` such keys, whatever the size of the table.
+    """
+    piece = max(1, (counts.agg(F.sum("n")).first()[0] or 0) // PIECES)
+    hot = F.broadcast(counts.where(F.col("n") > piece).select(*keys, F.ceil(F.col("n") / piece).alias("_pieces")))
+    pieces = F.coalesce("_pieces", F.lit(1))
+    dealt = many.join(hot, list(keys), "left").withColumn("_piece", F.pmod(F.xxhash64(spread), pieces))
+    copies = few.join(hot, list(keys), "left").withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)))
+    return dealt.drop("_pieces").join(copies.drop("_pieces"), [*keys, "_piece"]).drop("_piece")
