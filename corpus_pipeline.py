@@ -28,8 +28,13 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def delete_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages of an earlier one; those of which nothing is left go."""
-    left = drop_repeated_passages(docs).where("removed_words = 0 or text <> ''")
+    """Documents without the passages of an earlier one.
+
+    A document of which four fifths or more stand in earlier ones is a near duplicate. It goes
+    whole, since the scraps left of it would resemble nothing at the next stage.
+    """
+    left_words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    left = drop_repeated_passages(docs).where((F.col("removed_words") == 0) | (4 * left_words > F.col("removed_words")))
     n_chars = F.when(F.col("removed_words") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
