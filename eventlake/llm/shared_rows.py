@@ -47,10 +47,12 @@ def join_spread(many: DataFrame, few: DataFrame, keys: Sequence[str], spread: st
     ``counts`` is a stored table with the rows ``n`` that ``many`` has per key. The rows of a
     key with more than one in ``PIECES`` of them are dealt over several tasks by the
     column ``spread``, and its row of ``few`` is sent to each of these. There are fewer
-    than ``PIECES`` such keys, whatever the size of the table.
+    than ``PIECES`` such keys, whatever the size of the table, so only the most frequent
+    ``PIECES`` keys are looked at.
     """
     piece = max(1, (counts.agg(F.sum("n")).first()[0] or 0) // PIECES)
-    hot = F.broadcast(counts.where(F.col("n") > piece).select(*keys, F.ceil(F.col("n") / piece).alias("_pieces")))
+    hot = counts.orderBy(F.desc("n")).limit(PIECES).select(*keys, F.ceil(F.col("n") / piece).alias("_pieces"))
+    hot = F.broadcast(hot)
     pieces = F.coalesce("_pieces", F.lit(1))
     dealt = many.join(hot, list(keys), "left").withColumn("_piece", F.pmod(F.xxhash64(spread), pieces))
     copies = few.join(hot, list(keys), "left").withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)))

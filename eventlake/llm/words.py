@@ -123,7 +123,11 @@ def _hashed(data: np.ndarray, offsets: np.ndarray, flags: np.ndarray) -> Words:
 
 
 def word_blocks(texts: pa.Array, flags: np.ndarray) -> Iterator[tuple[int, int, Words]]:
-    """``(first, end, words)`` for each run of texts; NULL texts have no words."""
+    """``(first, end, words)`` for each run of texts; NULL texts have no words.
+
+    What an earlier job remembered in this worker is let go, as hashing needs none of it.
+    """
+    _remembered.clear()
     for first, end, data, offsets in text_blocks(texts):
         yield first, end, _hashed(data, offsets, flags)
 
