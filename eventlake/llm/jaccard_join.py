@@ -156,7 +156,10 @@ def join_near_duplicates(
     links = spark.read.parquet(f"{folder}/links")
     known = connected_components(links, "jaccard_join")
     _shared_shingles(rows.where("prefix is not null")).write.parquet(f"{folder}/shared")
-    pairs = _candidates(classes, spark.read.parquet(f"{folder}/shared"), known, percent)
+    # many branches of the search read the components found so far, so these are joined once
+    placed = classes.drop("homes_n").join(known.withColumnRenamed("node", "set"), "set", "left")
+    placed.withColumn("root", F.coalesce("root", "set")).write.parquet(f"{folder}/known")
+    pairs = _candidates(spark.read.parquet(f"{folder}/known"), spark.read.parquet(f"{folder}/shared"), percent)
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     linked = _compare(texts, pairs, shingle_words, percent)
@@ -267,9 +270,8 @@ def _shared_shingles(rows: DataFrame) -> DataFrame:
     return entries.join(repeated, "shingle", "left_semi").distinct()
 
 
-def _candidates(classes: DataFrame, shared: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes ``(a, b)`` in different components that may be alike enough."""
-    placed = classes.join(known.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
+def _candidates(placed: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes ``(a, b)`` in different components, named by ``root``, that may be alike enough."""
     groups = placed.groupBy("grp").agg(
         *[F.first(c).alias(c) for c in ("n", "last", "homes")],
         # a group within one component takes part under that component's name, any other under its own
