@@ -12,9 +12,10 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +28,8 @@ SHINGLE_WORDS = 5
 BAND_PLACES = 5
 #: Texts of one band that are compared at once are at most about two blocks of this size.
 BLOCK = 400
+#: Documents that are sorted together, as long as this makes no more than so many buckets.
+BUCKET_ROWS, MOST_BUCKETS = 2000, 20_000
 
 _rng = np.random.default_rng(1997)
 #: Odd factors make ``factor * x + shift`` a permutation of the 32-bit numbers.
@@ -124,44 +127,30 @@ def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(shingles[a:b])
 
 
-def with_next_text(docs: DataFrame, id_column: str, text_column: str, per_bucket: int = 2000) -> DataFrame:
+def with_next_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """``docs`` in buckets of neighbouring ids, each followed by the document that comes next.
 
     The order is descending by id, NULL ids last and equal ids by text; after the last
-    document comes the first. Returns ``(bucket, guest, id, text)``; a guest is a copy of
-    the first document of the following bucket. Only these copies are sent twice.
+    document comes the first. Returns ``(guest, bucket, id, text)``; a guest is a copy of
+    the first document of the following bucket. Only these copies are sent twice. Spark
+    finds the borders by sampling the ids. Their number is bounded, and a row's bucket is
+    found by halving, so neither the plan nor the work per row grows with the table.
     """
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text"))
     place = F.coalesce(F.col("id").cast("double"), F.lit(float("-inf")))
-    n = max(1, -(-docs.count() // per_bucket))
-    known = rows.select(place.alias("at")).where(F.col("at") > float("-inf"))
-    cuts = known.approxQuantile("at", [i / n for i in range(1, n)], 0.2 / n) if n > 1 else []
-    rows = rows.withColumn("bucket", _bucket(place, sorted(set(cuts))))
-    tops = rows.groupBy("bucket").agg(F.max("id").alias("top")).orderBy(F.desc("bucket")).collect()
-    follow = [(tops[i - 1]["bucket"], own["bucket"]) for i, own in enumerate(tops)]
-    spark = docs.sparkSession
-    firsts = spark.createDataFrame(
-        [(tops[i]["bucket"], tops[i]["top"], to) for i, (to, _) in enumerate(follow)],
-        T.StructType(
-            [
-                T.StructField("bucket", T.IntegerType()),
-                T.StructField("top", docs.schema[id_column].dataType),
-                T.StructField("to", T.IntegerType()),
-            ]
-        ),
-    )
-    first = F.broadcast(firsts)  # one row per bucket
-    guests = rows.join(first, (rows["bucket"] == first["bucket"]) & rows["id"].eqNullSafe(first["top"]))
-    own = rows.select("bucket", F.lit(False).alias("guest"), "id", "text")
-    return own.union(guests.select("to", F.lit(True), "id", "text"))
-
-
-def _bucket(place: Column, cuts: list[float]) -> Column:
-    """How many of the sorted ``cuts`` are at most ``place``, found by halving."""
-    if not cuts:
-        return F.lit(0)
-    bounds = F.array(*map(F.lit, cuts))
-    return F.size(F.filter(bounds, lambda cut: cut <= place))
+    n = max(1, min(MOST_BUCKETS, -(-docs.count() // BUCKET_ROWS)))
+    ranges = rows.select(place.alias("at")).repartitionByRange(n, "at").select("at", F.spark_partition_id().alias("part"))
+    tops = np.sort([r[0] for r in ranges.groupBy("part").agg(F.max("at")).select("max(at)").collect()])
+    shared = docs.sparkSession.sparkContext.broadcast(tops)
+
+    @F.pandas_udf("array<int>")
+    def buckets(at: pd.Series) -> pd.Series:
+        """The row's own bucket and, for the first document of a bucket, the one before it."""
+        own = np.searchsorted(shared.value, at.to_numpy())
+        first = shared.value[own] == at.to_numpy()
+        return pd.Series([[b, (b + 1) % len(shared.value)] if f else [b] for b, f in zip(own.tolist(), first.tolist(), strict=True)])
+
+    return rows.select(F.posexplode(buckets(place)).alias("guest", "bucket"), "id", "text").withColumn("guest", F.col("guest") == 1)
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
