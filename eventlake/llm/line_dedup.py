@@ -189,8 +189,10 @@ def drop_repeated_passages(
     found = versioned.mapInArrow(
         lines, T.StructType([id_field, T.StructField("line", T.LongType()), T.StructField("whole", T.BooleanType())])
     )
-    first = found.groupBy("line", "whole").agg(F.min("id").alias("source"), F.max("id").alias("last"), F.count("*").alias("n"))
     path = run_folder(spark, "line_dedup")
+    found.write.parquet(f"{path}/lines")  # read twice, but cut from the texts once
+    found = spark.read.parquet(f"{path}/lines")
+    first = found.groupBy("line", "whole").agg(F.min("id").alias("source"), F.max("id").alias("last"), F.count("*").alias("n"))
     first.where("source <> last").drop("last").write.parquet(f"{path}/repeated")
     first = spark.read.parquet(f"{path}/repeated")
     further = first.select("line", "whole", "source", (F.col("n") > 2).alias("further"))
