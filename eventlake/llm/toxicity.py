@@ -320,7 +320,7 @@ class _Scorer:
     """Features of the distinct suspicious chunks a worker has met."""
 
     def __init__(self, model: ToxicityModel):
-        self.model, self.known = model, DistinctWords(self._learn, self._forget)
+        self.model, self.known = model, DistinctWords(self._learn, self._forget, 150_000)
         self.suspects = _Suspects(model.features)
         self._forget()
 
