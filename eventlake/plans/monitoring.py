@@ -268,10 +268,6 @@ def outage_blast_radius(
     )
 
 
-def broadcast_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "apps")
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the reports above.
 # ---------------------------------------------------------------------------
