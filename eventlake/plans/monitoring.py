@@ -379,3 +379,15 @@ framed AS (
 SELECT app_id, hour_start, revenue, trailing_median, baseline_days, revenue / trailing_median AS revenue_ratio
 FROM framed WHERE baseline_days >= 7 AND trailing_median > 0 AND revenue < 0.5 * trailing_median"""
 )
+
+CORRECTION_SUMMARY_SQL = (
+    strict_events_sql()
+    + """,
+received AS (
+    SELECT event_id, count(*) AS deliveries, count(DISTINCT revenue) + CAST(count(*) > count(revenue) AS INT) AS amounts
+    FROM events_real GROUP BY event_id
+)
+SELECT app_id, media_source, count(*) AS events, count(*) FILTER (WHERE deliveries > 1) AS redelivered,
+       count(*) FILTER (WHERE amounts > 1) AS amount_corrected
+FROM events JOIN received USING (event_id) GROUP BY ALL"""
+)

@@ -18,7 +18,7 @@ from eventlake.functions.keys import sha256_hex
 from eventlake.functions.time import utc_day
 from eventlake.operators.joins import as_of_lookup
 from eventlake.plans.events import strict_events, strict_events_sql
-from eventlake.plans.reports import campaign_roas_frame
+from eventlake.plans.reports import CAMPAIGN_ROAS_SQL, campaign_roas_frame
 from eventlake.schemas import CAMPAIGN_TIE_COLUMNS
 from eventlake.session import ensure_utc, run_folder
 from eventlake.sources.tables import read_table
@@ -376,3 +376,58 @@ EVENT_FUNNEL_COUNTS_SQL = (
 SELECT app_id, campaign, event_name, count(*) AS events, count(DISTINCT user_id) AS users
 FROM events GROUP BY ALL"""
 )
+
+_VERSION_ON_DATE_SQL = (
+    f"LEFT JOIN ({CAMPAIGN_NAME_HISTORY_SQL}) h ON h.campaign = r.campaign"
+    " AND r.date >= h.valid_from AND (h.valid_to IS NULL OR r.date < h.valid_to)"
+)
+
+FACT_CAMPAIGN_DAILY_SQL = (
+    strict_events_sql(CAMPAIGN_TIE_COLUMNS)
+    + f""",
+earned AS (
+    SELECT event_date AS date, app_id, media_source, campaign, CAST(sum(coalesce(revenue, 0)) AS DOUBLE) AS revenue
+    FROM events GROUP BY ALL
+),
+spent AS (
+    SELECT date, app_id, media_source, campaign, CAST(sum(cost_usd) AS DOUBLE) AS cost,
+           CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks) AS BIGINT) AS clicks
+    FROM campaign_costs GROUP BY ALL
+)
+SELECT r.date, r.app_id, r.media_source, r.campaign, CAST(strftime(r.date, '%Y%m%d') AS INTEGER) AS date_key,
+       sha256(r.app_id) AS app_sk, sha256(r.media_source) AS media_source_sk, h.campaign_sk,
+       coalesce(r.revenue, 0) AS revenue, coalesce(r.cost, 0) AS cost, r.impressions, r.clicks,
+       coalesce(r.revenue, 0) / nullif(r.cost, 0) AS roas
+FROM (SELECT * FROM earned FULL JOIN spent USING (date, app_id, media_source, campaign)) r
+{_VERSION_ON_DATE_SQL}"""
+)
+
+FACT_CAMPAIGN_NAMES_AS_OF_SQL = f"SELECT r.*, h.name FROM ({CAMPAIGN_ROAS_SQL}) r {_VERSION_ON_DATE_SQL}"
+
+FACT_CAMPAIGN_NAMES_CURRENT_SQL = f"""
+SELECT r.*, h.name FROM ({CAMPAIGN_ROAS_SQL}) r
+LEFT JOIN ({CAMPAIGN_NAME_HISTORY_SQL}) h ON h.campaign = r.campaign AND h.is_current"""
+
+CAMPAIGN_LIFETIME_ROAS_SQL = f"""
+SELECT r.campaign, any_value(h.name) AS current_name, sum(r.revenue) AS revenue, sum(r.cost) AS cost,
+       sum(r.revenue) / nullif(sum(r.cost), 0) AS roas, count(DISTINCT r.date) FILTER (WHERE r.cost > 0) AS days_with_cost
+FROM ({CAMPAIGN_ROAS_SQL}) r
+LEFT JOIN ({CAMPAIGN_NAME_HISTORY_SQL}) h ON h.campaign = r.campaign AND h.is_current
+WHERE r.campaign IS NOT NULL GROUP BY r.campaign"""
+
+CAMPAIGN_COST_PER_INSTALL_SQL = (
+    strict_events_sql()
+    + """,
+feeds AS (
+    SELECT event_date AS date, app_id, media_source, campaign, 1 AS install, 0 AS cost_usd, NULL AS impressions, NULL AS clicks
+    FROM events WHERE event_name = 'install'
+    UNION ALL
+    SELECT date, app_id, media_source, campaign, 0, cost_usd, impressions, clicks FROM campaign_costs
+)
+SELECT date, app_id, media_source, campaign, CAST(sum(install) AS BIGINT) AS installs, CAST(sum(cost_usd) AS DOUBLE) AS cost,
+       CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks) AS BIGINT) AS clicks,
+       CAST(sum(cost_usd) AS DOUBLE) / nullif(sum(install), 0) AS cpi, sum(clicks) / nullif(sum(impressions), 0) AS ctr
+FROM feeds
+WHERE date IS NOT NULL AND app_id IS NOT NULL AND media_source IS NOT NULL AND campaign IS NOT NULL
+GROUP BY ALL"""
+)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +51,24 @@ def test_clean_quarantine_counters_match_python(spark, request, folder):
     )
 
 
+@pytest.mark.parametrize("folder", ["sf_medium", "odd_dir"])
+def test_file_reports_match_python(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    clean, rejected, _ = brute_cleaning.clean(tables_dir)
+    reasons = files.quarantine_reason_summary(spark, tables_dir).collect()
+    assert {(r.file_name, r.quarantine_reason): r.rejected_rows for r in reasons} == Counter((q[0], q[2]) for q in rejected)
+    countries = Counter(r["country"] for r in brute_cleaning.read(tables_dir)[0])
+    found = sorted(tuple(r) for r in files.country_normalization_map(spark, tables_dir).collect())
+    assert found == sorted((text, brute_cleaning.country(text), n) for text, n in countries.items())
+    for day in sorted({row[4].date() for row in clean})[:3] + [files.DEFAULT_REPORT_DAY]:
+        pairs = defaultdict(float)
+        for row in clean:
+            if row[4].date() == day:
+                pairs[row[2], row[7]] += row[9]
+        found = [(r.key, round(r.revenue, 4)) for r in files.daily_app_source_revenue(spark, tables_dir, day).collect()]
+        assert found == sorted(((f"{a}-{s}", round(v, 4)) for (a, s), v in pairs.items()), key=lambda kv: (-kv[1], kv[0]))
+
+
 def test_parse_error_values_add_up_to_counter(spark, sf_medium):
     per_value = files.revenue_parse_errors_by_value(spark, sf_medium).agg(F.sum("error_rows")).first()[0]
     assert per_value == files.cleaning_run_counters(spark, sf_medium).first().revenue_parse_errors
