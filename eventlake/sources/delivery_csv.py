@@ -39,16 +39,22 @@ def read_csv_folder(spark: SparkSession, folder: str, scratch: str) -> DataFrame
     ``file_name`` is the path below ``folder``. Spark splits large files over tasks, so a
     line's number is its place in its split plus the lines of the file's earlier splits;
     the lines are stored once at ``scratch``, a new folder, to count these. A carriage return at
-    a line's end and a byte order mark at a file's start are left out. As everywhere in
-    Spark, files without any byte and names that start with ``_`` or ``.`` are not seen.
+    a line's end and a byte order mark at a file's start are left out. A file without any
+    byte has one empty line, so that checks of the headers find it. As everywhere in
+    Spark, names that start with ``_`` or ``.`` are not seen.
     """
     root, fs = hadoop_path(spark, folder)
     below = F.length(F.lit(fs.makeQualified(root).toString())) + 2
     files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.[cC][sS][vV]")
-    # the path comes percent-encoded, with plus signs as they are
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    files.option("lineSep", "\n").text(folder).select(
-        F.substr(path, below).alias("file_name"),
+
+    # paths come percent-encoded, with plus signs as they are, and some with an empty host
+    def name(path: str) -> Column:
+        plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+        return F.substr(F.regexp_replace(plain, r"\A(\w+):///", "$1:/"), below).alias("file_name")
+
+    texts = files.option("lineSep", "\n").text(folder)
+    texts.select(
+        name("_metadata.file_path"),
         F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("row"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
@@ -60,7 +66,10 @@ def read_csv_folder(spark: SparkSession, folder: str, scratch: str) -> DataFrame
     number = (F.col("row") + F.col("shift")).cast("int")
     line = F.when(F.col("line_no") == 1, F.regexp_replace("line", r"\A\uFEFF", "")).otherwise(F.col("line"))
     numbered = lines.join(splits, ["file_name", "start"]).withColumn("line_no", number)
-    return numbered.select("file_name", "line_no", line.alias("line"))
+    # Spark lists files without any byte, but reads no row from them
+    listed = spark.createDataFrame([(path,) for path in texts.inputFiles()], "path string").select(name("path"))
+    blank = listed.join(splits, "file_name", "left_anti").select("file_name", F.lit(1).alias("line_no"), F.lit("").alias("line"))
+    return numbered.select("file_name", "line_no", line.alias("line")).union(blank)
 
 
 def split_fields(line: Column) -> Column:

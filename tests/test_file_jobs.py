@@ -56,8 +56,8 @@ def test_csv_files_with_other_headers_and_line_ends(spark, tmp_path):
     write_files(tmp_path, contents)
     found = {r.event_id: (r.source_file, r.ingested_at.hour) for r in files.clean_csv_files(spark, str(tmp_path), run_folder(spark, "q")).collect()}
     assert found == {"e1": ("a/é.CSV", 11), "e2": ("b/x y+z%20.csv", 12)}
-    write_files(tmp_path, {"c/bad.csv": "event_id,user_id\n1,2\n", "c/worse.csv": "\n"})
-    with pytest.raises(ValueError, match="c/bad.csv.*c/worse.csv"):
+    write_files(tmp_path, {"c/bad.csv": "event_id,user_id\n1,2\n", "c/no bytes+.csv": "", "c/worse.csv": "\n"})
+    with pytest.raises(ValueError, match=r"c/bad.csv.*c/no bytes\+.csv.*c/worse.csv"):
         files.clean_csv_files(spark, str(tmp_path), run_folder(spark, "q"))
 
 
