@@ -118,6 +118,26 @@ def _array_median(sorted_values: F.Column) -> F.Column:
     return F.when(n > 0, (lower + upper) / 2)
 
 
+def fill_silent_hours(hourly: DataFrame, reach_days: int) -> DataFrame:
+    """``hourly`` (app, hour, revenue) with the hours between an app's own at zero revenue.
+
+    A wrong device clock may put an event decades too early. Of a long silence only the hours
+    within ``reach_days`` of an hour with events are filled in. The others follow that many
+    days without events, so their baselines are zero, and no hour with events looks back at them.
+    """
+    one_hour, reach = F.expr("INTERVAL 1 HOUR"), F.make_dt_interval(days=F.lit(reach_days))
+    following = F.lead("hour_start").over(Window.partitionBy("app_id").orderBy("hour_start"))
+    start, end = F.col("hour_start"), F.col("_gap_end")
+    hours = F.when(end - start <= reach + reach, F.sequence(start, end, one_hour)).otherwise(
+        F.concat(F.sequence(start, start + reach, one_hour), F.sequence(end + one_hour - reach, end, one_hour))
+    )
+    gaps = hourly.select("app_id", "revenue", "hour_start", F.coalesce(following - one_hour, start).alias("_gap_end"))
+    filled = gaps.select("app_id", "revenue", F.posexplode(hours).alias("_pos", "hour_start"))
+    return filled.select(
+        "app_id", "hour_start", F.when(F.col("_pos") == 0, F.col("revenue")).otherwise(F.lit(0.0)).alias("revenue")
+    )
+
+
 def hourly_revenue_anomalies(
     spark: SparkSession, tables_dir: str, drop_ratio: float = 0.5, min_baseline_days: int = 7, weeks: int = 4
 ) -> DataFrame:
@@ -142,17 +162,11 @@ def hourly_revenue_anomalies(
     hourly = events.groupBy("app_id", F.date_trunc("hour", "event_time").alias("hour_start")).agg(
         agg.revenue_sum().cast("double").alias("revenue")
     )
-    # Each present hour emits itself and the silent hours up to the app's next present hour.
-    one_hour = F.expr("INTERVAL 1 HOUR")
-    following = F.lead("hour_start").over(Window.partitionBy("app_id").orderBy("hour_start"))
-    gap_end = F.coalesce(following - one_hour, F.col("hour_start"))
-    filled = hourly.select("app_id", "revenue", "hour_start", gap_end.alias("_gap_end")).select(
-        "app_id", "revenue", F.posexplode(F.sequence("hour_start", "_gap_end", one_hour)).alias("_pos", "hour_start")
-    )
+    filled = fill_silent_hours(hourly, weeks * 7)
     dense = filled.select(
         "app_id",
         "hour_start",
-        F.when(F.col("_pos") == 0, F.col("revenue")).otherwise(F.lit(0.0)).alias("revenue"),
+        "revenue",
         F.hour("hour_start").alias("_hod"),
         F.datediff(utc_day(F.col("hour_start")), F.lit("1970-01-01").cast("date")).alias("_day_no"),
     )
