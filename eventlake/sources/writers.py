@@ -54,15 +54,22 @@ def dealt_by(rows: DataFrame, column: str, order: Sequence[str] = ()) -> DataFra
 
 
 def overwrite_partitions(
-    rows: DataFrame, path: str, column: str, emptied: Iterable[str] = (), order: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    column: str,
+    emptied: Iterable[str] = (),
+    order: Sequence[str] = (),
+    dealt: bool = False,
 ) -> None:
     """Replace under ``path`` the partitions that ``rows`` has, and leave those ``emptied`` without rows.
 
     ``emptied`` holds values as folder names state them. All other partitions are neither
     read nor written. Repeating an interrupted call with the same rows repairs it, so
-    ``rows`` must not be read from ``path`` itself.
+    ``rows`` must not be read from ``path`` itself. ``dealt`` rows come from files that were
+    written by ``column``; they are not shuffled again.
     """
-    written = dealt_by(rows, column, order).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    sorted_rows = rows.sortWithinPartitions(column, *order) if dealt else dealt_by(rows, column, order)
+    written = sorted_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     written.partitionBy(column).parquet(path)
     nothing = rows.sparkSession.createDataFrame([], T.StructType([f for f in rows.schema.fields if f.name != column]))
     for value in emptied:
@@ -93,5 +100,5 @@ def replace_partitions_since(
     produced = set(partition_values(spark, new_path, column))
     stale = [d for d in partition_values(spark, path, column) if d >= since.isoformat() and d not in produced]
     new = spark.read.schema(schema).parquet(new_path)
-    overwrite_partitions(new, path, column, stale, order)
+    overwrite_partitions(new, path, column, stale, order, dealt=True)
     return new
