@@ -7,6 +7,8 @@ own and no join of figures is needed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,10 @@ from eventlake.operators import aggregates as agg
 from eventlake.operators import cleaning, upsert
 from eventlake.plans.events import strict_events
 from eventlake.plans.files import delivery_lines
-from eventlake.plans.loads import BatchStore, LoadResult, apply_batches, apply_drop, one_load, staged
+from eventlake.plans.loads import BatchStore, LoadResult, apply_batches, apply_drop, one_load, staged, step_name
 from eventlake.schemas import DELIVERY_COLUMNS
 from eventlake.session import run_folder
-from eventlake.sources.writers import hadoop_path, overwrite_partitions
+from eventlake.sources.writers import NULL_PARTITION, hadoop_path, is_complete, overwrite_partitions
 
 DAILY_SCHEMA = "app_id string, daily_revenue decimal(38,2), event_date date"
 ENTRY_SCHEMA = (
@@ -69,6 +71,7 @@ def _figures(shares: DataFrame) -> DataFrame:
         "corrected_at",
         "inserted",
         "overwritten",
+        F.col("events_after").alias("events"),
     )
 
 
@@ -97,6 +100,49 @@ def drop_figures(days: DataFrame, changed: DataFrame) -> DataFrame:
     return _figures(now.unionByName(added).unionByName(taken))
 
 
+def next_figures(figures: DataFrame, changed: DataFrame) -> DataFrame:
+    """Daily figures on both sides of one drop, from those after the drop before it.
+
+    Amounts are exact, so adding the drop's ``changed`` events and taking back their former
+    rows gives what a recount of the whole days would, without reading them.
+    """
+    before, after = F.col("before"), F.col("after")
+    added = changed.select(_share(after, 0, 1, after["ingested_at"], before.isNull()).alias("share"))
+    taken = changed.where(before.isNotNull()).select(_share(before, 0, -1, after["ingested_at"]).alias("share"))
+    revenue, none = F.col("corrected"), F.lit(0)
+    had = figures.where("events > 0").select(
+        F.struct(
+            "app_id", "event_date", F.col("events").alias("events_before"), F.col("events").alias("events_after"),
+            revenue.alias("before"), revenue.alias("after"), F.lit(False).alias("touched"),
+            F.lit(None).cast("timestamp").alias("at"), none.alias("inserted"), none.alias("overwritten"),
+        ).alias("share")
+    )
+    return _figures(had.unionByName(added).unionByName(taken))
+
+
+def keep_daily_figures(store: BatchStore, root: str) -> tuple[DataFrame, Callable[[str, DataFrame], DataFrame]]:
+    """The daily figures of the stored table, and a function that brings them past the next drop.
+
+    The figures after each drop have a folder of their own under ``root``, so a drop that is
+    repeated starts from the same ones.
+    """
+    spark, last = store.spark, store.progress()["last"]
+    newest = f"{root}/after={'start' if last is None else step_name(last)}"
+    if not is_complete(spark, newest):
+        shares = store.events().select(_share(F.struct("app_id", "event_time", "revenue_usd"), 1, 1).alias("share"))
+        _figures(shares).write.mode("overwrite").parquet(newest)
+    figures = spark.read.parquet(newest)
+    schema = figures.schema
+
+    def advance(batch: str, changed: DataFrame) -> DataFrame:
+        nonlocal newest
+        before, newest = spark.read.schema(schema).parquet(newest), f"{root}/after={batch}"
+        next_figures(before, changed).write.mode("overwrite").parquet(newest)
+        return spark.read.schema(schema).parquet(newest)
+
+    return figures, advance
+
+
 def restated(figures: DataFrame) -> DataFrame:
     """The app-days whose figures differ, in the layout of the audit and the ledger."""
     return figures.where(~F.col("original").eqNullSafe(F.col("corrected"))).select(
@@ -120,12 +166,20 @@ def restate_late_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def refresh_daily_revenue(path: str, days: DataFrame, emptied: list[str]) -> None:
-    """Recompute the stored daily revenue at ``path`` for whole ``days``; those ``emptied`` lose their rows.
+def refresh_daily_revenue(path: str, figures: DataFrame) -> None:
+    """Bring the stored daily revenue at ``path`` up to ``figures``, for the days that these say were touched.
 
-    The table is partitioned by event day, and all other days stay as they are. Safe to repeat.
+    The table is partitioned by event day, and all other days stay as they are. Days left
+    without events lose their rows. Safe to repeat.
     """
-    overwrite_partitions(agg.daily_app_revenue(days).select("app_id", "daily_revenue", "event_date"), path, "event_date", emptied)
+    per_day = figures.groupBy("event_date").agg(F.max("touched").alias("touched"), F.max("events").alias("events"))
+    days = per_day.where("touched").collect()  # a row per calendar day
+    emptied = [NULL_PARTITION if d.event_date is None else d.event_date.isoformat() for d in days if d.events == 0]
+    touched = F.broadcast(per_day.where("touched").select(F.col("event_date").alias("_day")))
+    rows = figures.where("events > 0").join(touched, F.col("event_date").eqNullSafe(F.col("_day")), "left_semi")
+    overwrite_partitions(
+        rows.select("app_id", F.col("corrected").alias("daily_revenue"), "event_date"), path, "event_date", emptied
+    )
 
 
 def record_restatement(entries: DataFrame, ledger: str, load: str) -> None:
@@ -160,11 +214,14 @@ def restatement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_with_ledger(store: BatchStore, initial: DataFrame, staging: DataFrame, ledger: str, source: int = 0) -> DataFrame:
     """Apply the drops of ``staging`` one by one and record each one's restated figures; returns the ledger."""
 
-    def record(batch: str, days: DataFrame, changed: DataFrame, emptied: list[str]) -> None:
+    store.start(initial)
+    _, advance = keep_daily_figures(store, f"{store.root}/figures")
+
+    def record(batch: str, changed: DataFrame) -> None:
         number = F.lit(int(batch.split(".")[1])).cast("long").alias("load_batch")
-        record_restatement(restated(drop_figures(days, changed)).select(number, "*"), ledger, batch)
+        record_restatement(restated(advance(batch, changed)).select(number, "*"), ledger, batch)
 
-    apply_batches(store, initial, staging, after_days=record, source=source)
+    apply_batches(store, initial, staging, after_drop=record, source=source)
     return read_ledger(store.spark, ledger, f"load_batch long, {ENTRY_SCHEMA}")
 
 

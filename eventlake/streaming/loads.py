@@ -20,7 +20,7 @@ from eventlake.operators import cleaning
 from eventlake.operators.dedup import keep_first
 from eventlake.plans.events import strict_events
 from eventlake.plans.loads import BatchStore, apply_batches
-from eventlake.plans.restatement import DAILY_SCHEMA, refresh_daily_revenue
+from eventlake.plans.restatement import DAILY_SCHEMA, keep_daily_figures, refresh_daily_revenue
 from eventlake.schemas import CLEAN_EVENT_SCHEMA
 from eventlake.session import ensure_utc, run_folder
 from eventlake.sources.delivery_csv import raise_on_missing_columns, required_column_check
@@ -64,19 +64,18 @@ def run_stream_incremental_load(
     With ``daily`` it also maintains daily app revenue under ``root/daily``,
     recomputing only the days each drop touched.
     """
-    store, daily_path = BatchStore(spark, f"{root}/store"), f"{root}/daily"
-    if daily and store.progress() is None:
-        refresh_daily_revenue(daily_path, initial_target, [])
+    store, daily_path, after_drop = BatchStore(spark, f"{root}/store"), f"{root}/daily", None
+    if daily:
+        unloaded = store.start(initial_target)["last"] is None
+        figures, advance = keep_daily_figures(store, f"{root}/figures")
+        if unloaded:
+            refresh_daily_revenue(daily_path, figures.withColumn("touched", F.lit(True)))
 
-    def maintain_daily(batch: str, days: DataFrame, changed: DataFrame, emptied: list[str]) -> None:
-        refresh_daily_revenue(daily_path, days, emptied)
+        def after_drop(batch: str, changed: DataFrame) -> None:
+            refresh_daily_revenue(daily_path, advance(batch, changed))
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        batch_df.persist()
-        try:
-            apply_batches(store, initial_target, batch_df, after_days=maintain_daily if daily else None, source=batch_id)
-        finally:
-            batch_df.unpersist()
+        apply_batches(store, initial_target, batch_df, after_drop=after_drop, source=batch_id)
 
     _run_available(staged_stream, handle, f"{root}/checkpoint")
     return store

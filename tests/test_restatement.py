@@ -142,3 +142,22 @@ def test_ranks_of_an_event_with_half_of_all_deliveries(spark):
         assert [(r.ingested_at, float(r.revenue_usd)) for r in own] == sorted([(r.ingested_at, float(r.revenue_usd)) for r in own], reverse=True)
     sorted_rows = spark.read.parquet(scratch).where("event_id is null").groupBy(F.input_file_name()).count().collect()
     assert max(r["count"] for r in sorted_rows) < len(groups[None]) / 2
+
+
+def test_a_row_of_drops_leaves_the_day_files_alone(spark):
+    """Late events fall on any day, so rewriting touched days would rewrite the table with every drop."""
+    store = loads.BatchStore(spark, run_folder(spark, "changes-test"))
+    start = frame(spark, *[delivery(f"e{d}", day(d), day(d, 13)) for d in range(1, 6)])
+    store.start(start)
+    files = set(spark.read.parquet(store.table_path).inputFiles())
+    arrivals = {n: day(5 + n) for n in (1, 2, 3)}
+    moved = [delivery("e1", day(9), at, f"{n}.00") for n, at in arrivals.items()]
+    drops = [frame(spark, row, delivery(f"new{n}", day(n), arrivals[n])).withColumn("load_batch", F.lit(n)) for n, row in enumerate(moved, 1)]
+    after = loads.apply_batches(store, start, drops[0].unionByName(drops[1]).unionByName(drops[2]))
+    want = {**{f"e{d}": (d, "1.00") for d in range(2, 6)}, "e1": (9, "3.00"), **{f"new{n}": (n, "1.00") for n in (1, 2, 3)}}
+    assert {r.event_id: (r.event_time.day, r.revenue_usd) for r in after.collect()} == want
+    assert set(spark.read.parquet(store.table_path).inputFiles()) == files
+    # a later load that rewrites days takes the changes along
+    loads.apply_drop(store, [1, 0], frame(spark, delivery("e1", day(9), day(20), "4.00")), store.progress())
+    assert {r.event_id: (r.event_time.day, r.revenue_usd) for r in store.events().collect()} == {**want, "e1": (9, "4.00")}
+    assert store.changes() is None and set(spark.read.parquet(store.table_path).inputFiles()) != files
