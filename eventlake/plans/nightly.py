@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.plans.events import strict_events
-from eventlake.plans.loads import BatchStore, apply_drop, staged
+from eventlake.plans.loads import BatchStore, apply_batches, staged
 from eventlake.plans.quality import run_quality_gate
 from eventlake.plans.reports import campaign_roas_frame
 from eventlake.session import ensure_utc, run_folder
@@ -29,8 +30,7 @@ def refresh_campaign_report(
 ) -> DataFrame:
     """One nightly run over the clean table in ``store``, which must have been started.
 
-    The staged deliveries are merged into the stored table; only days that they touch
-    are rewritten. The check results go to ``results_path``, and a failed check stops
+    The staged deliveries are merged into the stored table as one drop. The check results go to ``results_path``, and a failed check stops
     the run with its name before the report at ``report_path`` changes. A run that
     broke off is repeated with the same staging; a second run with it changes nothing.
     """
@@ -38,8 +38,7 @@ def refresh_campaign_report(
     ensure_utc(spark)
     progress = store.progress()
     step = [0, 0] if progress["last"] is None else [progress["last"][0] + 1, 0]
-    apply_drop(store, step, staging, progress)
-    loaded = store.events()
+    loaded = apply_batches(store, store.events(), staging.withColumn("load_batch", F.lit(step[1])), source=step[0])
     run_quality_gate(spark, loaded, apps, results_path)
     report = campaign_roas_frame(loaded, costs)
     scratch = run_folder(spark, "campaign_report")
