@@ -57,14 +57,15 @@ def keep_first(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Col
 
 
 def dedup_latest_strict(
-    deliveries: DataFrame, tie_columns: Sequence[str] = PAYLOAD_COLUMNS
+    deliveries: DataFrame, tie_columns: Sequence[str] = PAYLOAD_COLUMNS, per: Sequence[str] = ()
 ) -> DataFrame:
     """One delivery per ``event_id`` (NULL ids form one group), test rows removed first.
 
-    Returns the eleven delivery columns exactly as delivered.
+    Returns the eleven delivery columns exactly as delivered. With further columns ``per``, which
+    are returned too, each of their values keeps a delivery of its own.
     """
-    kept = drop_test_strict(deliveries.select(*DELIVERY_COLUMNS))
-    return keep_first(kept, ["event_id"], strict_order(kept, tie_columns))
+    kept = drop_test_strict(deliveries.select(*per, *DELIVERY_COLUMNS))
+    return keep_first(kept, [*per, "event_id"], strict_order(kept, tie_columns))
 
 
 def rank_deliveries_strict(

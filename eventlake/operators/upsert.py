@@ -9,9 +9,10 @@ as a literal so the filter reaches the staging scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.operators.dedup import dedup_latest_strict, drop_test_strict
@@ -75,9 +76,9 @@ def skipped_rows(staging: DataFrame, window: ReplayWindow) -> DataFrame:
     return drop_test_strict(staging).withColumn("skip_reason", reason).where(F.col("skip_reason").isNotNull())
 
 
-def load_batch_rows(staging: DataFrame, window: ReplayWindow) -> DataFrame:
-    """The staged rows one load applies: window, test filter, then one row per event."""
-    return dedup_latest_strict(staging.where(in_window(window)))
+def load_batch_rows(staging: DataFrame, window: ReplayWindow, per: Sequence[str] = ()) -> DataFrame:
+    """The staged rows one load applies: window, test filter, then one row per event (and value of ``per``)."""
+    return dedup_latest_strict(staging.where(in_window(window)), per=per)
 
 
 def merge_newer_wins(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -138,3 +139,44 @@ def changed_event_rows(merged: DataFrame) -> DataFrame:
     return merged.where(F.col("action").isin(ACTION_INSERT, ACTION_UPDATE)).select(
         F.col("_t").alias("before"), F.col("_s").alias("after")
     )
+
+
+def marks_in_turn(stored: DataFrame, rows: DataFrame, drops: Sequence[int], mark: int | None) -> list[int | None]:
+    """The high-water mark before each of ``drops`` and after the last, when they are loaded one after the other.
+
+    ``rows`` are the drops' rows, one per event and ``load_batch``; ``stored`` are the versions of
+    their events in the table. A drop's latest arrival raises the mark exactly if it is later than
+    all before, as nothing stored can be newer then. Only events stored without an arrival
+    time are never replaced, so theirs do not count.
+    """
+    fixed = stored.where(F.col("ingested_at").isNull()).select(F.col("event_id").alias("_id"))
+    free = rows.join(fixed, rows["event_id"].eqNullSafe(fixed["_id"]), "left_anti")
+    latest = dict(free.groupBy("load_batch").agg(F.max(F.unix_micros("ingested_at"))).collect())  # a number per drop
+    marks = [mark]
+    for drop in drops:
+        marks.append(max((m for m in (marks[-1], latest.get(drop)) if m is not None), default=None))
+    return marks
+
+
+def merge_in_turn(stored: DataFrame, rows: DataFrame, windows: dict[int, ReplayWindow]) -> DataFrame:
+    """What each drop changes when the drops are loaded in ascending order, each into the result of those before.
+
+    Arguments are as for ``marks_in_turn``; ``windows`` has the replay window of each drop. The
+    rule is that of ``merge_newer_wins``: a row is taken if its event is new, or if it arrived
+    strictly later than the version before. Returns ``load_batch`` with ``before`` and ``after``
+    as ``changed_event_rows`` does.
+    """
+    starts = [F.lit(x) for b, w in windows.items() if w.replay_from_micros is not None for x in (b, w.replay_from_micros)]
+    arrived, drop = F.unix_micros("ingested_at"), F.col("load_batch").cast("long")
+    if starts:
+        start = F.try_element_at(F.create_map(*starts).cast("map<bigint,bigint>"), drop)
+        rows = rows.where(start.isNull() | (arrived >= start))
+    never = F.lit((1 << 63) - 1)  # no arrival is later than that of a version without an arrival time
+    row = F.struct(*DELIVERY_COLUMNS).alias("after")
+    versions = stored.select("event_id", F.lit(None).cast("long").alias("load_batch"), F.coalesce(arrived, never).alias("_at"), row)
+    versions = versions.unionByName(rows.select("event_id", drop.alias("load_batch"), arrived.alias("_at"), row))
+    in_turn = Window.partitionBy("event_id").orderBy(F.col("load_batch").asc_nulls_first())
+    newest = F.max("_at").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    taken = versions.withColumn("_newest", newest).where(F.col("_newest").isNull() | (F.col("_at") > F.col("_newest")))
+    changes = taken.withColumn("before", F.lag("after").over(in_turn)).where(F.col("load_batch").isNotNull())
+    return changes.select("load_batch", "before", "after")

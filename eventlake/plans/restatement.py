@@ -7,21 +7,29 @@ own and no join of figures is needed.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.revenue import lenient_amount_text, strict_revenue
 from eventlake.functions.time import utc_day
 from eventlake.operators import aggregates as agg
 from eventlake.operators import cleaning, upsert
+from eventlake.operators.dedup import keep_first
 from eventlake.plans.events import strict_events
 from eventlake.plans.files import delivery_lines
 from eventlake.plans.loads import BatchStore, LoadResult, apply_batches, apply_drop, one_load, staged, step_name
 from eventlake.schemas import DELIVERY_COLUMNS
 from eventlake.session import run_folder
-from eventlake.sources.writers import NULL_PARTITION, hadoop_path, is_complete, overwrite_partitions
+from eventlake.sources.writers import (
+    NULL_PARTITION,
+    dealt_by,
+    hadoop_path,
+    is_complete,
+    overwrite_partitions,
+    partition_values,
+)
 
 DAILY_SCHEMA = "app_id string, daily_revenue decimal(38,2), event_date date"
 ENTRY_SCHEMA = (
@@ -100,52 +108,53 @@ def drop_figures(days: DataFrame, changed: DataFrame) -> DataFrame:
     return _figures(now.unionByName(added).unionByName(taken))
 
 
-def next_figures(figures: DataFrame, changed: DataFrame) -> DataFrame:
-    """Daily figures on both sides of one drop, from those after the drop before it.
+def daily_figures(store: BatchStore, root: str) -> DataFrame:
+    """The daily figures of the stored table: exact ``revenue`` and number of ``events`` per app and day.
 
-    Amounts are exact, so adding the drop's ``changed`` events and taking back their former
-    rows gives what a recount of the whole days would, without reading them.
+    Taken from what ``figures_in_turn`` left under ``root`` if that ended with the last applied
+    drop, and counted from the table otherwise.
+    """
+    last = store.progress()["last"]
+    path = f"{root}/after={'start' if last is None else step_name(last)}"
+    if not is_complete(store.spark, path):
+        revenue = F.coalesce(strict_revenue(F.col("revenue_usd")), F.lit(0)).cast("decimal(38,2)")
+        rows = store.events().select("app_id", utc_day(F.col("event_time")).alias("event_date"), revenue.alias("revenue"))
+        counted = rows.groupBy("app_id", "event_date").agg(F.sum("revenue").alias("revenue"), F.count("*").alias("events"))
+        counted.withColumn("load_batch", F.lit(None).cast("long")).write.mode("overwrite").parquet(path)
+    newest = keep_first(store.spark.read.parquet(path), ["app_id", "event_date"], [F.col("load_batch").desc_nulls_last()])
+    return newest.select("app_id", "event_date", "revenue", "events")
+
+
+def figures_in_turn(store: BatchStore, changes: DataFrame, root: str, last: str) -> DataFrame:
+    """The daily figures of the stored table, and those after each drop for the app-days that it touched.
+
+    ``changes`` are the changed events of drops up to ``last`` that are not applied yet. Amounts are
+    exact, so adding a drop's events and taking back their former rows gives what a recount of
+    whole days would. ``load_batch`` is NULL for the figures before the first drop; ``original`` is
+    the revenue before the drop and ``corrected`` that after it, NULL without events.
     """
     before, after = F.col("before"), F.col("after")
-    added = changed.select(_share(after, 0, 1, after["ingested_at"], before.isNull()).alias("share"))
-    taken = changed.where(before.isNotNull()).select(_share(before, 0, -1, after["ingested_at"]).alias("share"))
-    revenue, none = F.col("corrected"), F.lit(0)
-    had = figures.where("events > 0").select(
-        F.struct(
-            "app_id", "event_date", F.col("events").alias("events_before"), F.col("events").alias("events_after"),
-            revenue.alias("before"), revenue.alias("after"), F.lit(False).alias("touched"),
-            F.lit(None).cast("timestamp").alias("at"), none.alias("inserted"), none.alias("overwritten"),
-        ).alias("share")
+    added = changes.select("load_batch", _share(after, 0, 1, after["ingested_at"]).alias("share"))
+    taken = changes.where(before.isNotNull()).select("load_batch", _share(before, 0, -1, after["ingested_at"]).alias("share"))
+    moved = added.unionByName(taken).groupBy("load_batch", "share.app_id", "share.event_date").agg(
+        F.sum("share.after").alias("revenue"), F.sum("share.events_after").alias("events"), F.max("share.at").alias("corrected_at")
     )
-    return _figures(had.unionByName(added).unionByName(taken))
-
-
-def keep_daily_figures(store: BatchStore, root: str) -> tuple[DataFrame, Callable[[str, DataFrame], DataFrame]]:
-    """The daily figures of the stored table, and a function that brings them past the next drop.
-
-    The figures after each drop have a folder of their own under ``root``, so a drop that is
-    repeated starts from the same ones.
-    """
-    spark, last = store.spark, store.progress()["last"]
-    newest = f"{root}/after={'start' if last is None else step_name(last)}"
-    if not is_complete(spark, newest):
-        shares = store.events().select(_share(F.struct("app_id", "event_time", "revenue_usd"), 1, 1).alias("share"))
-        _figures(shares).write.mode("overwrite").parquet(newest)
-    figures = spark.read.parquet(newest)
-    schema = figures.schema
-
-    def advance(batch: str, changed: DataFrame) -> DataFrame:
-        nonlocal newest
-        before, newest = spark.read.schema(schema).parquet(newest), f"{root}/after={batch}"
-        next_figures(before, changed).write.mode("overwrite").parquet(newest)
-        return spark.read.schema(schema).parquet(newest)
-
-    return figures, advance
+    figures = moved.unionByName(daily_figures(store, root), allowMissingColumns=True)
+    in_turn = Window.partitionBy("app_id", "event_date").orderBy(F.col("load_batch").asc_nulls_first())
+    so_far = in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = figures.select(
+        "load_batch", "app_id", "event_date", "corrected_at", *[F.sum(c).over(so_far).alias(c) for c in ("revenue", "events")]
+    )
+    corrected = F.when(F.col("events") > 0, F.col("revenue"))
+    totals = totals.withColumn("corrected", corrected).withColumn("original", F.lag("corrected").over(in_turn))
+    totals.write.mode("overwrite").parquet(f"{root}/after={last}")
+    return store.spark.read.parquet(f"{root}/after={last}")
 
 
-def restated(figures: DataFrame) -> DataFrame:
-    """The app-days whose figures differ, in the layout of the audit and the ledger."""
+def restated(figures: DataFrame, *also: str) -> DataFrame:
+    """The app-days whose figures differ, in the layout of the audit and the ledger, with the columns ``also``."""
     return figures.where(~F.col("original").eqNullSafe(F.col("corrected"))).select(
+        *also,
         "app_id",
         "event_date",
         F.col("original").cast("double").alias("original_revenue"),
@@ -166,20 +175,52 @@ def restate_late_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def refresh_daily_revenue(path: str, figures: DataFrame) -> None:
-    """Bring the stored daily revenue at ``path`` up to ``figures``, for the days that these say were touched.
+def refresh_daily_revenue(path: str, figures: DataFrame, emptied: Iterable[str] = ()) -> None:
+    """Replace in the stored daily revenue at ``path`` the days that ``figures`` has; safe to repeat.
 
-    The table is partitioned by event day, and all other days stay as they are. Days left
-    without events lose their rows. Safe to repeat.
+    The table is partitioned by event day, and all other days stay as they are. Days ``emptied``,
+    named like their folders, lose their rows. A day has a row per app, so opening the many small
+    files takes most of the time; the days are therefore spread over all cores.
     """
-    per_day = figures.groupBy("event_date").agg(F.max("touched").alias("touched"), F.max("events").alias("events"))
-    days = per_day.where("touched").collect()  # a row per calendar day
-    emptied = [NULL_PARTITION if d.event_date is None else d.event_date.isoformat() for d in days if d.events == 0]
-    touched = F.broadcast(per_day.where("touched").select(F.col("event_date").alias("_day")))
-    rows = figures.where("events > 0").join(touched, F.col("event_date").eqNullSafe(F.col("_day")), "left_semi")
-    overwrite_partitions(
-        rows.select("app_id", F.col("corrected").alias("daily_revenue"), "event_date"), path, "event_date", emptied
-    )
+    rows = figures.where("events > 0").select("app_id", F.col("revenue").alias("daily_revenue"), "event_date")
+    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "event_date")
+    overwrite_partitions(spread, path, "event_date", emptied, dealt=True)
+
+
+def follow_daily_revenue(store: BatchStore, path: str, root: str) -> Callable:
+    """Keeps the daily revenue at ``path`` current while ``apply_batches`` loads drops into ``store``.
+
+    Each drop overwrites the days that its events touched. Their content after each drop is worked
+    out for all drops at once, in a new folder.
+    """
+
+    def follow(changes: DataFrame, last: str) -> Callable[[str, int], None]:
+        figures, scratch = figures_in_turn(store, changes, root, last), run_folder(store.spark, "daily_revenue")
+        in_turn = Window.partitionBy("app_id", "event_date").orderBy(F.col("load_batch").asc_nulls_first())
+        figures = figures.withColumn("_next", F.lead("load_batch").over(in_turn))
+        touched = figures.where("load_batch is not null").groupBy(F.col("event_date").alias("_day"))
+        touched = F.broadcast(touched.agg(F.collect_set("load_batch").alias("_drops")))  # a row per calendar day
+
+        def valid(drop: Column) -> Column:
+            return (drop >= F.coalesce("load_batch", drop)) & (F.col("_next").isNull() | (drop < F.col("_next")))
+
+        days = figures.join(touched, F.col("event_date").eqNullSafe(F.col("_day"))).select(
+            F.explode(F.filter("_drops", valid)).alias("load_batch"), "app_id", "event_date", "revenue", "events"
+        )
+        dealt_by(days, "load_batch").write.partitionBy("load_batch").parquet(scratch)
+        days = store.spark.read.parquet(scratch)
+        schema = days.drop("load_batch").schema
+        emptied: dict[int, list[str]] = {}
+        for r in days.groupBy("load_batch", "event_date").agg(F.max("events").alias("n")).where("n = 0").collect():
+            emptied.setdefault(r.load_batch, []).append(NULL_PARTITION if r.event_date is None else r.event_date.isoformat())
+
+        def refresh(batch: str, number: int) -> None:
+            own = store.read(f"{scratch}/load_batch={number}", schema)
+            refresh_daily_revenue(path, own, emptied.get(number, ()))
+
+        return refresh
+
+    return follow
 
 
 def record_restatement(entries: DataFrame, ledger: str, load: str) -> None:
@@ -214,14 +255,20 @@ def restatement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_with_ledger(store: BatchStore, initial: DataFrame, staging: DataFrame, ledger: str, source: int = 0) -> DataFrame:
     """Apply the drops of ``staging`` one by one and record each one's restated figures; returns the ledger."""
 
-    store.start(initial)
-    _, advance = keep_daily_figures(store, f"{store.root}/figures")
+    def follow(changes: DataFrame, last: str) -> Callable[[str, int], None]:
+        figures, scratch = figures_in_turn(store, changes, f"{store.root}/figures", last), run_folder(store.spark, "restated")
+        entries = restated(figures.where("load_batch is not null"), "load_batch")
+        dealt_by(entries, "load_batch").write.partitionBy("load_batch").parquet(scratch)
+        restating = set(map(int, partition_values(store.spark, scratch, "load_batch")))
+
+        def record(batch: str, number: int) -> None:
+            if number in restating:
+                own = store.spark.read.schema(ENTRY_SCHEMA).parquet(f"{scratch}/load_batch={number}")
+                record_restatement(own.select(F.lit(number).cast("long").alias("load_batch"), "*"), ledger, batch)
 
-    def record(batch: str, changed: DataFrame) -> None:
-        number = F.lit(int(batch.split(".")[1])).cast("long").alias("load_batch")
-        record_restatement(restated(advance(batch, changed)).select(number, "*"), ledger, batch)
+        return record
 
-    apply_batches(store, initial, staging, after_drop=record, source=source)
+    apply_batches(store, initial, staging, follow, source)
     return read_ledger(store.spark, ledger, f"load_batch long, {ENTRY_SCHEMA}")
 
 

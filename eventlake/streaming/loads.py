@@ -20,7 +20,7 @@ from eventlake.operators import cleaning
 from eventlake.operators.dedup import keep_first
 from eventlake.plans.events import strict_events
 from eventlake.plans.loads import BatchStore, apply_batches
-from eventlake.plans.restatement import DAILY_SCHEMA, keep_daily_figures, refresh_daily_revenue
+from eventlake.plans.restatement import DAILY_SCHEMA, daily_figures, follow_daily_revenue, refresh_daily_revenue
 from eventlake.schemas import CLEAN_EVENT_SCHEMA
 from eventlake.session import ensure_utc, run_folder
 from eventlake.sources.delivery_csv import raise_on_missing_columns, required_column_check
@@ -64,18 +64,15 @@ def run_stream_incremental_load(
     With ``daily`` it also maintains daily app revenue under ``root/daily``,
     recomputing only the days each drop touched.
     """
-    store, daily_path, after_drop = BatchStore(spark, f"{root}/store"), f"{root}/daily", None
+    store, follow = BatchStore(spark, f"{root}/store"), None
     if daily:
-        unloaded = store.start(initial_target)["last"] is None
-        figures, advance = keep_daily_figures(store, f"{root}/figures")
-        if unloaded:
-            refresh_daily_revenue(daily_path, figures.withColumn("touched", F.lit(True)))
-
-        def after_drop(batch: str, changed: DataFrame) -> None:
-            refresh_daily_revenue(daily_path, advance(batch, changed))
+        daily_path, figures_path = f"{root}/daily", f"{root}/figures"
+        if store.start(initial_target)["last"] is None:
+            refresh_daily_revenue(daily_path, daily_figures(store, figures_path))
+        follow = follow_daily_revenue(store, daily_path, figures_path)
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        apply_batches(store, initial_target, batch_df, after_drop=after_drop, source=batch_id)
+        apply_batches(store, initial_target, batch_df, follow, source=batch_id)
 
     _run_available(staged_stream, handle, f"{root}/checkpoint")
     return store
