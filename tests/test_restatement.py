@@ -161,3 +161,43 @@ def test_a_row_of_drops_leaves_the_day_files_alone(spark):
     loads.apply_drop(store, [1, 0], frame(spark, delivery("e1", day(9), day(20), "4.00")), store.progress())
     assert {r.event_id: (r.event_time.day, r.revenue_usd) for r in store.events().collect()} == {**want, "e1": (9, "4.00")}
     assert store.changes() is None and set(spark.read.parquet(store.table_path).inputFiles()) != files
+
+
+def made_up_drops(spark, number):
+    """Drops with late, equal and missing arrivals, test rows and an event without id, all made up for the test."""
+    def row(drop, k):
+        event = None if k == 0 else f"e{(drop * 7 + k * k) % 23}"
+        arrived = None if (drop + k) % 13 == 0 else day(1 + (drop * 5 + k * 3) % 9, (drop * 3 + k) % 24)
+        is_test = "true" if (drop * k) % 11 == 10 else "false"
+        return (*delivery(event, day(1 + (drop + k) % 12), arrived, f"{k}.{drop % 10}0", f"a{k % 3}")[:-1], is_test, drop)
+
+    schema = STRICT_DELIVERY_SCHEMA.simpleString()[len("struct<"):-1] + ",load_batch:bigint"
+    return spark.createDataFrame([row(drop, k) for drop in range(1, number + 1) for k in range(9)], f"struct<{schema}>")
+
+
+def test_drops_worked_out_together_equal_single_loads(spark):
+    store = loads.BatchStore(spark, run_folder(spark, "in-turn-test"))
+    start = frame(spark, delivery("e1", day(1), day(2)), delivery("e2", day(2), None), delivery("e5", day(3), day(1)))
+    staged = made_up_drops(spark, 8).localCheckpoint()
+    target, figures, want = start, daily(start), set()
+    for drop in range(1, 9):
+        target = loads.apply_load(target, staged.where(F.col("load_batch") == drop)).target.localCheckpoint()
+        now = daily(target)
+        want |= {(drop, *p, figures.get(p), now.get(p)) for p in {*figures, *now} if figures.get(p) != now.get(p)}
+        figures = now
+    ledger = restatement.load_with_ledger(store, start, staged, f"{store.root}/ledger").collect()
+    assert {tuple(r)[:5] for r in ledger} == want and len(ledger) == len(want)
+    assert sorted(map(str, store.events().collect())) == sorted(map(str, target.collect()))
+
+
+def test_a_further_drop_costs_one_write(spark):
+    def jobs(number):
+        store = loads.BatchStore(spark, run_folder(spark, "jobs-test"))
+        drops = frame(spark, *[delivery(f"e{n}", day(1), day(2)) for n in range(number)])
+        drops = drops.withColumn("load_batch", F.substring("event_id", 2, 9).cast("long"))
+        spark.sparkContext.setJobGroup(store.root, "drops")
+        loads.apply_batches(store, frame(spark, delivery("e", day(1), day(1))), drops)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(store.root))
+
+    assert jobs(12) - jobs(2) <= 10
