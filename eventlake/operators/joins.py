@@ -1,12 +1,39 @@
-"""Join helpers: keyed full outer joins and as-of lookups."""
+"""Join helpers: keyed full outer joins, as-of lookups and a filter ahead of large joins."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Places in the table of bits that ``split_by_hash`` sends to all tasks, so 16 MB of bits at most.
+HASH_PLACES = 1 << 27
+_WORDS = 16
+
+
+def split_by_hash(rows: DataFrame, key: str, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``key`` may have one of the ``hashes``, and those where it has none of them.
+
+    ``hashes`` has one column of ``xxhash64`` values. A large table need not be shuffled for a
+    join with a smaller one: only the first part has to be joined. Each hash sets a bit, and the
+    bits have a bounded size. Many hashes let more rows into the first part, but none is missed.
+    """
+    place = F.col("_place")
+    word, bit = F.shiftright(place, 6).bitwiseAND(F.lit(_WORDS - 1)).cast("int"), place.bitwiseAND(F.lit(63)).cast("int")
+    block = F.shiftright(place, 10)  # of 16 words with 64 bits
+
+    def placed(value: Column) -> Column:
+        return value.bitwiseAND(F.lit(HASH_PLACES - 1)).alias("_place")
+
+    set_bit = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    words = [F.bit_or(F.when(word == i, set_bit).otherwise(F.lit(0).cast("long"))) for i in range(_WORDS)]
+    bits = hashes.select(placed(F.col(hashes.columns[0]))).groupBy(block.alias("_block")).agg(F.array(*words).alias("_words"))
+    looked_up = rows.select("*", placed(F.xxhash64(key))).join(F.broadcast(bits), block == F.col("_block"), "left")
+    found = F.coalesce(F.getbit(F.get("_words", word), bit) == 1, F.lit(False))
+    return looked_up.where(found).select(*rows.columns), looked_up.where(~found).select(*rows.columns)
+
+
 def full_outer_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Full outer equi-join; keys come from whichever side has them.
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.operators.dedup import dedup_latest_strict as dedup_op
+from eventlake.operators.dedup import dedup_repeated_strict
 from eventlake.schemas import DELIVERY_COLUMNS, PAYLOAD_COLUMNS
 from eventlake.session import ensure_utc
 from eventlake.sources.tables import read_table
@@ -25,6 +26,12 @@ def strict_events(
     return dedup_op(deliveries(spark, tables_dir), tie_columns)
 
 
+def events_to_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of ``strict_events``, worked out in a way that suits writing the whole table."""
+    ensure_utc(spark)
+    return dedup_repeated_strict(deliveries(spark, tables_dir))
+
+
 def dedup_latest_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One delivery per event from the raw landing table, values exactly as delivered.
 

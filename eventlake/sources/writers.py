@@ -26,6 +26,17 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return fs.exists(mark)
 
 
+def move_into_place(spark: SparkSession, source: str, target: str) -> bool:
+    """Move the finished folder ``source`` to ``target`` on the same file system; False if that exists."""
+    (old, fs), (new, _) = hadoop_path(spark, source), hadoop_path(spark, target)
+    if fs.exists(new):
+        return False
+    fs.mkdirs(new.getParent())
+    if not fs.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+    return True
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values of ``column`` that have a ``column=value`` folder under ``path`` (listing only)."""
     root, fs = hadoop_path(spark, path)

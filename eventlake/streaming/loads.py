@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from eventlake.operators import aggregates as agg
 from eventlake.operators import cleaning
 from eventlake.operators.dedup import keep_first
-from eventlake.plans.events import strict_events
+from eventlake.plans.events import events_to_store
 from eventlake.plans.loads import BatchStore, apply_batches
 from eventlake.plans.restatement import DAILY_SCHEMA, daily_figures, follow_daily_revenue, refresh_daily_revenue
 from eventlake.schemas import CLEAN_EVENT_SCHEMA
@@ -81,7 +81,7 @@ def run_stream_incremental_load(
 def stream_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean table after streaming every staged drop through the incremental load."""
     ensure_utc(spark)
-    initial = strict_events(spark, tables_dir)
+    initial = events_to_store(spark, tables_dir)
     root = run_folder(spark, "stream_incremental_load")
     store = run_stream_incremental_load(spark, _stream(spark, tables_dir, "staged_deliveries"), initial, root)
     return initial if store.progress() is None else store.events()
@@ -90,7 +90,7 @@ def stream_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_daily_app_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily app revenue kept current while staged drops stream into the clean table."""
     ensure_utc(spark)
-    initial = strict_events(spark, tables_dir)
+    initial = events_to_store(spark, tables_dir)
     root = run_folder(spark, "stream_daily_app_revenue")
     run_stream_incremental_load(spark, _stream(spark, tables_dir, "staged_deliveries"), initial, root, daily=True)
     daily = spark.read.schema(DAILY_SCHEMA).parquet(f"{root}/daily")

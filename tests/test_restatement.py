@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from eventlake.operators import aggregates as agg
 from eventlake.operators import upsert
-from eventlake.operators.dedup import dedup_latest_strict, drop_test_strict, rank_deliveries_strict
+from eventlake.operators.dedup import dedup_latest_strict, dedup_repeated_strict, drop_test_strict, rank_deliveries_strict
+from eventlake.operators.joins import split_by_hash
 from eventlake.plans import loads, restatement
-from eventlake.plans.events import strict_events
+from eventlake.plans.events import deliveries, strict_events
 from eventlake.schemas import STRICT_DELIVERY_SCHEMA
 from eventlake.session import run_folder
 
@@ -201,3 +202,41 @@ def test_a_further_drop_costs_one_write(spark):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(store.root))
 
     assert jobs(12) - jobs(2) <= 10
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_ranking_only_repeated_events_keeps_the_same_rows(spark, request, folder):
+    received = deliveries(spark, request.getfixturevalue(folder))
+    found, want = dedup_repeated_strict(received).collect(), dedup_latest_strict(received).collect()
+    assert sorted(map(str, found)) == sorted(map(str, want)) and found
+
+
+def test_rows_without_a_wanted_hash_need_no_join(spark):
+    rows = spark.range(5000).select(F.when(F.col("id") > 0, F.concat(F.lit("e"), "id")).alias("k"), "id")
+    wanted = rows.where("id % 50 = 0").select(F.xxhash64("k"))
+    met, others = (sorted(r.id for r in part.collect()) for part in split_by_hash(rows, "k", wanted))
+    assert sorted(met + others) == list(range(5000))
+    assert set(range(0, 5000, 50)) <= set(met) and len(met) < 110
+
+
+def test_a_further_drop_starts_no_job_of_its_own(spark):
+    def jobs(number):
+        store = loads.BatchStore(spark, run_folder(spark, "commit-test"))
+        drops = frame(spark, *[delivery(f"e{n}", day(1), day(2)) for n in range(number)])
+        drops = drops.withColumn("load_batch", F.substring("event_id", 2, 9).cast("long"))
+        spark.sparkContext.setJobGroup(store.root, "drops")
+        loads.apply_batches(store, frame(spark, delivery("e", day(1), day(1))), drops)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(store.root))
+
+    assert jobs(12) - jobs(2) <= 3
+
+
+def test_files_of_an_interrupted_drop_are_replaced(spark):
+    store = loads.BatchStore(spark, run_folder(spark, "interrupted-test"))
+    start = frame(spark, delivery("e1", day(1), day(1)))
+    store.start(start)
+    left = frame(spark, delivery("other", day(1), day(9))).select(F.struct("*").alias("after"))  # made up for the test
+    left.select(F.lit(None).cast(loads.CHANGED_SCHEMA["before"].dataType).alias("before"), "after").write.parquet(store.drop_path("0.1", "changed"))
+    after = loads.apply_batches(store, start, frame(spark, delivery("e2", day(2), day(2))).withColumn("load_batch", F.lit(1)))
+    assert sorted(r.event_id for r in after.collect()) == ["e1", "e2"]
