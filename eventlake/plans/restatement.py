@@ -17,7 +17,7 @@ from eventlake.functions.time import utc_day
 from eventlake.operators import aggregates as agg
 from eventlake.operators import cleaning, upsert
 from eventlake.operators.dedup import keep_first
-from eventlake.plans.events import strict_events
+from eventlake.plans.events import events_to_store
 from eventlake.plans.files import delivery_lines
 from eventlake.plans.loads import BatchStore, LoadResult, apply_batches, apply_drop, one_load, staged, step_name
 from eventlake.schemas import DELIVERY_COLUMNS
@@ -276,7 +276,7 @@ def restatement_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every daily figure that each staged drop restated, from the first drop to the last."""
     folder = run_folder(spark, "restatement_ledger")
     store = BatchStore(spark, f"{folder}/events")
-    return load_with_ledger(store, strict_events(spark, tables_dir), staged(spark, tables_dir), f"{folder}/ledger")
+    return load_with_ledger(store, events_to_store(spark, tables_dir), staged(spark, tables_dir), f"{folder}/ledger")
 
 
 def backfill_files(store: BatchStore, lines: DataFrame, quarantine: str, figures: str) -> DataFrame:
@@ -313,5 +313,5 @@ def vendor_file_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the vendor files change each app-day's revenue when loaded into the clean table."""
     folder = run_folder(spark, "vendor_file_backfill")
     store = BatchStore(spark, f"{folder}/events")
-    store.start(strict_events(spark, tables_dir))
+    store.start(events_to_store(spark, tables_dir))
     return backfill_files(store, delivery_lines(spark, tables_dir), f"{folder}/quarantine", f"{folder}/figures")

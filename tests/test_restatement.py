@@ -12,7 +12,7 @@ from eventlake.operators import upsert
 from eventlake.operators.dedup import dedup_latest_strict, dedup_repeated_strict, drop_test_strict, rank_deliveries_strict
 from eventlake.operators.joins import split_by_hash
 from eventlake.plans import loads, restatement
-from eventlake.plans.events import deliveries, strict_events
+from eventlake.plans.events import strict_events
 from eventlake.schemas import STRICT_DELIVERY_SCHEMA
 from eventlake.session import run_folder
 
@@ -204,9 +204,9 @@ def test_a_further_drop_costs_one_write(spark):
     assert jobs(12) - jobs(2) <= 10
 
 
-@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
-def test_ranking_only_repeated_events_keeps_the_same_rows(spark, request, folder):
-    received = deliveries(spark, request.getfixturevalue(folder))
+def test_ranking_only_repeated_events_keeps_the_same_rows(spark):
+    received = made_up_drops(spark, 12).unionByName(made_up_drops(spark, 3)).drop("load_batch")
+    received = received.unionByName(frame(spark, *[delivery(f"once{n}", day(1), day(2)) for n in range(9)]))
     found, want = dedup_repeated_strict(received).collect(), dedup_latest_strict(received).collect()
     assert sorted(map(str, found)) == sorted(map(str, want)) and found
 
